@@ -1,0 +1,22 @@
+"""Join helpers that broadcast only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Reference tables (products, customers, crosswalk, grants) are broadcast
+# when they hold at most this many rows; beyond it the join shuffles.
+BROADCAST_MAX_ROWS = 500_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``F.broadcast(df)`` if ``df`` has at most ``max_rows`` rows, else ``df``.
+
+    The check runs ``df.limit(max_rows + 1).count()``, which stops reading as
+    soon as the bound is exceeded.  Above the bound the join is left to Spark
+    (sort-merge with adaptive skew handling).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
