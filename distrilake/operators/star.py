@@ -75,6 +75,34 @@ def one_row_per_line(typed: DataFrame) -> DataFrame:
     return picked.select(*[F.col(f"b.{c}").alias(c) if c not in ("id_factura", "linea") else F.col(c) for c in LOADED_SALES_COLUMNS])
 
 
+def merged_ledger(batch: DataFrame, ledger: DataFrame | None) -> DataFrame:
+    """Each invoice's current landed time over the old ledger and a batch."""
+    seen = invoice_versions_seen(batch)
+    if ledger is not None:
+        seen = seen.unionByName(ledger)
+    return seen.groupBy("invoice").agg(F.max("current").alias("current"))
+
+
+def current_version_rows(batch: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The batch rows that belong to their invoice's current version."""
+    return batch.join(
+        ledger.withColumnRenamed("invoice", "_inv"),
+        (invoice_of() == F.col("_inv")) & (F.col("recibido") == F.col("current")),
+        "left_semi",
+    )
+
+
+def merged_table(valid: DataFrame, table: DataFrame | None, ledger: DataFrame) -> DataFrame:
+    """Valid current rows of the batch plus the old rows still current."""
+    typed = type_loaded_sales(valid)
+    if table is not None:
+        kept_old = table.join(
+            ledger.withColumnRenamed("invoice", "id_factura"), "id_factura", "inner"
+        ).filter(F.col("recibido") == F.col("current")).drop("current")
+        typed = typed.unionByName(kept_old.select(*LOADED_SALES_COLUMNS))
+    return one_row_per_line(typed)
+
+
 def merge_sales(
     batch_raw: DataFrame,
     table: DataFrame | None = None,
@@ -89,24 +117,9 @@ def merge_sales(
     older batch after a newer one, leaves table and ledger unchanged.
     """
     batch = dedup_rows(batch_raw)
-    seen = invoice_versions_seen(batch)
-    if ledger is not None:
-        seen = seen.unionByName(ledger)
-    ledger_new = seen.groupBy("invoice").agg(F.max("current").alias("current"))
-
-    current = batch.join(
-        ledger_new.withColumnRenamed("invoice", "_inv"),
-        (invoice_of() == F.col("_inv")) & (F.col("recibido") == F.col("current")),
-        "left_semi",
-    )
-    valid, rejects = quarantine(current)
-    typed = type_loaded_sales(valid)
-    if table is not None:
-        kept_old = table.join(
-            ledger_new.withColumnRenamed("invoice", "id_factura"), "id_factura", "inner"
-        ).filter(F.col("recibido") == F.col("current")).drop("current")
-        typed = typed.unionByName(kept_old.select(*LOADED_SALES_COLUMNS))
-    return one_row_per_line(typed), ledger_new, rejects
+    ledger_new = merged_ledger(batch, ledger)
+    valid, rejects = quarantine(current_version_rows(batch, ledger_new))
+    return merged_table(valid, table, ledger_new), ledger_new, rejects
 
 
 def load_sales_rows(raw: DataFrame) -> DataFrame:

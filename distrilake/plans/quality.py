@@ -18,7 +18,12 @@ from distrilake.functions import (
     to_int,
 )
 from distrilake.operators.cleaning import clean_sales, dedup_rows, quarantine
-from distrilake.operators.star import LOADED_SALES_COLUMNS, merge_sales
+from distrilake.operators.star import (
+    LOADED_SALES_COLUMNS,
+    current_version_rows,
+    merged_ledger,
+    merged_table,
+)
 from distrilake.plans.common import counted, log, rows_of
 from distrilake.plans.facts import Facts
 from distrilake.sources.feeds import read_feed
@@ -109,14 +114,22 @@ class SalesTable:
         return None if snap is None else self.spark.read.parquet(f"{self.root}/snapshots/{snap}/ledger")
 
     def load(self, batch_raw: DataFrame) -> dict:
-        """Apply a raw batch; returns loaded and rejected counts and the snapshot."""
-        table, ledger, rejects = merge_sales(batch_raw, self.table(), self.ledger())
+        """Apply a raw batch; returns loaded and rejected counts and the snapshot.
+
+        The deduplicated batch and the new ledger are written first, so the
+        reject table and the sales table both start from files instead of
+        repeating the deduplication.
+        """
         snap = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
         base = f"{self.root}/snapshots/{snap}"
+        write_parquet(dedup_rows(batch_raw), f"{base}/_batch")
+        batch = self.spark.read.parquet(f"{base}/_batch")
+        write_parquet(merged_ledger(batch, self.ledger()), f"{base}/ledger")
+        ledger = self.spark.read.parquet(f"{base}/ledger")
+        valid, rejects = quarantine(current_version_rows(batch, ledger))
         rejects, rej_obs = counted(rejects, "rejected")
         write_parquet(rejects, f"{self.root}/rejects/snapshot={snap}")
-        write_parquet(ledger, f"{base}/ledger")
-        table, obs = counted(table.select(*LOADED_SALES_COLUMNS), "loaded")
+        table, obs = counted(merged_table(valid, self.table(), ledger).select(*LOADED_SALES_COLUMNS), "loaded")
         write_parquet(table, f"{base}/table")
         self.spark.createDataFrame([(snap,)], "value string").coalesce(1).write.mode("overwrite").text(self._pointer())
         report = {"snapshot": snap, "loaded": rows_of(obs), "rejected": rows_of(rej_obs)}
