@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from distrilake.operators import kpis, star
 from distrilake.operators.cleaning import clean_sales
 from distrilake.operators.reconcile import current_accounts, flatten_crm, merge_account_versions
+from distrilake.operators.sizing import broadcast_if_small
 from distrilake.plans.common import as_text, counted, log, rows_of
 from distrilake.plans.facts import Facts
 from distrilake.sources.database import read_ranges
@@ -57,11 +58,16 @@ def land_sources(spark: SparkSession, folder: str, load_date: str | None = None,
 
 
 def write_by_load_date(spark: SparkSession, folder: str) -> DataFrame:
-    """Land sales under ``ventas/load_date=...``; a rerun replaces only its dates."""
+    """Land sales under ``ventas/load_date=...``; a rerun replaces only its dates.
+
+    Returns rows and files per load date written by this run, read back from
+    the zone; the join on the written dates prunes the other partitions.
+    """
     raw = read_feed(spark, folder, "ventas_raw").withColumn("load_date", F.to_date("recibido"))
     path = Lake(spark).path("lake", "ventas")
     write_partitioned(raw, path, "load_date")
-    back = spark.read.parquet(path)
+    written = broadcast_if_small(raw.select("load_date").distinct())
+    back = spark.read.parquet(path).join(written, "load_date", "left_semi")
     return back.groupBy("load_date").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("archivo").alias("files")
     )
@@ -180,8 +186,10 @@ class CurrentAccounts:
         return self.current()
 
 
-def upsert_crm_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return CurrentAccounts(spark).apply(flatten_crm(read_feed(spark, folder, "cuentas_crm")))
+def upsert_crm_accounts(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
+    """Merge the CRM export into the current-accounts table (one per export folder by default)."""
+    root = table_root or Lake(spark).for_source("silver", "crm_accounts", folder)
+    return CurrentAccounts(spark, root).apply(flatten_crm(read_feed(spark, folder, "cuentas_crm")))
 
 
 def silver_csv_export(spark: SparkSession, folder: str) -> DataFrame:

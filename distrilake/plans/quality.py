@@ -137,9 +137,14 @@ class SalesTable:
         return report
 
 
-def load_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the sales export into the sales table; latest invoice versions win."""
-    target = SalesTable(spark)
+def load_sales(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
+    """Load the sales export into the sales table; latest invoice versions win.
+
+    ``table_root`` names the table to load into; by default each export
+    folder feeds its own table, so reruns of one folder are replays.
+    """
+    root = table_root or Lake(spark).for_source("gold", "sales", folder)
+    target = SalesTable(spark, root)
     target.load(read_feed(spark, folder, "ventas_raw"))
     return target.table()
 

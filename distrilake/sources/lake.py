@@ -8,6 +8,8 @@ session with neither setting gets a fresh private folder, as in tests.
 
 from __future__ import annotations
 
+import hashlib
+import os
 import tempfile
 import uuid
 
@@ -73,6 +75,16 @@ class Lake:
     def streams(self, *parts: str) -> str:
         return self.path("streams", *parts)
 
+    def for_source(self, zone: str, table: str, folder: str) -> str:
+        """A table fed from one export folder: ``<zone>/<table>/source=<id>``.
+
+        The id is a short stable digest of the folder's absolute path, so two
+        export folders never share state while rerunning one folder keeps
+        using its own table.
+        """
+        digest = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
+        return self.path(zone, table, f"source={digest}")
+
     def scratch(self, name: str) -> str:
         """A new folder name under the lake for one run's intermediate data."""
         return self.path("_runs", f"{name}-{uuid.uuid4().hex[:12]}")

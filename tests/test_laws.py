@@ -278,7 +278,14 @@ def test_rewriting_one_load_date_leaves_the_others(spark, data_dir):
 
     write_partitioned(raw.filter(F.col("load_date") == day), medallion.Lake(spark).path("lake", "ventas"), "load_date")
     after = spark.read.parquet(medallion.Lake(spark).path("lake", "ventas")).groupBy("load_date").count()
-    assert {r.load_date: r["count"] for r in after.collect()} == before
+    assert {r.load_date: r["count"] for r in after.collect() if r.load_date in before} == before
+
+
+def test_each_export_folder_feeds_its_own_sales_table(spark, data_dir):
+    small, other = os.path.join(data_dir, "sf0.001"), odd(data_dir)
+    first = quality.load_sales(spark, small).count()
+    quality.load_sales(spark, other)
+    assert quality.load_sales(spark, small).count() == first == star.load_sales_rows(read_feed(spark, small, "ventas_raw")).count()
 
 
 @settings(max_examples=60, deadline=None)
