@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from distrilake.functions import name_block, name_key, normalize_code, tax_id_digits
 from distrilake.operators.joins import key_counts
 from distrilake.operators.sizing import broadcast_if_small
+from distrilake.sources.lake import ensure_checkpoint_dir
 
 # --- invoices ---------------------------------------------------------------
 
@@ -271,24 +272,29 @@ def dim_customer(customers: DataFrame, current: DataFrame, matches: DataFrame) -
 # --- duplicate groups -------------------------------------------------------
 
 
-def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label every vertex with the smallest vertex id of its component.
 
-    Min-label propagation over undirected ``edges(src, dst)``; each round is
-    checkpointed to the reliable checkpoint folder so lineage stays short,
-    and the loop ends when no label changes, however long the chains.
-    Returns ``id, label``.
+    Each round takes the minimum label over a vertex and its neighbours
+    (undirected ``edges(src, dst)``), then jumps: a vertex also takes the
+    label of its label.  Labels are always vertex ids of the same
+    component, so the result is exact, and jumping halves long chains each
+    round.  Every round is checkpointed to the reliable checkpoint folder so
+    lineage stays short; the loop ends when no label changes.  Returns
+    ``id, label``.
     """
     spark = edges.sparkSession
-    from distrilake.sources.lake import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(spark)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = vertices.select("id", F.col("id").alias("label")).distinct().checkpoint()
     for _ in range(max_rounds):
         sent = both.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
-        new = labels.unionByName(sent).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
+        spread = labels.unionByName(sent).groupBy("id").agg(F.min("label").alias("label"))
+        hop = spread.select(F.col("id").alias("label"), F.col("label").alias("hop"))
+        new = spread.join(hop, "label", "left").select(
+            "id", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label")
+        ).checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "old"), "id").filter(F.col("label") != F.col("old")).limit(1).count()
         labels = new
         if changed == 0:

@@ -30,6 +30,7 @@ from distrilake.plans.common import (
     restore_types,
     rows_of,
 )
+from distrilake.plans.quality import check_clean_rate
 from distrilake.sources.database import write_warehouse
 from distrilake.sources.feeds import FEED_SCHEMAS, read_feed
 from distrilake.sources.files import write_parquet
@@ -147,20 +148,24 @@ def fact_delivery_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- one whole load ---------------------------------------------------------
 
-def end_to_end_load(spark: SparkSession, folder: str, load_id: str = DEFAULT_LOAD_ID) -> DataFrame:
+def end_to_end_load(
+    spark: SparkSession, folder: str, load_id: str = DEFAULT_LOAD_ID, gate_threshold: float | None = None
+) -> DataFrame:
     """bronze -> silver -> gold -> warehouse, each layer under ``load_id``.
 
     Each stage reads the previous stage's files.  A failing stage raises, so
     no later stage runs.  Row counts are observed while writing and appended
-    to the transformation log with the run id and load id.
+    to the transformation log with the run id and load id.  With
+    ``gate_threshold`` the silver clean rate must be above it or the load
+    stops before gold.
     """
-    run_id = _run_load(spark, folder, load_id)
+    run_id = _run_load(spark, folder, load_id, gate_threshold)
     lake = Lake(spark)
     log.info("load %s finished as run %s", load_id, run_id)
     return spark.read.parquet(lake.warehouse("fact_deliveries", f"load_id={load_id}"))
 
 
-def _run_load(spark: SparkSession, folder: str, load_id: str) -> str:
+def _run_load(spark: SparkSession, folder: str, load_id: str, gate_threshold: float | None = None) -> str:
     lake = Lake(spark)
     part = f"load_id={load_id}"
     run_id = new_run_id()
@@ -176,6 +181,8 @@ def _run_load(spark: SparkSession, folder: str, load_id: str) -> str:
     )
     silver_path = lake.silver("ventas_clean", part)
     write_parquet(kept, silver_path)
+    if gate_threshold is not None:
+        check_clean_rate(rows_of(raw_obs), rows_of(kept_obs), gate_threshold)
 
     # gold
     silver = spark.read.parquet(silver_path)

@@ -66,6 +66,12 @@ def gate(raw: DataFrame, clean: DataFrame, threshold: float = 0.98) -> DataFrame
     )
 
 
+def check_clean_rate(rows_in: int, rows_out: int, threshold: float) -> None:
+    """Raise ``QualityGateError`` unless rows_out / rows_in is above ``threshold``."""
+    if rows_in <= 0 or not rows_out / rows_in > threshold:
+        raise QualityGateError(f"clean rate {rows_out}/{rows_in} is not above {threshold}")
+
+
 def require_gate(result: DataFrame) -> None:
     """Raise ``QualityGateError`` unless the gate row passed."""
     row = result.first()
@@ -113,13 +119,16 @@ class SalesTable:
         snap = self.current_snapshot()
         return None if snap is None else self.spark.read.parquet(f"{self.root}/snapshots/{snap}/ledger")
 
-    def load(self, batch_raw: DataFrame) -> dict:
+    def load(self, batch_raw: DataFrame, gate_threshold: float | None = None) -> dict:
         """Apply a raw batch; returns loaded and rejected counts and the snapshot.
 
         The deduplicated batch and the new ledger are written first, so the
         reject table and the sales table both start from files instead of
-        repeating the deduplication.
+        repeating the deduplication.  With ``gate_threshold`` the batch's
+        clean rate is checked first and a failing batch loads nothing.
         """
+        if gate_threshold is not None:
+            require_gate(gate(batch_raw, clean_sales(batch_raw), gate_threshold))
         snap = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
         base = f"{self.root}/snapshots/{snap}"
         write_parquet(dedup_rows(batch_raw), f"{base}/_batch")

@@ -164,10 +164,12 @@ def test_customer_groups_equal_union_find(spark, data_dir):
 
 
 def test_components_follow_long_chains(spark):
-    chain = spark.createDataFrame([(f"n{i:03d}", f"n{i + 1:03d}") for i in range(60)], "src string, dst string")
-    vertices = chain.select(F.col("src").alias("id")).union(chain.select(F.col("dst").alias("id")))
-    labels = reconcile.connected_components(chain, vertices)
-    assert {r.label for r in labels.collect()} == {"n000"}
+    # A chain reversed so the smallest id sits at the far end, plus a pair.
+    chain = [(f"n{i + 1:03d}", f"n{i:03d}") for i in range(200)] + [("x1", "x0")]
+    edges = spark.createDataFrame(chain, "src string, dst string")
+    vertices = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id")))
+    labels = {r.id: r.label for r in reconcile.connected_components(edges, vertices, max_rounds=30).collect()}
+    assert {labels[f"n{i:03d}"] for i in range(201)} == {"n000"} and labels["x1"] == "x0"
 
 
 def test_name_matching_is_exact_against_brute_force(spark):
@@ -259,6 +261,18 @@ def test_quality_gate_is_strict(spark, clean, passed):
             quality.require_gate(result)
 
 
+def test_failed_gate_stops_loading(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    with pytest.raises(quality.QualityGateError):
+        medallion.end_to_end_load(spark, folder, "gated", gate_threshold=0.9999)
+    assert not os.path.exists(medallion.Lake(spark).gold("deliveries_enriched", "load_id=gated"))
+    target = quality.SalesTable(spark, f"{scratch}/sales")
+    with pytest.raises(quality.QualityGateError):
+        target.load(read_feed(spark, folder, "ventas_raw"), gate_threshold=0.9999)
+    assert target.table() is None
+    assert medallion.end_to_end_load(spark, folder, "gated", gate_threshold=0.9).count() > 0
+
+
 def test_silver_history_reads_one_load(spark, data_dir):
     raw = read_feed(spark, os.path.join(data_dir, "sf0.001"), "ventas_raw")
     path, schema = ingest.write_silver_history(spark, raw)
