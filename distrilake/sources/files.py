@@ -7,6 +7,7 @@ partitioned writes replace only the partitions they carry.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Keep every value exactly as written: no trimming, empty text distinct
@@ -27,14 +28,30 @@ def read_csv_inferred(spark: SparkSession, path: str, **options) -> DataFrame:
     return spark.read.options(**opts).csv(path)
 
 
+# Stands for a quoted empty field while reading, so that empty text ("")
+# and NULL (an empty unquoted field) stay distinct.
+EMPTY_TEXT_MARK = "\ue000"
+
+
 def read_csv_strings(
     spark: SparkSession, path: str, schema: T.StructType | None = None, **options
 ) -> DataFrame:
-    """CSV with a header, every column text (or the given declared schema)."""
-    reader = spark.read.options(**{**CSV_EXACT, **options})
+    """CSV with a header, every column text (or the given declared schema).
+
+    A quoted empty field reads as empty text and an unquoted empty field as
+    NULL, matching how ``write_csv`` writes them.
+    """
+    reader = spark.read.options(**{**CSV_EXACT, "emptyValue": EMPTY_TEXT_MARK, **options})
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    df = reader.csv(path)
+    text = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    return df.select(
+        *[
+            F.when(F.col(c) == EMPTY_TEXT_MARK, F.lit("")).otherwise(F.col(c)).alias(c) if c in text else F.col(c)
+            for c in df.columns
+        ]
+    )
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
