@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from distrilake.functions import normalize_code
+from distrilake.operators.sizing import broadcast_if_small
 from distrilake.operators.star import first_attempts
 
 MONEY = "decimal(18,2)"
@@ -322,3 +324,35 @@ def late_sales_arrivals(clean: DataFrame, late_days: int = 7) -> DataFrame:
         (F.col("late_rows") / F.col("rows")).cast("double").alias("late_share"),
         "max_lag_days", "files",
     )
+
+
+def price_deviation_by_product(sales: DataFrame, products: DataFrame, tolerance: float = 0.2) -> DataFrame:
+    """Sales lines priced away from the list price, per product.
+
+    Unit amount is valor / cantidad over lines with positive units; a line
+    is off price when it differs from the product's list price by more
+    than ``tolerance`` (as a share of the list price).  Products without a
+    list price are left out.
+    """
+    prices = broadcast_if_small(
+        products.filter(F.col("precio").isNotNull() & (F.col("precio") > 0)).groupBy(
+            normalize_code("producto").alias("producto")
+        ).agg(F.min("precio").alias("precio"))
+    )
+    lines = sales.filter(F.col("cantidad") > 0).join(prices, "producto")
+    deviation = (F.col("valor").cast("double") / F.col("cantidad")) / F.col("precio") - 1
+    return lines.withColumn("_dev", deviation).groupBy("producto").agg(
+        F.first("precio").alias("precio"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.abs("_dev") > tolerance).alias("off_price_lines"),
+        F.avg("_dev").alias("avg_deviation"),
+    ).withColumn("off_price_share", (F.col("off_price_lines") / F.col("lines")).cast("double"))
+
+
+def weekly_sales_by_region(sales: DataFrame) -> DataFrame:
+    """Sales amount, invoices and customers per Monday-started week and region."""
+    return sales.groupBy(week_of("fecha").alias("week_start"), "region").agg(
+        _money_sum().alias("amount"),
+        F.count_distinct("id_factura").alias("invoices"),
+        F.count_distinct("cliente").alias("customers"),
+    )

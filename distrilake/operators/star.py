@@ -386,3 +386,24 @@ def dim_depot(movements: DataFrame) -> DataFrame:
         F.max("fecha").alias("last_movement"),
         F.count_distinct("cod_inventario").alias("products"),
     )
+
+
+def stock_coverage_days(movements: DataFrame, as_of=None, window_days: int = 30) -> DataFrame:
+    """Days of stock left per code and depot at the recent daily exit rate.
+
+    Balance as of ``as_of`` (default the latest movement day) divided by the
+    average daily exits over the ``window_days`` days ending on it; NULL
+    when nothing left the depot in that window.
+    """
+    moves = distinct_movements(movements)
+    cutoff = latest_day(moves) if as_of is None else F.lit(as_of).cast("date")
+    recent = (F.col("fecha") > F.date_sub(cutoff, window_days)) & (F.col("cantidad") < 0)
+    grouped = moves.filter(F.col("fecha") <= cutoff).groupBy("cod_inventario", "bodega").agg(
+        F.sum("cantidad").cast("bigint").alias("balance"),
+        (-F.coalesce(F.sum(F.when(recent, F.col("cantidad"))), F.lit(0))).cast("double").alias("_exits"),
+    )
+    daily = F.col("_exits") / F.lit(float(window_days))
+    return grouped.select(
+        "cod_inventario", "bodega", "balance", daily.alias("daily_exits"),
+        F.when(daily > 0, F.col("balance") / daily).alias("coverage_days"),
+    )

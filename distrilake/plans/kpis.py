@@ -96,3 +96,12 @@ def vehicle_daily_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_sales_arrivals(spark: SparkSession, folder: str, late_days: int = 7) -> DataFrame:
     return kpis.late_sales_arrivals(Facts(spark, folder).clean, late_days)
+
+
+def price_deviation_by_product(spark: SparkSession, folder: str, tolerance: float = 0.2) -> DataFrame:
+    f = Facts(spark, folder)
+    return kpis.price_deviation_by_product(f.sales, f.products, tolerance)
+
+
+def weekly_sales_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.weekly_sales_by_region(Facts(spark, folder).sales)

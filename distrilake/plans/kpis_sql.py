@@ -171,3 +171,19 @@ SELECT date_trunc('month', fecha)::DATE AS month, count(*) AS rows,
        count(DISTINCT archivo) AS files
 FROM ({CLEAN_SALES_SQL}) AS c GROUP BY 1
 """
+
+PRICE_DEVIATION_BY_PRODUCT = f"""
+WITH p AS (SELECT upper(trim(producto, ' ')) AS producto, min(precio) AS precio FROM productos_maestro
+           WHERE precio IS NOT NULL AND precio > 0 GROUP BY 1),
+l AS (SELECT fs.producto, p.precio, (CAST(fs.valor AS DOUBLE) / fs.cantidad) / p.precio - 1 AS dev
+      FROM {_FS} JOIN p ON fs.producto = p.producto WHERE fs.cantidad > 0)
+SELECT producto, min(precio) AS precio, count(*) AS lines, count(*) FILTER (WHERE abs(dev) > 0.2) AS off_price_lines,
+       avg(dev) AS avg_deviation, count(*) FILTER (WHERE abs(dev) > 0.2) / count(*) AS off_price_share
+FROM l GROUP BY producto
+"""
+
+WEEKLY_SALES_BY_REGION = f"""
+SELECT date_trunc('week', fecha)::DATE AS week_start, region, CAST(sum(valor) AS DECIMAL(18,2)) AS amount,
+       count(DISTINCT id_factura) AS invoices, count(DISTINCT cliente) AS customers
+FROM {_FS} GROUP BY 1, 2
+"""

@@ -68,3 +68,7 @@ def expiring_entries(spark: SparkSession, folder: str, as_of=None, days: int = 3
 def stock_by_line(spark: SparkSession, folder: str) -> DataFrame:
     f = Facts(spark, folder)
     return star.stock_by_line(f.movements, f.crosswalk, f.products)
+
+
+def stock_coverage_days(spark: SparkSession, folder: str, as_of=None, window_days: int = 30) -> DataFrame:
+    return star.stock_coverage_days(Facts(spark, folder).movements, as_of, window_days)

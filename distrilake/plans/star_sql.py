@@ -74,3 +74,13 @@ SELECT {norm('bodega')} AS bodega, count(DISTINCT movimiento_id) AS movements, m
 FROM ({DISTINCT_MOVEMENTS_SQL}) AS m GROUP BY 1
 """
 
+
+STOCK_COVERAGE_DAYS = f"""
+WITH m AS ({DISTINCT_MOVEMENTS_SQL}), a AS (SELECT max(fecha) AS as_of FROM movimientos_inventario),
+g AS (SELECT cod_inventario, bodega, CAST(sum(cantidad) AS BIGINT) AS balance,
+             CAST(-coalesce(sum(cantidad) FILTER (WHERE cantidad < 0 AND fecha > as_of - INTERVAL 30 DAY), 0) AS DOUBLE) / 30.0 AS daily_exits
+      FROM m, a WHERE fecha <= as_of GROUP BY 1, 2)
+SELECT cod_inventario, bodega, balance, daily_exits,
+       CASE WHEN daily_exits > 0 THEN balance / daily_exits END AS coverage_days
+FROM g
+"""

@@ -86,4 +86,7 @@ CASES = {
     "mask_product_prices": (governance.mask_product_prices, governance_sql.MASK_PRODUCT_PRICES),
     "mask_crm_contacts": (governance.mask_crm_contacts, governance_sql.MASK_CRM_CONTACTS),
     "access_audit": (governance.access_audit, governance_sql.ACCESS_AUDIT),
+    "stock_coverage_days": (star.stock_coverage_days, star_sql.STOCK_COVERAGE_DAYS),
+    "price_deviation_by_product": (kpis.price_deviation_by_product, kpis_sql.PRICE_DEVIATION_BY_PRODUCT),
+    "weekly_sales_by_region": (kpis.weekly_sales_by_region, kpis_sql.WEEKLY_SALES_BY_REGION),
 }
