@@ -16,7 +16,7 @@ from distrilake.operators.reconcile import current_accounts, flatten_crm, merge_
 from distrilake.operators.sizing import broadcast_if_small
 from distrilake.plans.common import as_text, counted, log, rows_of
 from distrilake.plans.facts import Facts
-from distrilake.sources.database import read_ranges
+from distrilake.sources.database import range_partitioned
 from distrilake.sources.feeds import read_feed
 from distrilake.sources.files import (
     read_csv_inferred,
@@ -125,18 +125,21 @@ def silver_load_history(spark: SparkSession, folder: str, load_id: str | None =
 def extract_inventory(spark: SparkSession, folder: str, parts: int = 8) -> DataFrame:
     """Extract movements in parallel id ranges into bronze, one row per movement.
 
-    The id bounds come from one aggregate; each range is its own scan with
-    a pushed-down filter, as a partitioned JDBC read would issue.  Repeated
-    rows collapse on ``movimiento_id``.
+    The id bounds come from one aggregate over the id column.  The export
+    is scanned once and split into id ranges, one task per range; repeated
+    rows collapse on ``movimiento_id`` inside their range, with no further
+    shuffle.  Against the inventory database itself the same ranges are
+    issued as parallel queries by ``sources.database.read_jdbc``.
     """
     source = read_feed(spark, folder, "movimientos_inventario")
     lo, hi = source.agg(F.min("movimiento_id"), F.max("movimiento_id")).first()
     if lo is None:
-        extracted = source
+        extracted = source.dropDuplicates(["movimiento_id"])
     else:
-        extracted = read_ranges(source, "movimiento_id", int(lo), int(hi), parts)
+        ranged = range_partitioned(source, "movimiento_id", int(lo), int(hi), parts)
+        extracted = ranged.dropDuplicates(["_range", "movimiento_id"]).drop("_range")
     path = Lake(spark).bronze("movimientos_inventario")
-    write_parquet(extracted.dropDuplicates(["movimiento_id"]), path)
+    write_parquet(extracted, path)
     return spark.read.parquet(path)
 
 

@@ -66,6 +66,27 @@ def read_ranges(source: DataFrame, column: str, lower: int, upper: int, parts: i
     return out
 
 
+def range_id(column: str, lower: int, upper: int, parts: int) -> F.Column:
+    """Index of the ``range_bounds`` range holding ``column`` (0 .. parts-1)."""
+    parts = max(1, parts)
+    step = max(1, -(-(upper - lower + 1) // parts))
+    last = len(range_bounds(lower, upper, parts)) - 1
+    index = F.floor((F.col(column) - F.lit(lower)) / F.lit(step))
+    return F.least(F.greatest(index, F.lit(0)), F.lit(last)).cast("int")
+
+
+def range_partitioned(source: DataFrame, column: str, lower: int, upper: int, parts: int) -> DataFrame:
+    """One scan of ``source`` split into ``parts`` id ranges processed in parallel.
+
+    For sources read as files, where a filtered scan per range would read
+    every row group again unless the files are sorted by ``column``.  Rows
+    get their range number in ``_range`` and are shuffled by it, so each
+    task holds exactly one range.
+    """
+    ranged = source.withColumn("_range", range_id(column, lower, upper, parts))
+    return ranged.repartition(len(range_bounds(lower, upper, parts)), "_range")
+
+
 def write_warehouse(df: DataFrame, target: str, table: str | None = None, properties: dict | None = None) -> None:
     """Replace a warehouse table.
 

@@ -13,7 +13,12 @@ from distrilake.streaming.running import latest_totals, running_totals
 EVENT_TIME = "_event_time"
 
 
-def read_arrivals(spark: SparkSession, landing: str, feed: str, max_files: int | None = None) -> DataFrame:
+# Upper bound on files per micro-batch, so a large backlog is worked off in
+# bounded batches instead of one.
+MAX_FILES_PER_BATCH = 1000
+
+
+def read_arrivals(spark: SparkSession, landing: str, feed: str, max_files: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files landing under ``landing`` with the feed's schema.
 
     Files are taken oldest first; ``max_files`` bounds each micro-batch.
@@ -51,7 +56,7 @@ def run_to_sink(df: DataFrame, sink: str, checkpoint: str, name: str) -> None:
 
 
 def refresh_sales_incremental(
-    spark: SparkSession, landing: str, silver: str, checkpoint: str, delay: str = "1 day", max_files: int | None = None
+    spark: SparkSession, landing: str, silver: str, checkpoint: str, delay: str = "1 day", max_files: int | None = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """Clean newly arrived sales export files into the silver table.
 

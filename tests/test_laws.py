@@ -363,3 +363,17 @@ def test_single_csv_export(spark, data_dir):
     files = [f for f in os.listdir(medallion.Lake(spark).path("exports", "ventas_clean_csv")) if f.endswith(".csv")]
     assert len(files) == 1
     assert out.count() == clean_sales(read_feed(spark, os.path.join(data_dir, "sf0.001"), "ventas_raw")).count()
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.integers(-50, 50), st.integers(0, 200), st.integers(1, 20), st.lists(st.integers(-100, 300), max_size=30))
+def test_range_number_agrees_with_bounds(spark, lower, width, parts, ids):
+    from distrilake.sources.database import range_id
+
+    ranges = range_bounds(lower, lower + width, parts)
+    if not ids:
+        return
+    df = spark.createDataFrame([(x,) for x in ids], "v long")
+    got = [r[0] for r in df.select(range_id("v", lower, lower + width, parts)).collect()]
+    expected = [next(i for i, (lo, hi) in enumerate(ranges) if (lo is None or x >= lo) and (hi is None or x < hi)) for x in ids]
+    assert got == expected
