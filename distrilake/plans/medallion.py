@@ -3,10 +3,16 @@
 bronze (all-text copies of the feeds) -> silver (clean sales) -> gold (clean
 sales joined to GPS events) -> warehouse (the delivery fact).  Every stage
 reads what the previous one wrote and counts its rows while writing.
+
+A whole load keeps its layers under ``<layer>/load_id=<id>/<table>``; the
+single-stage jobs keep the current table at ``<layer>/<table>``.  The two
+never nest, so replacing one never touches the other.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -162,7 +168,7 @@ def end_to_end_load(
     run_id = _run_load(spark, folder, load_id, gate_threshold)
     lake = Lake(spark)
     log.info("load %s finished as run %s", load_id, run_id)
-    return spark.read.parquet(lake.warehouse("fact_deliveries", f"load_id={load_id}"))
+    return spark.read.parquet(lake.warehouse(f"load_id={load_id}", "fact_deliveries"))
 
 
 def _run_load(spark: SparkSession, folder: str, load_id: str, gate_threshold: float | None = None) -> str:
@@ -170,30 +176,32 @@ def _run_load(spark: SparkSession, folder: str, load_id: str, gate_threshold: fl
     part = f"load_id={load_id}"
     run_id = new_run_id()
 
-    # bronze
-    bronze_rows = {feed: land_feed(read_feed(spark, folder, feed), lake.bronze(feed, part)) for feed in BRONZE_FEEDS}
+    # bronze: the feeds are independent, so they are landed side by side
+    with ThreadPoolExecutor(max_workers=len(BRONZE_FEEDS)) as pool:
+        landed = pool.map(lambda feed: land_feed(read_feed(spark, folder, feed), lake.bronze(part, feed)), BRONZE_FEEDS)
+        bronze_rows = dict(zip(BRONZE_FEEDS, landed))
 
     # silver
-    raw, raw_obs = counted(read_bronze(spark, lake.bronze("ventas_raw", part), "ventas_raw"), "raw")
+    raw, raw_obs = counted(read_bronze(spark, lake.bronze(part, "ventas_raw"), "ventas_raw"), "raw")
     deduped, dedup_obs = counted(dedup_rows(raw), "dedup")
     kept, kept_obs = counted(
         drop_incomplete(normalize_rows(parse_dates(deduped))).transform(cast_sale_numbers), "kept"
     )
-    silver_path = lake.silver("ventas_clean", part)
+    silver_path = lake.silver(part, "ventas_clean")
     write_parquet(kept, silver_path)
     if gate_threshold is not None:
         check_clean_rate(rows_of(raw_obs), rows_of(kept_obs), gate_threshold)
 
     # gold
     silver = spark.read.parquet(silver_path)
-    gps = read_bronze(spark, lake.bronze("entregas_gps", part), "entregas_gps")
+    gps = read_bronze(spark, lake.bronze(part, "entregas_gps"), "entregas_gps")
     gold, gold_obs = counted(join_gps(silver, gps), "gold")
-    gold_path = lake.gold("deliveries_enriched", part)
+    gold_path = lake.gold(part, "deliveries_enriched")
     write_parquet(gold, gold_path)
 
     # warehouse
     fact, fact_obs = counted(shape_fact(spark.read.parquet(gold_path)), "fact")
-    write_warehouse(fact, lake.warehouse("fact_deliveries", part))
+    write_warehouse(fact, lake.warehouse(part, "fact_deliveries"))
 
     n_raw, n_dedup, n_kept = rows_of(raw_obs), rows_of(dedup_obs), rows_of(kept_obs)
     n_gold, n_fact = rows_of(gold_obs), rows_of(fact_obs)

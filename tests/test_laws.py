@@ -227,6 +227,9 @@ def test_inferred_csv_types(spark, data_dir):
 def test_loads_keep_their_own_folders(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     a = medallion.end_to_end_load(spark, folder, "load_a").count()
+    medallion.clean_sales(spark, folder)
+    medallion.fact_deliveries(spark, folder)
+    assert spark.read.parquet(medallion.Lake(spark).warehouse("load_id=load_a", "fact_deliveries")).count() == a
     b = medallion.end_to_end_load(spark, folder, "load_b").count()
     again = medallion.end_to_end_load(spark, folder, "load_a").count()
     assert a == b == again > 0
@@ -246,7 +249,7 @@ def test_failed_stage_stops_the_load(spark, data_dir, scratch):
     shutil.copy(os.path.join(data_dir, "sf0.001", "ventas_raw.parquet"), scratch)
     with pytest.raises(Exception):
         medallion.end_to_end_load(spark, scratch, "broken")
-    assert not os.path.exists(medallion.Lake(spark).silver("ventas_clean", "load_id=broken"))
+    assert not os.path.exists(medallion.Lake(spark).silver("load_id=broken", "ventas_clean"))
 
 
 @pytest.mark.parametrize("clean,passed", [(98, False), (99, True), (0, False)])
@@ -265,7 +268,7 @@ def test_failed_gate_stops_loading(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "sf0.001")
     with pytest.raises(quality.QualityGateError):
         medallion.end_to_end_load(spark, folder, "gated", gate_threshold=0.9999)
-    assert not os.path.exists(medallion.Lake(spark).gold("deliveries_enriched", "load_id=gated"))
+    assert not os.path.exists(medallion.Lake(spark).gold("load_id=gated", "deliveries_enriched"))
     target = quality.SalesTable(spark, f"{scratch}/sales")
     with pytest.raises(quality.QualityGateError):
         target.load(read_feed(spark, folder, "ventas_raw"), gate_threshold=0.9999)
