@@ -39,3 +39,11 @@ def test_partitioned_write_replaces_only_its_partitions(spark, scratch):
     write_partitioned(spark.createDataFrame([(1, "a"), (2, "b")], "v int, p string"), path, "p")
     write_partitioned(spark.createDataFrame([(3, "b")], "v int, p string"), path, "p")
     assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(1, "a"), (3, "b")]
+
+
+def test_range_scans_cover_each_row_once(spark):
+    from distrilake.sources.database import read_ranges
+
+    source = spark.range(-5, 105).withColumnRenamed("id", "k")
+    got = read_ranges(source, "k", 0, 99, 7)
+    assert got.count() == 110 and got.select("k").distinct().count() == 110
