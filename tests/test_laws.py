@@ -380,3 +380,30 @@ def test_range_number_agrees_with_bounds(spark, lower, width, parts, ids):
     got = [r[0] for r in df.select(range_id("v", lower, lower + width, parts)).collect()]
     expected = [next(i for i, (lo, hi) in enumerate(ranges) if (lo is None or x >= lo) and (hi is None or x < hi)) for x in ids]
     assert got == expected
+
+
+def test_bronze_copy_keeps_text_exactly(spark, scratch):
+    rows = [sale("001", 1, fecha=" 2026-05-03 ", producto="", cliente="\t"), sale("1", 2, producto=None)]
+    raw = spark.createDataFrame(rows, VENTAS_RAW)
+    assert medallion.land_feed(raw, f"{scratch}/bronze") == 2
+    back = medallion.read_bronze(spark, f"{scratch}/bronze", "ventas_raw")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
+@settings(max_examples=50, deadline=None)
+@given(st.lists(st.text(alphabet=" \tabcñÑé1-", max_size=8), min_size=1, max_size=10))
+def test_normalizing_twice_equals_once(spark, values):
+    from distrilake.functions import blank_to_null, normalize_code
+
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    once = df.select(blank_to_null(normalize_code("v")).alias("v"))
+    twice = once.select(blank_to_null(normalize_code("v")).alias("v"))
+    assert once.collect() == twice.collect()
+
+
+def test_scans_read_only_needed_columns(spark, data_dir):
+    from distrilake.plans import kpis as kpi_jobs
+
+    plan = kpi_jobs.delivery_compliance_by_route(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    gps_scans = [line for line in plan.splitlines() if "entregas_gps" in line and "ReadSchema" in line]
+    assert gps_scans and all("latitud" not in line and "combustible_litros" not in line for line in gps_scans)
