@@ -356,3 +356,19 @@ def weekly_sales_by_region(sales: DataFrame) -> DataFrame:
         F.count_distinct("id_factura").alias("invoices"),
         F.count_distinct("cliente").alias("customers"),
     )
+
+
+def route_delay_trend(route_events: DataFrame) -> DataFrame:
+    """Monthly first-attempt on-time rate per route and its change.
+
+    The month is that of the promised time of the invoice's first event;
+    ``change`` is the rate minus the same route's rate in the calendar
+    month before (NULL when that month had no invoices on the route).
+    """
+    first = first_attempts(route_events).withColumn("month", F.trunc("fecha_prometida", "month"))
+    monthly = first.groupBy("ruta", "month").agg(
+        F.count(F.lit(1)).alias("invoices"), F.count_if("on_time").alias("on_time")
+    ).withColumn("on_time_rate", (F.col("on_time") / F.col("invoices")).cast("double"))
+    order = Window.partitionBy("ruta").orderBy("month")
+    previous = F.when(F.lag("month").over(order) == F.add_months(F.col("month"), -1), F.lag("on_time_rate").over(order))
+    return monthly.withColumn("change", F.col("on_time_rate") - previous)

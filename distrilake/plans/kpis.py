@@ -105,3 +105,7 @@ def price_deviation_by_product(spark: SparkSession, folder: str, tolerance: floa
 
 def weekly_sales_by_region(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.weekly_sales_by_region(Facts(spark, folder).sales)
+
+
+def route_delay_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.route_delay_trend(Facts(spark, folder).route_events)

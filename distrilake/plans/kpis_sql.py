@@ -187,3 +187,16 @@ SELECT date_trunc('week', fecha)::DATE AS week_start, region, CAST(sum(valor) AS
        count(DISTINCT id_factura) AS invoices, count(DISTINCT cliente) AS customers
 FROM {_FS} GROUP BY 1, 2
 """
+
+_ROUTE_MONTHS = f"""
+SELECT ruta, date_trunc('month', fecha_prometida)::DATE AS month, count(*) AS invoices,
+       count(*) FILTER (WHERE coalesce(on_time, false)) AS on_time,
+       count(*) FILTER (WHERE coalesce(on_time, false)) / count(*) AS on_time_rate
+FROM {_RE} WHERE attempt = 1 GROUP BY 1, 2
+"""
+
+ROUTE_DELAY_TREND = f"""
+SELECT a.ruta, a.month, a.invoices, a.on_time, a.on_time_rate, a.on_time_rate - p.on_time_rate AS change
+FROM ({_ROUTE_MONTHS}) AS a
+LEFT JOIN ({_ROUTE_MONTHS}) AS p ON a.ruta IS NOT DISTINCT FROM p.ruta AND p.month = a.month - INTERVAL 1 MONTH
+"""

@@ -89,4 +89,5 @@ CASES = {
     "stock_coverage_days": (star.stock_coverage_days, star_sql.STOCK_COVERAGE_DAYS),
     "price_deviation_by_product": (kpis.price_deviation_by_product, kpis_sql.PRICE_DEVIATION_BY_PRODUCT),
     "weekly_sales_by_region": (kpis.weekly_sales_by_region, kpis_sql.WEEKLY_SALES_BY_REGION),
+    "route_delay_trend": (kpis.route_delay_trend, kpis_sql.ROUTE_DELAY_TREND),
 }
