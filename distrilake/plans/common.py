@@ -60,7 +60,3 @@ def append_audit(spark: SparkSession, path: str, run_id: str, load_id: str, step
 
 def read_audit(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(AUDIT_SCHEMA).json(path)
-
-
-def single_row(spark: SparkSession, schema: str, values: tuple) -> DataFrame:
-    return spark.createDataFrame([values], schema)

@@ -25,7 +25,6 @@ from distrilake.operators.star import (
     merged_table,
 )
 from distrilake.plans.common import counted, log, rows_of
-from distrilake.plans.facts import Facts
 from distrilake.sources.feeds import read_feed
 from distrilake.sources.files import write_parquet
 from distrilake.sources.lake import Lake
@@ -243,8 +242,3 @@ def duplicate_feed_report(spark: SparkSession, folder: str, tables=REPORTED_FEED
         F.when(F.col("rows") > 0, repeated / F.col("rows")).cast("double").alias("repeated_share"),
     )
 
-
-def loaded_sales_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The loaded sales rows as one load of the export gives them (no write)."""
-    return Facts(spark, folder).loaded_sales
-
