@@ -224,7 +224,12 @@ KPI_VIEWS = (
 
 
 def publish_kpi_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Register the dashboard views; ``ww_stock`` is materialized as a table."""
+    """Register the dashboard views; ``ww_stock`` is materialized as a catalog table.
+
+    Plain views are temporary views over their lazy plans, recomputed on each
+    read; the materialized one is written once under the lake's ``views``
+    zone and registered as a table over that folder.
+    """
     f = Facts(spark, folder)
     metrics = {
         "ww_ventas_region": kpis.sales_by_region(f.sales),
@@ -235,10 +240,10 @@ def publish_kpi_views(spark: SparkSession, folder: str) -> DataFrame:
     for name, materialized in KPI_VIEWS:
         df = metrics[name]
         if materialized:
-            path = Lake(spark).path("views", name)
-            write_parquet(df, path)
-            df = spark.read.parquet(path)
-        df.createOrReplaceTempView(name)
+            spark.catalog.dropTempView(name)
+            df.write.mode("overwrite").option("path", Lake(spark).path("views", name)).saveAsTable(name)
+        else:
+            df.createOrReplaceTempView(name)
         size = spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("view_name"), F.lit(materialized).alias("materialized"), "rows"
         )
