@@ -29,15 +29,27 @@ def read_arrivals(spark: SparkSession, landing: str, feed: str, max_files: int |
     return reader.parquet(landing)
 
 
+ROW_DIGEST = "_row_digest"
+
+
+def row_digest(columns: list[str]) -> F.Column:
+    """SHA-256 of a row's values; NULL and empty text give different digests."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+
+
 def dedup_arrivals(stream: DataFrame, time_col: str, delay: str, keys: list[str] | None = None) -> DataFrame:
     """Drop repeated arrivals, keeping dedup state only within ``delay`` of ``time_col``.
 
     Copies of a row carry the same ``time_col`` value, which is part of the
     dedup key, so state older than the watermark can be dropped safely.
+    Without ``keys`` whole rows are compared through their digest, so the
+    state holds 32 bytes per row instead of the row itself.
     """
     timed = stream.withColumn(EVENT_TIME, F.col(time_col).cast("timestamp")).withWatermark(EVENT_TIME, delay)
-    subset = (keys or [c for c in stream.columns]) + [EVENT_TIME]
-    return timed.dropDuplicates(subset)
+    if keys:
+        return timed.dropDuplicates([*keys, EVENT_TIME])
+    digested = timed.withColumn(ROW_DIGEST, row_digest(stream.columns))
+    return digested.dropDuplicates([ROW_DIGEST, EVENT_TIME]).drop(ROW_DIGEST)
 
 
 def run_to_sink(df: DataFrame, sink: str, checkpoint: str, name: str) -> None:
