@@ -75,6 +75,16 @@ def one_row_per_line(typed: DataFrame) -> DataFrame:
     return picked.select(*[F.col(f"b.{c}").alias(c) if c not in ("id_factura", "linea") else F.col(c) for c in LOADED_SALES_COLUMNS])
 
 
+def version_pairs(batch: DataFrame) -> DataFrame:
+    """Distinct (invoice, landed time) versions in a batch: ``invoice, current``."""
+    return batch.select(invoice_of().alias("invoice"), F.col("recibido").alias("current")).distinct()
+
+
+def current_of(versions: DataFrame) -> DataFrame:
+    """Each invoice's latest landed version among ``versions``."""
+    return versions.groupBy("invoice").agg(F.max("current").alias("current"))
+
+
 def merged_ledger(batch: DataFrame, ledger: DataFrame | None) -> DataFrame:
     """Each invoice's current landed time over the old ledger and a batch."""
     seen = invoice_versions_seen(batch)

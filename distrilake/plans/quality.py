@@ -8,6 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from distrilake.functions import (
     blank_to_null,
@@ -20,12 +21,14 @@ from distrilake.functions import (
 from distrilake.operators.cleaning import clean_sales, dedup_rows, quarantine
 from distrilake.operators.star import (
     LOADED_SALES_COLUMNS,
+    current_of,
     current_version_rows,
-    merged_ledger,
-    merged_table,
+    one_row_per_line,
+    type_loaded_sales,
+    version_pairs,
 )
 from distrilake.plans.common import counted, log, rows_of
-from distrilake.sources.feeds import read_feed
+from distrilake.sources.feeds import FEED_SCHEMAS, read_feed
 from distrilake.sources.files import write_parquet
 from distrilake.sources.lake import Lake
 
@@ -87,13 +90,23 @@ def quality_gate(spark: SparkSession, folder: str, threshold: float = 0.98) -> D
 
 
 class SalesTable:
-    """The sales table as a series of immutable snapshots.
-
-    Each load writes a new snapshot (table rows plus the per-invoice version
-    ledger) and then moves the ``_current`` pointer to it; a snapshot being
-    read is never overwritten.
+    """The sales table as append-only deltas read through a snapshot pointer.
+
+    A load appends only what it brings that was never seen: the
+    (invoice, landed time) versions of its rows under ``versions/snap=<id>``
+    and their valid rows under ``rows/snap=<id>``; rejects go to
+    ``rejects/snap=<id>``.  Snapshot S is read as the rows of each invoice's
+    latest version among the deltas up to S, so a load writes in proportion
+    to its batch, never rewrites the table, and a replay or an older file
+    loaded after a newer one changes nothing.
     """
 
+    VERSIONS = T.StructType([
+        T.StructField("invoice", T.StringType()),
+        T.StructField("current", T.TimestampNTZType()),
+        T.StructField("snap", T.StringType()),
+    ])
+
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or Lake(spark).gold("sales")).rstrip("/")
@@ -110,37 +123,61 @@ class SalesTable:
             raise
         return None if row is None else row.value
 
-    def table(self) -> DataFrame | None:
-        snap = self.current_snapshot()
-        return None if snap is None else self.spark.read.parquet(f"{self.root}/snapshots/{snap}/table")
+    def _versions(self, snap: str) -> DataFrame:
+        """Versions recorded up to ``snap`` (a partition filter on ``snap``)."""
+        return (
+            self.spark.read.schema(self.VERSIONS).parquet(f"{self.root}/versions")
+            .filter(F.col("snap") <= snap).drop("snap")
+        )
 
     def ledger(self) -> DataFrame | None:
         snap = self.current_snapshot()
-        return None if snap is None else self.spark.read.parquet(f"{self.root}/snapshots/{snap}/ledger")
+        return None if snap is None else current_of(self._versions(snap))
+
+    def table(self) -> DataFrame | None:
+        snap = self.current_snapshot()
+        if snap is None:
+            return None
+        schema = T.StructType(self._row_schema().fields + [T.StructField("snap", T.StringType())])
+        rows = self.spark.read.schema(schema).parquet(f"{self.root}/rows").filter(F.col("snap") <= snap).drop("snap")
+        current = current_of(self._versions(snap))
+        kept = rows.join(
+            current.withColumnRenamed("invoice", "_inv"),
+            (F.col("id_factura") == F.col("_inv")) & (F.col("recibido") == F.col("current")),
+            "left_semi",
+        )
+        return one_row_per_line(kept).select(*LOADED_SALES_COLUMNS)
+
+    def _row_schema(self) -> T.StructType:
+        empty = self.spark.createDataFrame([], FEED_SCHEMAS["ventas_raw"])
+        return type_loaded_sales(empty).schema
 
     def load(self, batch_raw: DataFrame, gate_threshold: float | None = None) -> dict:
-        """Apply a raw batch; returns loaded and rejected counts and the snapshot.
+        """Apply a raw batch; returns appended, rejected and snapshot id.
 
-        The deduplicated batch and the new ledger are written first, so the
-        reject table and the sales table both start from files instead of
-        repeating the deduplication.  With ``gate_threshold`` the batch's
-        clean rate is checked first and a failing batch loads nothing.
+        With ``gate_threshold`` the batch's clean rate is checked first and a
+        failing batch loads nothing.
         """
         if gate_threshold is not None:
             require_gate(gate(batch_raw, clean_sales(batch_raw), gate_threshold))
+        previous = self.current_snapshot()
         snap = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-        base = f"{self.root}/snapshots/{snap}"
-        write_parquet(dedup_rows(batch_raw), f"{base}/_batch")
-        batch = self.spark.read.parquet(f"{base}/_batch")
-        write_parquet(merged_ledger(batch, self.ledger()), f"{base}/ledger")
-        ledger = self.spark.read.parquet(f"{base}/ledger")
-        valid, rejects = quarantine(current_version_rows(batch, ledger))
+        if previous is not None and snap <= previous:
+            raise RuntimeError(f"snapshot id {snap} does not sort after {previous}")
+        write_parquet(dedup_rows(batch_raw), f"{self.root}/_staging/snap={snap}")
+        batch = self.spark.read.parquet(f"{self.root}/_staging/snap={snap}")
+        pairs = version_pairs(batch)
+        if previous is not None:
+            pairs = pairs.join(self._versions(previous), ["invoice", "current"], "left_anti")
+        write_parquet(pairs, f"{self.root}/versions/snap={snap}")
+        new_pairs = self.spark.read.parquet(f"{self.root}/versions/snap={snap}")
+        valid, rejects = quarantine(current_version_rows(batch, new_pairs))
         rejects, rej_obs = counted(rejects, "rejected")
-        write_parquet(rejects, f"{self.root}/rejects/snapshot={snap}")
-        table, obs = counted(merged_table(valid, self.table(), ledger).select(*LOADED_SALES_COLUMNS), "loaded")
-        write_parquet(table, f"{base}/table")
+        write_parquet(rejects, f"{self.root}/rejects/snap={snap}")
+        rows, obs = counted(type_loaded_sales(valid), "appended")
+        write_parquet(rows, f"{self.root}/rows/snap={snap}")
         self.spark.createDataFrame([(snap,)], "value string").coalesce(1).write.mode("overwrite").text(self._pointer())
-        report = {"snapshot": snap, "loaded": rows_of(obs), "rejected": rows_of(rej_obs)}
+        report = {"snapshot": snap, "appended": rows_of(obs), "rejected": rows_of(rej_obs)}
         log.info("load_sales: %s", report)
         return report
 

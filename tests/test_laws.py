@@ -77,10 +77,13 @@ def test_load_sales_replays_change_nothing(spark, scratch):
     assert report["rejected"] == 1
     state = _table_rows(target)
     assert [(r[0], r[1], r[5]) for r in state] == [("FAC1", 1, 5), ("FAC2", 1, 2)]
-    target.load(second)
+    first_delta = sorted(os.listdir(f"{scratch}/sales/rows"))[0]
+    replay = target.load(second)
+    assert (replay["appended"], replay["rejected"]) == (0, 0)
     assert _table_rows(target) == state
     target.load(first)
     assert _table_rows(target) == state
+    assert first_delta in os.listdir(f"{scratch}/sales/rows")
 
 
 def test_load_sales_keeps_one_row_per_line(spark):
