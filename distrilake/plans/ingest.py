@@ -17,7 +17,7 @@ from distrilake.operators.sizing import broadcast_if_small
 from distrilake.plans.common import as_text, counted, log, rows_of
 from distrilake.plans.facts import Facts
 from distrilake.sources.database import range_partitioned
-from distrilake.sources.feeds import read_feed
+from distrilake.sources.feeds import FEED_SCHEMAS, read_feed
 from distrilake.sources.files import (
     read_csv_inferred,
     read_csv_strings,
@@ -152,10 +152,13 @@ def land_crm_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class CurrentAccounts:
-    """Current CRM accounts kept as a version history with derived current rows.
+    """Current CRM accounts over an append-only history of saved versions.
 
-    ``apply`` merges a batch of flat CRM rows into the history and rewrites
-    the current table as a new snapshot keyed by ``crm_id``.
+    ``apply`` appends only the (crm_id, actualizado) versions never seen
+    before, under ``history/snap=<id>``, and moves the snapshot pointer; the
+    current table is the latest version per account among the history up
+    to the snapshot.  Replaying a batch, or an older batch after a newer
+    one, appends nothing and changes no current row.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -171,20 +174,31 @@ class CurrentAccounts:
             raise
         return None if row is None else row.value
 
+    def _history_schema(self) -> T.StructType:
+        flat = flatten_crm(self.spark.createDataFrame([], FEED_SCHEMAS["cuentas_crm"]))
+        return T.StructType(flat.schema.fields + [T.StructField("snap", T.StringType())])
+
     def history(self) -> DataFrame | None:
         snap = self._latest()
-        return None if snap is None else self.spark.read.parquet(f"{self.root}/{snap}/history")
+        if snap is None:
+            return None
+        saved = self.spark.read.schema(self._history_schema()).parquet(f"{self.root}/history")
+        return saved.filter(F.col("snap") <= snap).drop("snap")
 
     def current(self) -> DataFrame | None:
-        snap = self._latest()
-        return None if snap is None else self.spark.read.parquet(f"{self.root}/{snap}/current")
+        history = self.history()
+        return None if history is None else current_accounts(history)
 
     def apply(self, batch: DataFrame) -> DataFrame:
-        history = merge_account_versions(self.history(), batch)
+        previous = self.history()
+        versions = merge_account_versions(None, batch)
+        if previous is not None:
+            versions = versions.join(previous.select("crm_id", "actualizado"), ["crm_id", "actualizado"], "left_anti")
         snap = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        write_parquet(history, f"{self.root}/{snap}/history")
-        saved = self.spark.read.parquet(f"{self.root}/{snap}/history")
-        write_parquet(current_accounts(saved), f"{self.root}/{snap}/current")
+        latest = self._latest()
+        if latest is not None and snap <= latest:
+            raise RuntimeError(f"snapshot id {snap} does not sort after {latest}")
+        write_parquet(versions, f"{self.root}/history/snap={snap}")
         self.spark.createDataFrame([(snap,)], "value string").coalesce(1).write.mode("overwrite").text(f"{self.root}/_current")
         return self.current()
 
