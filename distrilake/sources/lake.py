@@ -82,7 +82,8 @@ class Lake:
         export folders never share state while rerunning one folder keeps
         using its own table.
         """
-        digest = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
+        where = folder if "://" in folder else os.path.abspath(folder)
+        digest = hashlib.sha1(where.rstrip("/").encode()).hexdigest()[:16]
         return self.path(zone, table, f"source={digest}")
 
     def scratch(self, name: str) -> str:
