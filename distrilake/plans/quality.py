@@ -123,11 +123,24 @@ class SalesTable:
             raise
         return None if row is None else row.value
 
+    def _base(self) -> str:
+        """The last compacted snapshot; deltas before it are never read."""
+        try:
+            row = self.spark.read.text(f"{self.root}/_base").first()
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return ""
+            raise
+        return "" if row is None else row.value
+
+    def _window(self, snap: str) -> F.Column:
+        return (F.col("snap") >= self._base()) & (F.col("snap") <= snap)
+
     def _versions(self, snap: str) -> DataFrame:
-        """Versions recorded up to ``snap`` (a partition filter on ``snap``)."""
+        """Versions recorded from the base up to ``snap`` (partition filters on ``snap``)."""
         return (
             self.spark.read.schema(self.VERSIONS).parquet(f"{self.root}/versions")
-            .filter(F.col("snap") <= snap).drop("snap")
+            .filter(self._window(snap)).drop("snap")
         )
 
     def ledger(self) -> DataFrame | None:
@@ -139,7 +152,7 @@ class SalesTable:
         if snap is None:
             return None
         schema = T.StructType(self._row_schema().fields + [T.StructField("snap", T.StringType())])
-        rows = self.spark.read.schema(schema).parquet(f"{self.root}/rows").filter(F.col("snap") <= snap).drop("snap")
+        rows = self.spark.read.schema(schema).parquet(f"{self.root}/rows").filter(self._window(snap)).drop("snap")
         current = current_of(self._versions(snap))
         kept = rows.join(
             current.withColumnRenamed("invoice", "_inv"),
@@ -152,6 +165,34 @@ class SalesTable:
         empty = self.spark.createDataFrame([], FEED_SCHEMAS["ventas_raw"])
         return type_loaded_sales(empty).schema
 
+    def _new_snapshot(self) -> str:
+        previous = self.current_snapshot()
+        snap = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+        if previous is not None and snap <= previous:
+            raise RuntimeError(f"snapshot id {snap} does not sort after {previous}")
+        return snap
+
+    def _publish(self, name: str, snap: str) -> None:
+        self.spark.createDataFrame([(snap,)], "value string").coalesce(1).write.mode("overwrite").text(f"{self.root}/{name}")
+
+    def compact(self) -> str | None:
+        """Write the current rows and versions as a new base snapshot.
+
+        Reads then start from the base, so their cost no longer grows with
+        the number of loads.  Older versions are not carried over: an older
+        file replayed later is appended again but never wins, since the base
+        holds each invoice's latest version.
+        """
+        if self.current_snapshot() is None:
+            return None
+        rows, ledger = self.table(), self.ledger()
+        snap = self._new_snapshot()
+        write_parquet(ledger, f"{self.root}/versions/snap={snap}")
+        write_parquet(rows, f"{self.root}/rows/snap={snap}")
+        self._publish("_base", snap)
+        self._publish("_current", snap)
+        return snap
+
     def load(self, batch_raw: DataFrame, gate_threshold: float | None = None) -> dict:
         """Apply a raw batch; returns appended, rejected and snapshot id.
 
@@ -161,9 +202,7 @@ class SalesTable:
         if gate_threshold is not None:
             require_gate(gate(batch_raw, clean_sales(batch_raw), gate_threshold))
         previous = self.current_snapshot()
-        snap = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-        if previous is not None and snap <= previous:
-            raise RuntimeError(f"snapshot id {snap} does not sort after {previous}")
+        snap = self._new_snapshot()
         write_parquet(dedup_rows(batch_raw), f"{self.root}/_staging/snap={snap}")
         batch = self.spark.read.parquet(f"{self.root}/_staging/snap={snap}")
         pairs = version_pairs(batch)
@@ -176,7 +215,7 @@ class SalesTable:
         write_parquet(rejects, f"{self.root}/rejects/snap={snap}")
         rows, obs = counted(type_loaded_sales(valid), "appended")
         write_parquet(rows, f"{self.root}/rows/snap={snap}")
-        self.spark.createDataFrame([(snap,)], "value string").coalesce(1).write.mode("overwrite").text(self._pointer())
+        self._publish("_current", snap)
         report = {"snapshot": snap, "appended": rows_of(obs), "rejected": rows_of(rej_obs)}
         log.info("load_sales: %s", report)
         return report

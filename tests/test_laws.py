@@ -84,6 +84,13 @@ def test_load_sales_replays_change_nothing(spark, scratch):
     target.load(first)
     assert _table_rows(target) == state
     assert first_delta in os.listdir(f"{scratch}/sales/rows")
+    base = target.compact()
+    assert _table_rows(target) == state
+    plan = target.table()._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and f">= {base}" in plan
+    target.load(first)
+    target.load(second)
+    assert _table_rows(target) == state
 
 
 def test_load_sales_keeps_one_row_per_line(spark):
