@@ -237,13 +237,23 @@ KPI_VIEWS = (
 )
 
 
-def publish_kpi_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Register the dashboard views; ``ww_stock`` is materialized as a catalog table.
+def publish_view(spark: SparkSession, df: DataFrame, name: str, materialized: bool = False) -> DataFrame:
+    """Expose ``df`` under ``name`` for SQL readers and return the published relation.
 
-    Plain views are temporary views over their lazy plans, recomputed on each
-    read; the materialized one is written once under the lake's ``views``
-    zone and registered as a table over that folder.
+    A plain view is a temporary view over the lazy plan, recomputed on each
+    read; a materialized one is written once under the lake's ``views`` zone
+    and registered as a catalog table over that folder.
     """
+    if materialized:
+        spark.catalog.dropTempView(name)
+        df.write.mode("overwrite").option("path", Lake(spark).path("views", name)).saveAsTable(name)
+    else:
+        df.createOrReplaceTempView(name)
+    return spark.table(name)
+
+
+def publish_kpi_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the dashboard views (``ww_stock`` materialized) and report their sizes."""
     f = Facts(spark, folder)
     metrics = {
         "ww_ventas_region": kpis.sales_by_region(f.sales),
@@ -252,13 +262,8 @@ def publish_kpi_views(spark: SparkSession, folder: str) -> DataFrame:
     }
     sizes = None
     for name, materialized in KPI_VIEWS:
-        df = metrics[name]
-        if materialized:
-            spark.catalog.dropTempView(name)
-            df.write.mode("overwrite").option("path", Lake(spark).path("views", name)).saveAsTable(name)
-        else:
-            df.createOrReplaceTempView(name)
-        size = spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(
+        view = publish_view(spark, metrics[name], name, materialized)
+        size = view.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("view_name"), F.lit(materialized).alias("materialized"), "rows"
         )
         sizes = size if sizes is None else sizes.unionByName(size)

@@ -80,11 +80,15 @@ def land_bronze(spark: SparkSession, folder: str, feeds=BRONZE_FEEDS) -> DataFra
 
 # --- silver -----------------------------------------------------------------
 
-def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the sales export into the silver table, replacing the previous one."""
+def clean_sales(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Clean the sales export into the silver table, replacing the previous one.
+
+    With ``strict=True`` an unreadable quantity or amount fails the job
+    instead of becoming NULL.
+    """
     lake = Lake(spark)
     raw, raw_obs = counted(read_feed(spark, folder, "ventas_raw"), "raw")
-    clean, clean_obs = counted(clean_sales_rows(raw), "clean")
+    clean, clean_obs = counted(clean_sales_rows(raw, strict), "clean")
     path = lake.silver("ventas_clean")
     write_parquet(clean, path)
     log.info("clean_sales: %d rows read, %d kept", rows_of(raw_obs), rows_of(clean_obs))

@@ -417,3 +417,8 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     plan = kpi_jobs.delivery_compliance_by_route(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     gps_scans = [line for line in plan.splitlines() if "entregas_gps" in line and "ReadSchema" in line]
     assert gps_scans and all("latitud" not in line and "combustible_litros" not in line for line in gps_scans)
+
+
+def test_strict_cleaning_fails_on_unreadable_numbers(spark, data_dir):
+    with pytest.raises(Exception, match="unreadable"):
+        medallion.clean_sales(spark, os.path.join(data_dir, "sf0.001"), strict=True)
