@@ -14,12 +14,13 @@ from distrilake.operators import kpis, star
 from distrilake.operators.cleaning import clean_sales
 from distrilake.operators.reconcile import current_accounts, flatten_crm, merge_account_versions
 from distrilake.operators.sizing import broadcast_if_small
-from distrilake.plans.common import as_text, counted, log, rows_of
+from distrilake.plans.common import as_text, counted, log, restore_types, rows_of
 from distrilake.plans.facts import Facts
-from distrilake.sources.database import range_partitioned
+from distrilake.sources.database import range_partitioned, read_jdbc
 from distrilake.sources.feeds import FEED_SCHEMAS, read_feed
 from distrilake.sources.files import (
     read_csv_inferred,
+    read_json,
     read_csv_strings,
     write_csv,
     write_csv_single,
@@ -122,15 +123,32 @@ def silver_load_history(spark: SparkSession, folder: str, load_id: str | None =
     return read_silver_load(spark, path, load_id, schema)
 
 
-def extract_inventory(spark: SparkSession, folder: str, parts: int = 8) -> DataFrame:
+def extract_inventory(
+    spark: SparkSession,
+    folder: str,
+    parts: int = 8,
+    url: str | None = None,
+    table: str = "movimientos_inventario",
+    properties: dict | None = None,
+) -> DataFrame:
     """Extract movements in parallel id ranges into bronze, one row per movement.
 
     The id bounds come from one aggregate over the id column.  The export
     is scanned once and split into id ranges, one task per range; repeated
     rows collapse on ``movimiento_id`` inside their range, with no further
-    shuffle.  Against the inventory database itself the same ranges are
-    issued as parallel queries by ``sources.database.read_jdbc``.
+    shuffle.  Given a JDBC ``url``, the movements come from the inventory
+    database instead: the bounds from one ``min/max`` query, then ``parts``
+    parallel range queries.
     """
+    if url is not None:
+        bounds = spark.read.jdbc(
+            url, f"(SELECT MIN(movimiento_id) AS lo, MAX(movimiento_id) AS hi FROM {table}) b", properties=properties or {}
+        ).first()
+        source = read_jdbc(spark, url, table, "movimiento_id", int(bounds[0] or 0), int(bounds[1] or 0), parts, properties)
+        source = restore_types(source, FEED_SCHEMAS["movimientos_inventario"])
+        path = Lake(spark).bronze("movimientos_inventario")
+        write_parquet(source.dropDuplicates(["movimiento_id"]), path)
+        return spark.read.parquet(path)
     source = read_feed(spark, folder, "movimientos_inventario")
     lo, hi = source.agg(F.min("movimiento_id"), F.max("movimiento_id")).first()
     if lo is None:
@@ -143,11 +161,25 @@ def extract_inventory(spark: SparkSession, folder: str, parts: int = 8) -> DataF
     return spark.read.parquet(path)
 
 
-def land_crm_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the CRM export flat (contact fields pulled out), repeats included."""
-    flat = flatten_crm(read_feed(spark, folder, "cuentas_crm"))
-    path = Lake(spark).bronze("cuentas_crm")
-    write_parquet(flat, path)
+def land_crm_accounts(spark: SparkSession, folder: str, json_path: str | None = None) -> DataFrame:
+    """Land the CRM export flat (contact fields pulled out), repeats included.
+
+    The export is read with the declared schema, from the folder's Parquet
+    file or, with ``json_path``, from JSON lines.  JSON lines that do not
+    fit the schema are written with their raw text to
+    ``bronze/cuentas_crm_rejects`` and counted in the log, not dropped.
+    """
+    lake = Lake(spark)
+    if json_path is None:
+        accounts = read_feed(spark, folder, "cuentas_crm")
+    else:
+        read = read_json(spark, json_path, FEED_SCHEMAS["cuentas_crm"])
+        rejects, obs = counted(read.filter(F.col("_corrupt_record").isNotNull()).select("crm_id", "_corrupt_record"), "crm_rejects")
+        write_parquet(rejects, lake.bronze("cuentas_crm_rejects"))
+        log.info("land_crm_accounts: %d export lines do not fit the schema", rows_of(obs))
+        accounts = read.filter(F.col("_corrupt_record").isNull()).drop("_corrupt_record")
+    path = lake.bronze("cuentas_crm")
+    write_parquet(flatten_crm(accounts), path)
     return spark.read.parquet(path)
 
 

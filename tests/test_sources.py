@@ -47,3 +47,20 @@ def test_range_scans_cover_each_row_once(spark):
     source = spark.range(-5, 105).withColumnRenamed("id", "k")
     got = read_ranges(source, "k", 0, 99, 7)
     assert got.count() == 110 and got.select("k").distinct().count() == 110
+
+
+def test_crm_json_export_lands_with_rejects(spark, scratch):
+    from distrilake.plans import ingest
+    from distrilake.sources.lake import Lake
+
+    path = os.path.join(scratch, "cuentas.json")
+    # Made-up CRM export lines; the last one is deliberately broken for this test.
+    with open(path, "w", encoding="utf-8") as out:
+        out.write('{"crm_id": "ACC1", "nombre": "Tienda 1", "cartera": 5.0, "ejecutivo": "Ana", '
+                  '"contacto": {"email": "a@x.example", "telefono": null}, "actualizado": "2026-01-05T08:00:00"}\n')
+        out.write('{"crm_id": "ACC2", "nombre": "Tienda 2", "contacto": null, "actualizado": "2026-01-05T09:00:00"}\n')
+        out.write('{"crm_id": "ACC3", "nombre": \n')
+    landed = ingest.land_crm_accounts(spark, scratch, json_path=path).collect()
+    assert sorted(r.crm_id for r in landed) == ["ACC1", "ACC2"]
+    assert [r.email for r in sorted(landed, key=lambda r: r.crm_id)] == ["a@x.example", None]
+    assert spark.read.parquet(Lake(spark).bronze("cuentas_crm_rejects")).count() == 1
