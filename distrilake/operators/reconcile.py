@@ -163,12 +163,14 @@ def _segments(tau: int) -> F.Column:
 def name_candidates(crm: DataFrame, erp: DataFrame, tau: int = MAX_NAME_DISTANCE) -> DataFrame:
     """(crm id, erp id) pairs in the same block that may be within ``tau`` edits.
 
-    Partition-based filtering: an ERP key of length l >= tau+1 is cut into
-    tau+1 segments, one of which must appear unchanged in any key within tau
-    edits, shifted by at most tau positions.  Candidates come from an
-    equi-join on (block, length, segment number, segment text), so a big
-    block yields only pairs sharing a segment, never all of its pairs.
-    Keys shorter than tau+1 are few and are paired by block and length.
+    Partition-based filtering (Pass-Join): an ERP key of length l >= tau+1
+    is cut into tau+1 segments, one of which appears unchanged in any key
+    within tau edits; for segment i only start positions within i of its
+    own and within tau - i of its own plus the length difference need to be
+    probed.  Candidates come from an equi-join on (block, length, segment
+    number, segment text), so a big block yields only pairs sharing a
+    segment, never all of its pairs.  Keys shorter than tau+1 are few and
+    are paired by block and length.
     """
     long_erp = erp.filter(F.col("len") > tau).select(
         F.col("id").alias("erp_id"), "key", "block", F.col("len").alias("erp_len"),
@@ -181,12 +183,18 @@ def name_candidates(crm: DataFrame, erp: DataFrame, tau: int = MAX_NAME_DISTANCE
         F.col("id").alias("crm_id"), "key", "block", "len",
         F.explode(F.sequence(F.greatest(F.col("len") - tau, F.lit(tau + 1)), F.col("len") + tau)).alias("erp_len"),
     ).filter(F.col("erp_len") >= tau + 1)
-    probes = probes.withColumn("len", F.col("erp_len")).select(
-        "crm_id", "key", "block", "erp_len", F.explode(_segments(tau)).alias("seg")
-    ).select(
-        "crm_id", "key", "block", "erp_len", F.col("seg.i").alias("i"),
+    probes = probes.withColumn("delta", F.col("len") - F.col("erp_len")).withColumn("len", F.col("erp_len")).select(
+        "crm_id", "key", "block", "erp_len", "delta", F.explode(_segments(tau)).alias("seg")
+    )
+    # Multi-match-aware selection: segment i only needs start shifts in
+    # [-i, i] and within tau - i of the length difference.
+    i = F.col("seg.i")
+    lo = F.greatest(-i, F.col("delta") - (F.lit(tau) - i))
+    hi = F.least(i, F.col("delta") + (F.lit(tau) - i))
+    probes = probes.select(
+        "crm_id", "key", "block", "erp_len", i.alias("i"),
         F.col("seg.start").alias("start"), F.col("seg.size").alias("size"),
-        F.explode(F.sequence(F.lit(-tau), F.lit(tau))).alias("shift"),
+        F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))).alias("shift"),
     ).filter((F.col("start") + F.col("shift") >= 0) & (F.col("start") + F.col("shift") + F.col("size") <= F.length("key")))
     probes = probes.select(
         "crm_id", "block", "erp_len", "i",

@@ -422,3 +422,28 @@ def test_scans_read_only_needed_columns(spark, data_dir):
 def test_strict_cleaning_fails_on_unreadable_numbers(spark, data_dir):
     with pytest.raises(Exception, match="unreadable"):
         medallion.clean_sales(spark, os.path.join(data_dir, "sf0.001"), strict=True)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(alphabet="abc ", min_size=0, max_size=9), min_size=1, max_size=12),
+       st.lists(st.text(alphabet="abc ", min_size=0, max_size=9), min_size=1, max_size=12))
+def test_name_candidates_include_every_close_pair(spark, crm_keys, erp_keys):
+    # Random short keys over a tiny alphabet, all in one block: every pair
+    # within 3 edits must be a candidate.
+    def keyed(keys, prefix):
+        rows = [(f"{prefix}{n}", k, "", len(k)) for n, k in enumerate(keys)]
+        return spark.createDataFrame(rows, "id string, key string, block string, len int")
+
+    crm, erp = keyed(crm_keys, "c"), keyed(erp_keys, "e")
+    got = {(r.crm_id, r.erp_id) for r in reconcile.name_candidates(crm, erp).collect()}
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, ca in enumerate(a, 1):
+            prev, row[0] = row[0], i
+            for j, cb in enumerate(b, 1):
+                prev, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, prev + (ca != cb))
+        return row[-1]
+
+    close = {(f"c{i}", f"e{j}") for i, a in enumerate(crm_keys) for j, b in enumerate(erp_keys) if distance(a, b) <= 3}
+    assert close <= got
