@@ -447,3 +447,26 @@ def test_name_candidates_include_every_close_pair(spark, crm_keys, erp_keys):
 
     close = {(f"c{i}", f"e{j}") for i, a in enumerate(crm_keys) for j, b in enumerate(erp_keys) if distance(a, b) <= 3}
     assert close <= got
+
+
+def test_empty_and_all_null_inputs(spark, data_dir):
+    f = Facts(spark, os.path.join(data_dir, "sf0.001"))
+    empty = spark.createDataFrame([], VENTAS_RAW)
+    nulls = spark.createDataFrame([(None,) * 10 + (T0,)] * 3, VENTAS_RAW)
+    for raw in (empty, nulls):
+        assert clean_sales(raw).count() == 0
+        loaded = star.load_sales_rows(raw)
+        assert loaded.count() == 0
+        sales = star.fact_sales(loaded, f.products, f.customers)
+        assert kpis.sales_by_region(sales).count() == 0
+        assert kpis.product_totals(sales).first().asDict() == {"products": 0, "units": 0, "amount": 0}
+    valid, rejects = quarantine(dedup_rows(nulls))
+    assert valid.count() == 0 and rejects.first().reasons == ["fecha", "cliente", "producto", "cantidad", "valor"]
+
+
+def test_fact_sales_keeps_rows_and_amount(spark, data_dir):
+    f = Facts(spark, odd(data_dir))
+    loaded = f.loaded_sales.agg(F.count(F.lit(1)), F.sum("valor")).first()
+    fact = f.sales.agg(F.count(F.lit(1)), F.sum("valor")).first()
+    assert tuple(loaded) == tuple(fact)
+    assert f.sales.select("id_factura", "linea").distinct().count() == fact[0]
