@@ -16,6 +16,7 @@ JOB_MODULES = ("medallion", "ingest", "quality", "star", "kpis", "reconcile", "g
 
 
 def find_job(name: str):
+    """The job function called ``name`` in one of the jobs modules."""
     for module_name in JOB_MODULES:
         module = importlib.import_module(f"distrilake.plans.{module_name}")
         job = getattr(module, name, None)
@@ -25,6 +26,7 @@ def find_job(name: str):
 
 
 def main(argv=None) -> None:
+    """Parse the command line, run the job in a Spark session and write or show its result."""
     parser = argparse.ArgumentParser(prog="python -m distrilake", description=__doc__.splitlines()[0])
     parser.add_argument("job")
     parser.add_argument("folder")

@@ -30,6 +30,7 @@ def dedup_rows(df: DataFrame) -> DataFrame:
 
 
 def parse_dates(df: DataFrame, column: str = "fecha") -> DataFrame:
+    """Replace the raw date text by its parsed date (NULL when no spelling fits)."""
     return df.withColumns({column: parse_sale_date(column)})
 
 
@@ -49,6 +50,7 @@ def drop_incomplete(df: DataFrame, required=REQUIRED_SALE_COLUMNS) -> DataFrame:
 
 
 def cast_sale_numbers(df: DataFrame, strict: bool = False) -> DataFrame:
+    """Type units as int and amounts as double; unreadable text gives NULL, or fails when strict."""
     return df.withColumns(
         {"cantidad": to_int("cantidad", strict), "valor": to_double("valor", strict)}
     )
@@ -71,6 +73,7 @@ def clean_sales(raw: DataFrame, strict: bool = False) -> DataFrame:
 
 # Rule name -> predicate that is true when the (deduplicated, raw) row fails it.
 def quarantine_rules() -> list[tuple[str, F.Column]]:
+    """The quality rules a deduplicated raw sales row must pass, in reporting order."""
     return [
         ("fecha", parse_sale_date("fecha").isNull()),
         ("cliente", F.col("cliente").isNull() | (F.btrim("cliente", F.lit(" ")) == "")),

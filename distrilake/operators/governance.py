@@ -18,6 +18,7 @@ CONTACT_ROLES = frozenset({"GERENTE", "AUDITOR"})
 
 
 def normalize_role(role: str | None) -> str | None:
+    """A role name as compared against the cleared roles: spaces trimmed, upper-cased."""
     return None if role is None else role.strip(" ").upper()
 
 

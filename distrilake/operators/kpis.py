@@ -26,6 +26,7 @@ def _units_sum(col: str = "cantidad") -> F.Column:
 
 
 def month_of(col: str = "fecha") -> F.Column:
+    """First day of the month of a date column."""
     return F.trunc(F.col(col), "month")
 
 
@@ -73,6 +74,7 @@ def product_totals(sales: DataFrame, **filters) -> DataFrame:
 
 
 def quantity_by_month(sales: DataFrame, **filters) -> DataFrame:
+    """Units, amount and invoices per month under the dashboard filters (months without sales absent)."""
     kept = filter_sales(sales, **filters)
     return kept.groupBy(month_of().alias("month")).agg(
         _units_sum().alias("units"),
@@ -133,6 +135,7 @@ def monthly_close_by_line(sales: DataFrame) -> DataFrame:
 
 
 def top_products_by_line(sales: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best-selling products by amount in each business line, ties broken by code."""
     per_product = sales.filter(F.col("linea_negocio").isNotNull() & F.col("producto").isNotNull()).groupBy(
         "linea_negocio", "producto"
     ).agg(_money_sum().alias("amount"), _units_sum().alias("units"))
@@ -142,6 +145,7 @@ def top_products_by_line(sales: DataFrame, k: int = 10) -> DataFrame:
 
 
 def seller_ranking(sales: DataFrame) -> DataFrame:
+    """Sellers ranked by amount within each month and region, with their share of it."""
     per_seller = sales.groupBy(month_of().alias("month"), "region", "vendedor").agg(
         _money_sum().alias("amount"), F.count_distinct("id_factura").alias("invoices")
     )
@@ -156,6 +160,7 @@ def seller_ranking(sales: DataFrame) -> DataFrame:
 
 
 def monthly_amount_by_line(sales: DataFrame) -> DataFrame:
+    """Sales amount per month and business line."""
     return sales.groupBy(month_of().alias("month"), "linea_negocio").agg(_money_sum().alias("amount"))
 
 
@@ -177,6 +182,7 @@ def sales_growth_by_line(sales: DataFrame) -> DataFrame:
 
 
 def running_sales_ytd(sales: DataFrame) -> DataFrame:
+    """Daily amount per business line with its running year-to-date total."""
     daily = sales.groupBy("linea_negocio", "fecha").agg(_money_sum().alias("amount"))
     ytd = (
         Window.partitionBy("linea_negocio", F.year("fecha"))
@@ -203,6 +209,7 @@ def new_customers_by_month(sales: DataFrame) -> DataFrame:
 
 
 def redelivery_rate(route_events: DataFrame) -> DataFrame:
+    """Per route of the first attempt: invoices, those needing two or more events, and failed first attempts."""
     per_invoice = route_events.groupBy("id_factura").agg(
         F.min_by(F.struct("ruta", "fecha_entrega"), "attempt").alias("_first"),
         F.count_distinct("evento_id").alias("_events"),
@@ -216,6 +223,7 @@ def redelivery_rate(route_events: DataFrame) -> DataFrame:
 
 
 def route_fuel_efficiency(events: DataFrame) -> DataFrame:
+    """Stops, distance, fuel and litres per 100 km per route and month of delivered events."""
     delivered = events.filter(F.col("fecha_entrega").isNotNull())
     both = F.col("km").isNotNull() & F.col("combustible_litros").isNotNull()
     out = delivered.groupBy("ruta", F.trunc("fecha_entrega", "month").alias("month")).agg(
@@ -275,6 +283,7 @@ def approx_customers_by_month(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def customer_sales_summary(sales: DataFrame) -> DataFrame:
+    """Per customer: region, invoices, lines, amount, first and last purchase and average invoice."""
     out = sales.groupBy("cliente").agg(
         F.max("region").alias("region"),
         F.count_distinct("id_factura").alias("invoices"),
@@ -287,6 +296,7 @@ def customer_sales_summary(sales: DataFrame) -> DataFrame:
 
 
 def returns_by_product(sales: DataFrame) -> DataFrame:
+    """Per product with returns: return lines, units and amount returned, units sold and return rate."""
     counted = sales.filter(F.col("cantidad").isNotNull())
     is_return = F.col("cantidad") < 0
     out = counted.groupBy("producto").agg(
@@ -302,6 +312,7 @@ def returns_by_product(sales: DataFrame) -> DataFrame:
 
 
 def vehicle_daily_load(events: DataFrame) -> DataFrame:
+    """Per vehicle and delivery day: stops, invoices, routes and distance, for fleet planning."""
     delivered = events.filter(F.col("fecha_entrega").isNotNull())
     return delivered.groupBy("placa", F.to_date("fecha_entrega").alias("day")).agg(
         F.count(F.lit(1)).alias("stops"),
@@ -312,6 +323,7 @@ def vehicle_daily_load(events: DataFrame) -> DataFrame:
 
 
 def late_sales_arrivals(clean: DataFrame, late_days: int = 7) -> DataFrame:
+    """Per invoice month: rows, rows landing more than ``late_days`` after their date, worst lag and files."""
     lag = F.datediff(F.to_date("recibido"), F.col("fecha"))
     out = clean.withColumn("_lag", lag).groupBy(month_of().alias("month")).agg(
         F.count(F.lit(1)).alias("rows"),

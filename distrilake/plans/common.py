@@ -21,6 +21,7 @@ def counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
 
 
 def rows_of(obs: Observation) -> int:
+    """The row count an observation collected while its plan ran."""
     return int(obs.get["rows"])
 
 
@@ -47,6 +48,7 @@ AUDIT_SCHEMA = T.StructType(
 
 
 def new_run_id() -> str:
+    """A fresh identifier for one run of a job."""
     return uuid.uuid4().hex
 
 
@@ -59,4 +61,5 @@ def append_audit(spark: SparkSession, path: str, run_id: str, load_id: str, step
 
 
 def read_audit(spark: SparkSession, path: str) -> DataFrame:
+    """The transformation log as a table."""
     return spark.read.schema(AUDIT_SCHEMA).json(path)

@@ -32,6 +32,7 @@ def log_query(spark: SparkSession, user: str, view: str, ok: bool, rows: int | N
 
 
 def filter_by_entitlement(spark: SparkSession, folder: str, user: str = DEFAULT_USER) -> DataFrame:
+    """The sales fact rows of the business lines ``user`` is granted (row-level security)."""
     f = Facts(spark, folder)
     return governance.filter_by_entitlement(f.sales, f.grants, user)
 
@@ -59,15 +60,18 @@ def regional_sales_for_user(spark: SparkSession, folder: str, user: str = DEFAUL
 
 
 def mask_product_prices(spark: SparkSession, folder: str, role: str | None = DEFAULT_ROLE) -> DataFrame:
+    """The product master with list price and margin hidden unless ``role`` is cleared."""
     return governance.mask_product_prices(Facts(spark, folder).products, role)
 
 
 def mask_crm_contacts(spark: SparkSession, folder: str, role: str | None = DEFAULT_ROLE) -> DataFrame:
+    """The landed CRM accounts with contact data masked unless ``role`` is cleared."""
     accounts = flatten_crm(Facts(spark, folder).feed("cuentas_crm"))
     return governance.mask_crm_contacts(accounts, role)
 
 
 def access_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The auditor's report: successful and failed warehouse queries, last query and views per user."""
     f = Facts(spark, folder)
     return governance.access_audit(f.query_history, f.grants)
 

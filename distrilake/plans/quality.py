@@ -82,6 +82,7 @@ def require_gate(result: DataFrame) -> None:
 
 
 def quality_gate(spark: SparkSession, folder: str, threshold: float = 0.98) -> DataFrame:
+    """Whether the share of raw sales rows surviving cleaning is above ``threshold``."""
     raw = read_feed(spark, folder, "ventas_raw")
     return gate(raw, clean_sales(raw), threshold)
 
@@ -246,6 +247,7 @@ def parse_sale_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_sale_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct raw product and customer code with its normalized form and row count."""
     raw = read_feed(spark, folder, "ventas_raw")
     pairs = raw.select(F.lit("producto").alias("field"), F.col("producto").alias("raw")).unionByName(
         raw.select(F.lit("cliente").alias("field"), F.col("cliente").alias("raw"))
@@ -256,6 +258,7 @@ def normalize_sale_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cast_sale_numbers(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Every distinct raw (units, amount) text pair with its typed values and row count."""
     counts = read_feed(spark, folder, "ventas_raw").groupBy("cantidad", "valor").agg(F.count(F.lit(1)).alias("rows"))
     return counts.select(
         "cantidad", "valor",
@@ -269,6 +272,7 @@ KEY_FIELDS = ("id_factura", "producto", "cliente")
 
 
 def numeric_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct invoice, product and customer code with the integer key derived from it."""
     raw = read_feed(spark, folder, "ventas_raw")
     pairs = None
     for field in KEY_FIELDS:
@@ -308,6 +312,7 @@ def repeat_counts(df: DataFrame, name: str) -> DataFrame:
 
 
 def duplicate_feed_report(spark: SparkSession, folder: str, tables=REPORTED_FEEDS) -> DataFrame:
+    """Rows, distinct rows and the share of exact repeats in each raw feed."""
     out = None
     for name in tables:
         part = repeat_counts(read_feed(spark, folder, name), name)

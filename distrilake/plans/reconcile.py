@@ -9,32 +9,39 @@ from distrilake.plans.facts import Facts
 
 
 def trace_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each invoice labelled traced, no_delivery or no_invoice, exposing what the gold join drops."""
     f = Facts(spark, folder)
     return reconcile.trace_invoices(f.clean, f.gps)
 
 
 def invoice_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices sent in several export files and how many lines the latest version changed."""
     return reconcile.invoice_versions(Facts(spark, folder).deduped_sales)
 
 
 def crosswalk_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory codes the hand-kept crosswalk maps to more than one ERP product."""
     return reconcile.crosswalk_conflicts(Facts(spark, folder).crosswalk)
 
 
 def product_code_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Product codes used in sales or inventory that master data does not know."""
     f = Facts(spark, folder)
     return reconcile.product_code_gaps(f.clean, f.products, f.movements, f.crosswalk)
 
 
 def match_crm_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current CRM account linked to its ERP customer: exact name key, else unique nearest."""
     return Facts(spark, folder).crm_matches
 
 
 def customer_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """ERP customers and CRM accounts grouped when name keys, tax ids or matches link them."""
     f = Facts(spark, folder)
     return reconcile.customer_duplicate_groups(f.customers, f.current_crm, f.crm_matches)
 
 
 def crm_receivables_vs_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """CRM receivables of each matched customer against their loaded sales."""
     f = Facts(spark, folder)
     return reconcile.crm_receivables_vs_sales(f.current_crm, f.crm_matches, f.loaded_sales)

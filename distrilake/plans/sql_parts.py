@@ -29,27 +29,33 @@ DEC_RE = " *([+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infi
 
 
 def to_int(col: str) -> str:
+    """SQL for the integer typing rule."""
     return f"CASE WHEN regexp_full_match({col}, '{INT_RE}') THEN try_cast(trim({col}, ' ') AS INTEGER) END"
 
 
 def to_double(col: str) -> str:
+    """SQL for the decimal-number typing rule."""
     return f"CASE WHEN regexp_full_match({col}, '{DEC_RE}') THEN try_cast(trim({col}, ' ') AS DOUBLE) END"
 
 
 def to_money(col: str) -> str:
+    """SQL for an amount rounded half-up to cents as decimal(18,2)."""
     exact = f"COALESCE(try_cast(trim({col}, ' ') AS DECIMAL(38,12)), CAST(try_cast(trim({col}, ' ') AS DOUBLE) AS DECIMAL(38,12)))"
     return f"CASE WHEN regexp_full_match({col}, '{DEC_RE}') THEN CAST(round({exact}, 2) AS DECIMAL(18,2)) END"
 
 
 def norm(col: str) -> str:
+    """SQL for a code trimmed of spaces and upper-cased."""
     return f"upper(trim({col}, ' '))"
 
 
 def norm_blank(col: str) -> str:
+    """SQL for a normalized code with empty text as NULL."""
     return f"nullif(upper(trim({col}, ' ')), '')"
 
 
 def numeric_key(col: str, dtype: str = "BIGINT") -> str:
+    """SQL for the integer key left after deleting letters and white space."""
     rest = f"regexp_replace({col}, '[a-zA-Z\\s]', '', 'g')"
     return f"CASE WHEN regexp_full_match({rest}, '[+-]?[0-9]+') THEN try_cast({rest} AS {dtype}) END"
 

@@ -27,48 +27,59 @@ def dim_product(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer dimension: ERP customers with location, channel and linked CRM accounts."""
     f = Facts(spark, folder)
     dim = reconcile.dim_customer(f.customers, f.current_crm, f.crm_matches)
     return _written(spark, star.surrogate_key(dim, "customer_key"), "dim_customer")
 
 
 def dim_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar dimension: every day from the first to the last sale date."""
     return _written(spark, star.dim_time(Facts(spark, folder).clean), "dim_time")
 
 
 def dim_depot(spark: SparkSession, folder: str) -> DataFrame:
+    """Depot dimension from the depots seen in stock movements."""
     return _written(spark, star.dim_depot(Facts(spark, folder).movements), "dim_depot")
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales fact: loaded sales lines with business line, region and department."""
     return _written(spark, Facts(spark, folder).sales, "fact_sales")
 
 
 def fact_route_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery fact: GPS events of known invoices with delay, on-time flag and attempt."""
     return _written(spark, Facts(spark, folder).route_events, "fact_route_events")
 
 
 def fact_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory fact: net movement, running stock and earliest expiry per code, depot and day."""
     return _written(spark, Facts(spark, folder).inventory, "fact_inventory")
 
 
 def unify_product_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock movements with their ERP product code: mapped, unmapped or ambiguous."""
     f = Facts(spark, folder)
     return star.unify_product_codes(f.movements, f.crosswalk)
 
 
 def stock_status(spark: SparkSession, folder: str, as_of=None, max_units: int = 500) -> DataFrame:
+    """Stock-outs and overstock per code and depot as of a date."""
     return star.stock_status(Facts(spark, folder).movements, as_of, max_units)
 
 
 def expiring_entries(spark: SparkSession, folder: str, as_of=None, days: int = 30) -> DataFrame:
+    """Stock entries whose lots expire within ``days`` of ``as_of``."""
     return star.expiring_entries(Facts(spark, folder).movements, as_of, days)
 
 
 def stock_by_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly entries, exits and net stock per business line and depot."""
     f = Facts(spark, folder)
     return star.stock_by_line(f.movements, f.crosswalk, f.products)
 
 
 def stock_coverage_days(spark: SparkSession, folder: str, as_of=None, window_days: int = 30) -> DataFrame:
+    """Days of stock left per code and depot at the recent daily exit rate."""
     return star.stock_coverage_days(Facts(spark, folder).movements, as_of, window_days)

@@ -55,6 +55,7 @@ def read_csv_strings(
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Parquet, optionally with a declared schema."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path)
 
@@ -94,6 +95,7 @@ def write_csv_single(df: DataFrame, path: str, mode: str = "overwrite", **option
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Replace a Parquet folder (or append with ``mode='append'``)."""
     df.write.mode(mode).parquet(path)
 
 

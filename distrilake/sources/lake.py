@@ -19,6 +19,7 @@ ROOT_KEY = "spark.distrilake.root"
 
 
 def lake_root(spark: SparkSession) -> str:
+    """The folder under which the lake zones are written (see the module docstring)."""
     root = spark.conf.get(ROOT_KEY, None)
     if root:
         return root.rstrip("/")
