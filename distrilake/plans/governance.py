@@ -13,7 +13,7 @@ from distrilake.operators.reconcile import flatten_crm
 from distrilake.plans.common import counted, log, rows_of
 from distrilake.plans.facts import Facts
 from distrilake.sources.files import write_parquet
-from distrilake.sources.lake import Lake
+from distrilake.sources.lake import Lake, escape_partition
 
 # The analyst account the jobs answer for when no user is named.
 DEFAULT_USER = "usr0001"
@@ -44,7 +44,7 @@ def regional_sales_for_user(spark: SparkSession, folder: str, user: str = DEFAUL
     and every attempt, failed or not, lands in the query history.
     """
     start = time.monotonic()
-    path = Lake(spark).path("served", "ww_ventas_region", f"usuario={user}")
+    path = Lake(spark).path("served", "ww_ventas_region", f"usuario={escape_partition(user)}")
     try:
         f = Facts(spark, folder)
         view = kpis.sales_by_region(governance.filter_by_entitlement(f.sales, f.grants, user))

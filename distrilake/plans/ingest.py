@@ -27,7 +27,7 @@ from distrilake.sources.files import (
     write_parquet,
     write_partitioned,
 )
-from distrilake.sources.lake import Lake
+from distrilake.sources.lake import Lake, escape_partition
 
 SOURCES = ("ventas_raw", "entregas_gps", "movimientos_inventario", "cuentas_crm")
 
@@ -98,7 +98,7 @@ def read_silver_load(spark: SparkSession, path: str, load_id: str, schema: T.Str
     The partition column comes back through partition discovery against the
     history's base path; an unknown load gives an empty result.
     """
-    part = f"{path}/load_id={_escape_partition(load_id)}"
+    part = f"{path}/load_id={escape_partition(load_id)}"
     try:
         one = spark.read.option("basePath", path).schema(schema).parquet(part)
     except Exception as exc:
@@ -108,12 +108,6 @@ def read_silver_load(spark: SparkSession, path: str, load_id: str, schema: T.Str
     return one.select(*SILVER_HISTORY_COLUMNS)
 
 
-def _escape_partition(value: str) -> str:
-    """Hive-style escaping Spark applies to partition folder names."""
-    special = set('"#%\'*/:=?\\\x7f{[]^') | {chr(c) for c in range(0x20)}
-    return "".join(f"%{ord(ch):02X}" if ch in special else ch for ch in value)
-
-
 def silver_load_history(spark: SparkSession, folder: str, load_id: str | None = None) -> DataFrame:
     """Keep silver per load id and read back one load (default: the latest file)."""
     raw = read_feed(spark, folder, "ventas_raw")

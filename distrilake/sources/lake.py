@@ -43,6 +43,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(f"{lake_root(spark)}/_checkpoints")
 
 
+def escape_partition(value: str) -> str:
+    """A value as Spark spells it in a ``key=value`` partition folder name."""
+    special = set('"#%\'*/:=?\\\x7f{[]^') | {chr(c) for c in range(0x20)}
+    return "".join(f"%{ord(ch):02X}" if ch in special else ch for ch in value)
+
+
 class Lake:
     """Paths of the zones of one lake root.
 
