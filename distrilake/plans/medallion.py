@@ -24,6 +24,7 @@ from distrilake.operators.cleaning import (
     normalize_sale_text as normalize_rows,
     parse_dates,
 )
+from distrilake.operators.inspect import preview, row_counts
 from distrilake.operators.joins import enrich_deliveries as join_gps, join_counts
 from distrilake.operators.warehouse import fact_deliveries as shape_fact
 from distrilake.plans.common import (
@@ -107,9 +108,7 @@ def sales_preview(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     columns, NULLs first; Spark keeps only the top ``n`` per task.
     """
     clean = clean_sales_rows(read_feed(spark, folder, "ventas_raw"))
-    first = ["recibido", "id_factura", "linea", "producto", "valor"]
-    order = first + [c for c in clean.columns if c not in first]
-    return clean.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n)
+    return preview(clean, n, ["recibido", "id_factura", "linea", "producto", "valor"])
 
 
 # --- gold and warehouse -----------------------------------------------------
@@ -264,17 +263,9 @@ def feed_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
     The fact's count is the gold join's, taken from per-key counts.
     """
-    parts = [
-        read_feed(spark, folder, feed).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(feed).alias("table_name"), "rows"
-        )
-        for feed in COUNTED_FEEDS
-    ]
+    feeds = row_counts({feed: read_feed(spark, folder, feed) for feed in COUNTED_FEEDS})
     clean = clean_sales_rows(read_feed(spark, folder, "ventas_raw"))
     fact = join_counts(clean, read_feed(spark, folder, "entregas_gps")).select(
         F.lit("fact_deliveries").alias("table_name"), F.col("joined_rows").alias("rows")
     )
-    out = parts[0]
-    for p in parts[1:] + [fact]:
-        out = out.unionByName(p)
-    return out
+    return feeds.unionByName(fact)
