@@ -417,3 +417,35 @@ def stock_coverage_days(movements: DataFrame, as_of=None, window_days: int = 30)
         "cod_inventario", "bodega", "balance", daily.alias("daily_exits"),
         F.when(daily > 0, F.col("balance") / daily).alias("coverage_days"),
     )
+
+
+def daily_stock_snapshot(movements: DataFrame, as_of=None) -> DataFrame:
+    """Closing stock per code and depot for every day up to ``as_of``.
+
+    Each (code, depot) gets one row per calendar day from its first
+    movement to ``as_of`` (default the latest movement day); ``moved`` tells
+    whether anything moved that day, and days without movements carry the
+    previous balance.  Days are generated per key, and the running window
+    sorts one key's days at a time.
+    """
+    moves = distinct_movements(movements)
+    cutoff = latest_day(moves) if as_of is None else F.lit(as_of).cast("date")
+    daily = moves.filter(F.col("fecha") <= cutoff).groupBy("cod_inventario", "bodega", "fecha").agg(
+        F.sum("cantidad").cast("bigint").alias("net")
+    )
+    first = daily.groupBy("cod_inventario", "bodega").agg(F.min("fecha").alias("_first"))
+    days = first.select(
+        "cod_inventario", "bodega",
+        F.explode(F.sequence("_first", cutoff, F.expr("INTERVAL 1 DAY"))).alias("day"),
+    )
+    grid = days.join(daily.withColumnRenamed("fecha", "day"), ["cod_inventario", "bodega", "day"], "left")
+    running = (
+        Window.partitionBy("cod_inventario", "bodega")
+        .orderBy("day")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return grid.select(
+        "cod_inventario", "bodega", "day",
+        F.sum(F.coalesce(F.col("net"), F.lit(0))).over(running).cast("bigint").alias("balance"),
+        F.col("net").isNotNull().alias("moved"),
+    )

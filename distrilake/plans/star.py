@@ -83,3 +83,8 @@ def stock_by_line(spark: SparkSession, folder: str) -> DataFrame:
 def stock_coverage_days(spark: SparkSession, folder: str, as_of=None, window_days: int = 30) -> DataFrame:
     """Days of stock left per code and depot at the recent daily exit rate."""
     return star.stock_coverage_days(Facts(spark, folder).movements, as_of, window_days)
+
+
+def daily_stock_snapshot(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Closing stock per code and depot for every calendar day, quiet days included."""
+    return star.daily_stock_snapshot(Facts(spark, folder).movements, as_of)

@@ -84,3 +84,16 @@ SELECT cod_inventario, bodega, balance, daily_exits,
        CASE WHEN daily_exits > 0 THEN balance / daily_exits END AS coverage_days
 FROM g
 """
+
+DAILY_STOCK_SNAPSHOT = f"""
+WITH m AS ({DISTINCT_MOVEMENTS_SQL}), a AS (SELECT max(fecha) AS as_of FROM movimientos_inventario),
+d AS (SELECT cod_inventario, bodega, fecha AS day, CAST(sum(cantidad) AS BIGINT) AS net FROM m, a
+      WHERE fecha <= as_of GROUP BY 1, 2, 3),
+f AS (SELECT cod_inventario, bodega, min(day) AS first_day FROM d GROUP BY 1, 2),
+g AS (SELECT cod_inventario, bodega, CAST(unnest(generate_series(first_day, as_of, INTERVAL 1 DAY)) AS DATE) AS day FROM f, a)
+SELECT g.cod_inventario, g.bodega, g.day,
+       CAST(sum(coalesce(d.net, 0)) OVER (PARTITION BY g.cod_inventario, g.bodega ORDER BY g.day
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS balance,
+       d.net IS NOT NULL AS moved
+FROM g LEFT JOIN d ON g.cod_inventario = d.cod_inventario AND g.bodega = d.bodega AND g.day = d.day
+"""

@@ -90,4 +90,5 @@ CASES = {
     "price_deviation_by_product": (kpis.price_deviation_by_product, kpis_sql.PRICE_DEVIATION_BY_PRODUCT),
     "weekly_sales_by_region": (kpis.weekly_sales_by_region, kpis_sql.WEEKLY_SALES_BY_REGION),
     "route_delay_trend": (kpis.route_delay_trend, kpis_sql.ROUTE_DELAY_TREND),
+    "daily_stock_snapshot": (star.daily_stock_snapshot, star_sql.DAILY_STOCK_SNAPSHOT),
 }
