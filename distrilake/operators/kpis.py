@@ -384,3 +384,35 @@ def route_delay_trend(route_events: DataFrame) -> DataFrame:
     order = Window.partitionBy("ruta").orderBy("month")
     previous = F.when(F.lag("month").over(order) == F.add_months(F.col("month"), -1), F.lag("on_time_rate").over(order))
     return monthly.withColumn("change", F.col("on_time_rate") - previous)
+
+
+def invoice_delivery_status(route_events: DataFrame, clean: DataFrame) -> DataFrame:
+    """One row per clean invoice with how its deliveries went.
+
+    attempts (events), the first attempt's delay and punctuality, the first
+    actual delivery time, the state of the last attempt and a status:
+    'delivered', 'not_delivered' (events but none delivered) or 'no_event'.
+    Per-invoice aggregates, so a busy invoice is combined before shuffling.
+    """
+    per_invoice = route_events.groupBy("id_factura").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.min_by(F.struct("delay_minutes", "on_time"), "attempt").alias("_first"),
+        F.min("fecha_entrega").alias("delivered_at"),
+        F.max_by("estado", "attempt").alias("last_estado"),
+    )
+    invoices = clean.select("id_factura").distinct()
+    out = invoices.join(per_invoice, "id_factura", "left")
+    status = (
+        F.when(F.col("attempts").isNull(), "no_event")
+        .when(F.col("delivered_at").isNotNull(), "delivered")
+        .otherwise("not_delivered")
+    )
+    return out.select(
+        "id_factura",
+        F.coalesce(F.col("attempts"), F.lit(0)).cast("bigint").alias("attempts"),
+        F.col("_first.delay_minutes").alias("first_delay_minutes"),
+        F.col("_first.on_time").alias("first_on_time"),
+        "delivered_at",
+        "last_estado",
+        status.alias("status"),
+    )

@@ -133,3 +133,9 @@ def weekly_sales_by_region(spark: SparkSession, folder: str) -> DataFrame:
 def route_delay_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly first-attempt on-time rate per route and its change from the month before."""
     return kpis.route_delay_trend(Facts(spark, folder).route_events)
+
+
+def invoice_delivery_status(spark: SparkSession, folder: str) -> DataFrame:
+    """How each clean invoice's deliveries went: attempts, first delay, last state, status."""
+    f = Facts(spark, folder)
+    return kpis.invoice_delivery_status(f.route_events, f.clean)

@@ -200,3 +200,17 @@ SELECT a.ruta, a.month, a.invoices, a.on_time, a.on_time_rate, a.on_time_rate -
 FROM ({_ROUTE_MONTHS}) AS a
 LEFT JOIN ({_ROUTE_MONTHS}) AS p ON a.ruta IS NOT DISTINCT FROM p.ruta AND p.month = a.month - INTERVAL 1 MONTH
 """
+
+INVOICE_DELIVERY_STATUS = f"""
+WITH inv AS (SELECT DISTINCT id_factura FROM ({CLEAN_SALES_SQL}) AS c),
+e AS (SELECT id_factura, count(*) AS attempts,
+             max(delay_minutes) FILTER (WHERE attempt = 1) AS first_delay_minutes,
+             bool_or(on_time) FILTER (WHERE attempt = 1) AS first_on_time,
+             min(fecha_entrega) AS delivered_at,
+             arg_max(estado, attempt) AS last_estado
+      FROM {_RE} GROUP BY 1)
+SELECT inv.id_factura, CAST(coalesce(e.attempts, 0) AS BIGINT) AS attempts, e.first_delay_minutes, e.first_on_time,
+       e.delivered_at, e.last_estado,
+       CASE WHEN e.attempts IS NULL THEN 'no_event' WHEN e.delivered_at IS NOT NULL THEN 'delivered' ELSE 'not_delivered' END AS status
+FROM inv LEFT JOIN e USING (id_factura)
+"""

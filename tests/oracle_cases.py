@@ -91,4 +91,5 @@ CASES = {
     "weekly_sales_by_region": (kpis.weekly_sales_by_region, kpis_sql.WEEKLY_SALES_BY_REGION),
     "route_delay_trend": (kpis.route_delay_trend, kpis_sql.ROUTE_DELAY_TREND),
     "daily_stock_snapshot": (star.daily_stock_snapshot, star_sql.DAILY_STOCK_SNAPSHOT),
+    "invoice_delivery_status": (kpis.invoice_delivery_status, kpis_sql.INVOICE_DELIVERY_STATUS),
 }
