@@ -342,3 +342,26 @@ def customer_duplicate_groups(erp: DataFrame, current: DataFrame, matches: DataF
         F.col("label").alias("group_id"),
         "group_size",
     )
+
+
+def receivables_by_executive(current: DataFrame, matches: DataFrame, loaded_sales: DataFrame) -> DataFrame:
+    """Per account executive: accounts, receivables and the matched customers' sales.
+
+    ``sales_amount`` sums the loaded sales of the distinct ERP customers the
+    executive's accounts are matched to; sales are aggregated per customer
+    before joining.
+    """
+    accounts = current.join(matches, "crm_id", "left")
+    per_exec = accounts.groupBy("ejecutivo").agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.sum("cartera").alias("receivables"),
+        F.count_distinct("cliente").alias("customers"),
+    )
+    sales = loaded_sales.groupBy("cliente").agg(F.sum("valor").alias("_amount"))
+    linked = accounts.filter(F.col("cliente").isNotNull()).select("ejecutivo", "cliente").distinct().join(sales, "cliente", "left")
+    amounts = linked.groupBy("ejecutivo").agg(F.sum("_amount").cast("decimal(18,2)").alias("_sales"))
+    out = per_exec.join(amounts, "ejecutivo", "left")
+    return out.select(
+        "ejecutivo", "accounts", "receivables", "customers",
+        F.coalesce(F.col("_sales"), F.lit(0).cast("decimal(18,2)")).alias("sales_amount"),
+    )

@@ -45,3 +45,9 @@ def crm_receivables_vs_sales(spark: SparkSession, folder: str) -> DataFrame:
     """CRM receivables of each matched customer against their loaded sales."""
     f = Facts(spark, folder)
     return reconcile.crm_receivables_vs_sales(f.current_crm, f.crm_matches, f.loaded_sales)
+
+
+def receivables_by_executive(spark: SparkSession, folder: str) -> DataFrame:
+    """CRM receivables and matched customers' loaded sales per account executive."""
+    f = Facts(spark, folder)
+    return reconcile.receivables_by_executive(f.current_crm, f.crm_matches, f.loaded_sales)

@@ -92,3 +92,14 @@ SELECT acc.cliente, acc.accounts, acc.receivables, CAST(coalesce(s.amt, 0) AS DE
        CASE WHEN coalesce(s.amt, 0) <> 0 THEN acc.receivables / CAST(s.amt AS DOUBLE) END AS ratio
 FROM acc LEFT JOIN s USING (cliente)
 """
+
+RECEIVABLES_BY_EXECUTIVE = f"""
+WITH cur AS ({CURRENT_CRM_SQL}), mt AS ({MATCH_CRM_CUSTOMERS}),
+acc AS (SELECT cur.ejecutivo, cur.cartera, mt.cliente FROM cur LEFT JOIN mt USING (crm_id)),
+s AS (SELECT cliente, sum(valor) AS amt FROM ({LOADED_SALES_SQL}) AS ls GROUP BY 1),
+l AS (SELECT DISTINCT ejecutivo, cliente FROM acc WHERE cliente IS NOT NULL),
+x AS (SELECT l.ejecutivo, CAST(sum(s.amt) AS DECIMAL(18,2)) AS amt FROM l LEFT JOIN s USING (cliente) GROUP BY 1)
+SELECT a.ejecutivo, a.accounts, a.receivables, a.customers, CAST(coalesce(x.amt, 0) AS DECIMAL(18,2)) AS sales_amount
+FROM (SELECT ejecutivo, count(*) AS accounts, sum(cartera) AS receivables, count(DISTINCT cliente) AS customers
+      FROM acc GROUP BY 1) AS a LEFT JOIN x USING (ejecutivo)
+"""

@@ -92,4 +92,5 @@ CASES = {
     "route_delay_trend": (kpis.route_delay_trend, kpis_sql.ROUTE_DELAY_TREND),
     "daily_stock_snapshot": (star.daily_stock_snapshot, star_sql.DAILY_STOCK_SNAPSHOT),
     "invoice_delivery_status": (kpis.invoice_delivery_status, kpis_sql.INVOICE_DELIVERY_STATUS),
+    "receivables_by_executive": (reconcile.receivables_by_executive, reconcile_sql.RECEIVABLES_BY_EXECUTIVE),
 }
