@@ -198,7 +198,8 @@ def fact_route_events(gps: DataFrame, clean: DataFrame) -> DataFrame:
     delivered, and ``attempt`` ranks an invoice's events by delivery time
     then event id, undelivered last.
     """
-    events = distinct_events(gps).join(clean.select("id_factura"), "id_factura", "left_semi")
+    invoices = clean.select("id_factura").distinct()
+    events = distinct_events(gps).join(invoices, "id_factura", "left_semi")
     order = Window.partitionBy("id_factura").orderBy(
         F.col("fecha_entrega").asc_nulls_last(), F.col("evento_id")
     )
