@@ -120,17 +120,24 @@ def weekly_report(sales: DataFrame, route_events: DataFrame, inventory: DataFram
 
 
 def monthly_close_by_line(sales: DataFrame) -> DataFrame:
-    """Month x line x department with line and month subtotals (grouping sets)."""
-    rolled = sales.withColumn("month", month_of()).rollup("month", "linea_negocio", "departamento").agg(
+    """Month x line x department with line and month subtotals.
+
+    Exactly the three grouping sets reported are computed (no grand
+    total); ``grouping_id`` tells a subtotal from a NULL line or department
+    in the data.
+    """
+    keys = ["month", "linea_negocio", "departamento"]
+    sets = [keys, ["month", "linea_negocio"], ["month"]]
+    grouped = sales.withColumn("month", month_of()).groupingSets(sets, *keys).agg(
         F.grouping_id().alias("_g"),
         _money_sum().alias("amount"),
         _units_sum().alias("units"),
         F.count_distinct("id_factura").alias("invoices"),
         F.count_distinct("cliente").alias("customers"),
     )
-    level = F.when(F.col("_g") == 0, "department").when(F.col("_g") == 1, "line").when(F.col("_g") == 3, "month")
-    return rolled.withColumn("level", level).filter(F.col("level").isNotNull()).select(
-        "level", "month", "linea_negocio", "departamento", "amount", "units", "invoices", "customers"
+    level = F.when(F.col("_g") == 0, "department").when(F.col("_g") == 1, "line").otherwise("month")
+    return grouped.select(
+        level.alias("level"), "month", "linea_negocio", "departamento", "amount", "units", "invoices", "customers"
     )
 
 
