@@ -28,8 +28,8 @@ def find_job(name: str):
 def main(argv=None) -> None:
     """Parse the command line, run the job in a Spark session and write or show its result."""
     parser = argparse.ArgumentParser(prog="python -m distrilake", description=__doc__.splitlines()[0])
-    parser.add_argument("job")
-    parser.add_argument("folder")
+    parser.add_argument("job", help="job name from distrilake.plans, e.g. end_to_end_load or sales_by_region")
+    parser.add_argument("folder", help="export folder holding one <feed>.parquet file per feed")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--master", help="Spark master when not launched by spark-submit")
