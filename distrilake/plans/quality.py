@@ -323,3 +323,14 @@ def duplicate_feed_report(spark: SparkSession, folder: str, tables=REPORTED_FEED
         F.when(F.col("rows") > 0, repeated / F.col("rows")).cast("double").alias("repeated_share"),
     )
 
+
+
+def compact_sales(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
+    """Compact the sales table fed from ``folder`` into a new base snapshot.
+
+    Meant to run on a schedule; afterwards reads start from the base and
+    skip every earlier delta.  Returns the (unchanged) current table.
+    """
+    target = SalesTable(spark, table_root or Lake(spark).for_source("gold", "sales", folder))
+    target.compact()
+    return target.table()

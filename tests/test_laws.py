@@ -470,3 +470,11 @@ def test_fact_sales_keeps_rows_and_amount(spark, data_dir):
     fact = f.sales.agg(F.count(F.lit(1)), F.sum("valor")).first()
     assert tuple(loaded) == tuple(fact)
     assert f.sales.select("id_factura", "linea").distinct().count() == fact[0]
+
+
+def test_compaction_job_keeps_the_table(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    before = sorted(map(tuple, quality.load_sales(spark, folder).collect()), key=repr)
+    after = sorted(map(tuple, quality.compact_sales(spark, folder).collect()), key=repr)
+    assert after == before
+    assert sorted(map(tuple, quality.load_sales(spark, folder).collect()), key=repr) == before
