@@ -64,3 +64,22 @@ def test_crm_json_export_lands_with_rejects(spark, scratch):
     assert sorted(r.crm_id for r in landed) == ["ACC1", "ACC2"]
     assert [r.email for r in sorted(landed, key=lambda r: r.crm_id)] == ["a@x.example", None]
     assert spark.read.parquet(Lake(spark).bronze("cuentas_crm_rejects")).count() == 1
+
+
+def test_row_counts_and_preview(spark):
+    from distrilake.operators.inspect import preview, row_counts
+
+    # Made-up rows for this test, with a NULL sort key.
+    df = spark.createDataFrame([(3, "c"), (None, "a"), (1, "b"), (1, "a")], "k int, v string")
+    assert {r.table_name: r.rows for r in row_counts({"t": df, "empty": df.limit(0)}).collect()} == {"t": 4, "empty": 0}
+    assert [tuple(r) for r in preview(df, 3, ["k"]).collect()] == [(None, "a"), (1, "a"), (1, "b")]
+
+
+def test_publish_view_plain_and_materialized(spark):
+    from distrilake.plans.ingest import publish_view
+
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    assert publish_view(spark, df, "tmp_plain_view").count() == 2
+    assert publish_view(spark, df, "tmp_saved_view", materialized=True).count() == 2
+    assert spark.catalog.tableExists("tmp_saved_view")
+    assert spark.sql("SELECT sum(x) FROM tmp_saved_view").first()[0] == 3
