@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from distrilake.llm import byte_bpe, language_id, quality_rules, simhash, source_mixing
+from distrilake.llm import byte_bpe, fuzzy_lines, html_content, language_id, license_scan, pivot_index, quality_rules, simhash, source_mixing
 from distrilake.llm.common import read_table
 
 
@@ -45,3 +45,24 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources takes from every document."""
     mixed = source_mixing.mix_sources(read_table(spark, folder, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the documents with the equal or similar line that is kept for it."""
+    return fuzzy_lines.fuzzy_line_groups(read_table(spark, folder, "documents"))
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return pivot_index.embedding_groups(read_table(spark, folder, "embeddings"), similarity=0.9)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence families that every document states."""
+    return license_scan.document_licenses(read_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return html_content.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
