@@ -77,7 +77,7 @@ def corpus_lines(docs: DataFrame, min_chars: int, id_col: str, text_col: str) ->
 
 
 def fuzzy_line_groups(
-    docs: DataFrame, similarity: float = 0.8, min_chars: int = 20, per_cell: int = 500, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, similarity: float = 0.8, min_chars: int = 20, per_cell: int = 200, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Group the lines of all documents that are equal or nearly so.
 
@@ -112,9 +112,9 @@ def fuzzy_line_groups(
     )
     members = groups.select(F.xxhash64("ids").alias("group"), F.explode("ids").alias("id"))
     wanted = stored(members.join(distinct.select("id", "first.*"), "id"), "members")
-    texts = wanted.select("doc_id", "line", "id").distinct().join(lines.select("doc_id", "line", "line_text").distinct(), ["doc_id", "line"])
+    texts = wanted.select("doc_id", "line", "id").distinct().join(lines.select("doc_id", "line", "line_text"), ["doc_id", "line"])
     filled = (
-        members.join(texts.select("id", "line_text"), "id").groupBy("group")
+        members.join(texts.select("id", "line_text").dropDuplicates(["id"]), "id").groupBy("group")
         .agg(F.collect_list(F.struct("id", "line_text")).alias("lines"))
         .select(F.col("lines.id").alias("ids"), F.col("lines.line_text").alias("texts"))
     )
