@@ -6,12 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optionally space-padded, optionally signed run of digits.
-INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 # Optionally space-padded decimal number with '.' point and optional exponent,
 # or the special values NaN and (signed) Infinity.
-DECIMAL_TEXT = r"^ *([+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity) *$"
+DECIMAL_TEXT = r"^ *([+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity) *\z"
 # A whole signed integer with nothing around it.
-KEY_TEXT = r"^[+-]?[0-9]+$"
+KEY_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def _col(col: Column | str) -> Column:

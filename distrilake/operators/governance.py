@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from distrilake.functions import mask_characters, normalize_code
-from distrilake.operators.sizing import broadcast_if_small
 
 PRICE_ROLES = frozenset({"GERENTE"})
 CONTACT_ROLES = frozenset({"GERENTE", "AUDITOR"})
@@ -33,7 +32,7 @@ def granted_lines(grants: DataFrame, user: str) -> DataFrame:
 
 def filter_by_entitlement(sales: DataFrame, grants: DataFrame, user: str, line_col: str = "linea_negocio") -> DataFrame:
     """Only the rows whose business line the user is granted; no grant, no rows."""
-    lines = broadcast_if_small(granted_lines(grants, user))
+    lines = granted_lines(grants, user)
     return sales.join(lines, F.upper(sales[line_col]) == lines["_line"], "left_semi")
 
 
@@ -66,7 +65,7 @@ def access_audit(history: DataFrame, grants: DataFrame) -> DataFrame:
         F.max("ts").alias("last_seen"),
         F.count_distinct("vista").alias("views"),
     )
-    holders = broadcast_if_small(grants.select(F.col("usuario").alias("_u")).distinct())
+    holders = grants.select(F.col("usuario").alias("_u")).distinct()
     flagged = per_user.join(holders, per_user["usuario"] == holders["_u"], "left")
     return flagged.select(
         "usuario", "ok", "failed", "last_seen", "views", F.col("_u").isNotNull().alias("granted")

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from distrilake.functions import normalize_code
-from distrilake.operators.sizing import broadcast_if_small
 from distrilake.operators.star import first_attempts
 
 MONEY = "decimal(18,2)"
@@ -353,7 +352,7 @@ def price_deviation_by_product(sales: DataFrame, products: DataFrame, tolerance:
     than ``tolerance`` (as a share of the list price).  Products without a
     list price are left out.
     """
-    prices = broadcast_if_small(
+    prices = (
         products.filter(F.col("precio").isNotNull() & (F.col("precio") > 0)).groupBy(
             normalize_code("producto").alias("producto")
         ).agg(F.min("precio").alias("precio"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from distrilake.functions import name_block, name_key, normalize_code, tax_id_digits
 from distrilake.operators.joins import key_counts
-from distrilake.operators.sizing import broadcast_if_small
 from distrilake.sources.lake import ensure_checkpoint_dir
 
 # --- invoices ---------------------------------------------------------------
@@ -76,12 +75,12 @@ def crosswalk_conflicts(crosswalk: DataFrame) -> DataFrame:
 
 def product_code_gaps(clean: DataFrame, products: DataFrame, movements: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Product codes used in sales or inventory that master data does not know."""
-    known = broadcast_if_small(products.select(normalize_code("producto").alias("code")).distinct())
+    known = products.select(normalize_code("producto").alias("code")).distinct()
     sales_codes = clean.select(normalize_code("producto").alias("code"), "fecha").filter(F.col("code").isNotNull())
     ventas = sales_codes.join(known, "code", "left_anti").groupBy("code").agg(
         F.count(F.lit(1)).alias("rows"), F.min("fecha").alias("first_seen"), F.max("fecha").alias("last_seen")
     ).select(F.lit("ventas").alias("system"), "*")
-    mapped = broadcast_if_small(crosswalk.select(normalize_code("cod_inventario").alias("code")).distinct())
+    mapped = crosswalk.select(normalize_code("cod_inventario").alias("code")).distinct()
     inv_codes = movements.select(normalize_code("cod_inventario").alias("code"), "fecha").filter(F.col("code").isNotNull())
     inventario = inv_codes.join(mapped, "code", "left_anti").groupBy("code").agg(
         F.count(F.lit(1)).alias("rows"), F.min("fecha").alias("first_seen"), F.max("fecha").alias("last_seen")

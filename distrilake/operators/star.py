@@ -1,8 +1,7 @@
 """Star schema: loaded sales, facts and dimensions.
 
-Dimension lookups join reference tables (products, customers, crosswalk)
-that are broadcast after a row-count check; facts and feeds are never
-broadcast.
+Joins carry no hints: Spark broadcasts a side that it has measured to be
+small and shuffles the others.
 """
 
 from __future__ import annotations
@@ -17,8 +16,7 @@ from distrilake.functions import (
     parse_sale_date,
     to_int,
 )
-from distrilake.operators.cleaning import dedup_rows, quarantine
-from distrilake.operators.sizing import broadcast_if_small
+from distrilake.operators.cleaning import quarantine
 
 # --- loaded sales -----------------------------------------------------------
 
@@ -64,7 +62,7 @@ def one_row_per_line(typed: DataFrame) -> DataFrame:
     best = F.min(
         F.struct(
             (-F.col("valor")).alias("nv"),
-            (-F.col("cantidad")).alias("nc"),
+            (-F.col("cantidad").cast("long")).alias("nc"),
             F.col("producto"),
             *[F.col(c) for c in rest],
             F.col("valor"),
@@ -75,24 +73,6 @@ def one_row_per_line(typed: DataFrame) -> DataFrame:
     return picked.select(*[F.col(f"b.{c}").alias(c) if c not in ("id_factura", "linea") else F.col(c) for c in LOADED_SALES_COLUMNS])
 
 
-def version_pairs(batch: DataFrame) -> DataFrame:
-    """Distinct (invoice, landed time) versions in a batch: ``invoice, current``."""
-    return batch.select(invoice_of().alias("invoice"), F.col("recibido").alias("current")).distinct()
-
-
-def current_of(versions: DataFrame) -> DataFrame:
-    """Each invoice's latest landed version among ``versions``."""
-    return versions.groupBy("invoice").agg(F.max("current").alias("current"))
-
-
-def merged_ledger(batch: DataFrame, ledger: DataFrame | None) -> DataFrame:
-    """Each invoice's current landed time over the old ledger and a batch."""
-    seen = invoice_versions_seen(batch)
-    if ledger is not None:
-        seen = seen.unionByName(ledger)
-    return seen.groupBy("invoice").agg(F.max("current").alias("current"))
-
-
 def current_version_rows(batch: DataFrame, ledger: DataFrame) -> DataFrame:
     """The batch rows that belong to their invoice's current version."""
     return batch.join(
@@ -102,40 +82,14 @@ def current_version_rows(batch: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def merged_table(valid: DataFrame, table: DataFrame | None, ledger: DataFrame) -> DataFrame:
-    """Valid current rows of the batch plus the old rows still current."""
-    typed = type_loaded_sales(valid)
-    if table is not None:
-        kept_old = table.join(
-            ledger.withColumnRenamed("invoice", "id_factura"), "id_factura", "inner"
-        ).filter(F.col("recibido") == F.col("current")).drop("current")
-        typed = typed.unionByName(kept_old.select(*LOADED_SALES_COLUMNS))
-    return one_row_per_line(typed)
-
-
-def merge_sales(
-    batch_raw: DataFrame,
-    table: DataFrame | None = None,
-    ledger: DataFrame | None = None,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Apply a batch of raw sales rows to the sales table.
+def load_sales_rows(raw: DataFrame) -> DataFrame:
+    """The sales table as one load of ``raw`` into an empty table gives it.
 
-    Returns ``(table, ledger, rejects)``.  The ledger holds each invoice's
-    current landed time, including invoices whose current rows were all
-    rejected, so an older version replayed later never comes back.  Whole
-    invoices are replaced by their latest version; replaying a batch, or an
-    older batch after a newer one, leaves table and ledger unchanged.
+    Repeated rows need no step of their own: ``one_row_per_line`` keeps one of
+    them, so only the columns of the table are read and shuffled.
     """
-    batch = dedup_rows(batch_raw)
-    ledger_new = merged_ledger(batch, ledger)
-    valid, rejects = quarantine(current_version_rows(batch, ledger_new))
-    return merged_table(valid, table, ledger_new), ledger_new, rejects
-
-
-def load_sales_rows(raw: DataFrame) -> DataFrame:
-    """The sales table as one load of ``raw`` into an empty table gives it."""
-    table, _, _ = merge_sales(raw)
-    return table
+    valid, _ = quarantine(current_version_rows(raw, invoice_versions_seen(raw)))
+    return one_row_per_line(type_loaded_sales(valid))
 
 
 # --- product and customer lookups -------------------------------------------
@@ -166,8 +120,8 @@ def fact_sales(loaded: DataFrame, products: DataFrame, customers: DataFrame) ->
     Left joins on normalized codes against one-row-per-code lookups, so no
     sales row is dropped or repeated.
     """
-    lines = broadcast_if_small(product_lines(products))
-    places = broadcast_if_small(customer_places(customers))
+    lines = product_lines(products)
+    places = customer_places(customers)
     out = loaded.join(lines, normalize_code(loaded["producto"]) == lines["_code"], "left").join(
         places, normalize_code(loaded["cliente"]) == places["_cust"], "left"
     )
@@ -244,7 +198,7 @@ def code_mapping(crosswalk: DataFrame) -> DataFrame:
 
 def unify_product_codes(movements: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Each movement with its ERP product code: mapped, unmapped or ambiguous."""
-    mapping = broadcast_if_small(code_mapping(crosswalk))
+    mapping = code_mapping(crosswalk)
     joined = movements.join(mapping, normalize_code(movements["cod_inventario"]) == mapping["_code"], "left")
     return joined.select(
         "movimiento_id", "cod_inventario", "bodega", "fecha", "cantidad",
@@ -269,7 +223,7 @@ def fact_inventory(movements: DataFrame, crosswalk: DataFrame) -> DataFrame:
         .orderBy("fecha")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    mapping = broadcast_if_small(code_mapping(crosswalk))
+    mapping = code_mapping(crosswalk)
     out = daily.withColumn("balance", F.sum("net").over(running)).join(
         mapping, normalize_code(daily["cod_inventario"]) == mapping["_code"], "left"
     )
@@ -321,7 +275,7 @@ def expiring_entries(movements: DataFrame, as_of=None, days: int = 30) -> DataFr
 def stock_by_line(movements: DataFrame, crosswalk: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly entries, exits and net per business line and depot."""
     unified = unify_product_codes(distinct_movements(movements), crosswalk)
-    lines = broadcast_if_small(product_lines(products))
+    lines = product_lines(products)
     joined = unified.join(lines, unified["producto"] == lines["_code"], "left")
     return joined.groupBy(
         F.trunc("fecha", "month").alias("month"), F.col("linea_negocio").alias("linea"), "bodega"
@@ -355,8 +309,9 @@ def dim_product(products: DataFrame) -> DataFrame:
     """
     code = normalize_code("producto").alias("producto")
     attrs = ["nombre", "categoria", "linea", "activo"]
+    master = [c for c in products.columns if c != "producto"]
     grouped = products.groupBy(code).agg(
-        F.count_distinct(F.struct(*attrs)).alias("_variants"),
+        F.count_distinct(F.struct(*master)).alias("_variants"),
         F.min(F.struct(*attrs)).alias("_a"),
     )
     conflicts = grouped.filter(F.col("_variants") > 1).select("producto").limit(5).collect()

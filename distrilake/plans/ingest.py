@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 from distrilake.operators import kpis, star
 from distrilake.operators.cleaning import clean_sales
 from distrilake.operators.reconcile import current_accounts, flatten_crm, merge_account_versions
-from distrilake.operators.sizing import broadcast_if_small
 from distrilake.plans.common import as_text, counted, log, restore_types, rows_of
 from distrilake.plans.facts import Facts
 from distrilake.sources.database import range_partitioned, read_jdbc
@@ -27,7 +26,7 @@ from distrilake.sources.files import (
     write_parquet,
     write_partitioned,
 )
-from distrilake.sources.lake import Lake, escape_partition
+from distrilake.sources.lake import Lake, escape_partition, path_exists
 
 SOURCES = ("ventas_raw", "entregas_gps", "movimientos_inventario", "cuentas_crm")
 
@@ -67,7 +66,7 @@ def write_by_load_date(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_feed(spark, folder, "ventas_raw").withColumn("load_date", F.to_date("recibido"))
     path = Lake(spark).path("lake", "ventas")
     write_partitioned(raw, path, "load_date")
-    written = broadcast_if_small(raw.select("load_date").distinct())
+    written = raw.select("load_date").distinct()
     back = spark.read.parquet(path).join(written, "load_date", "left_semi")
     return back.groupBy("load_date").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("archivo").alias("files")
@@ -77,13 +76,17 @@ def write_by_load_date(spark: SparkSession, folder: str) -> DataFrame:
 def write_silver_history(spark: SparkSession, raw: DataFrame) -> tuple[str, T.StructType]:
     """Clean each export file's rows and keep them under ``load_id=<archivo>``.
 
-    Writing replaces only the loads present in ``raw``; earlier loads stay.
-    Returns the history's path and its row schema.
+    A load that is already kept is never written again, whatever ``raw`` holds
+    for it.  Returns the history's path and its row schema.
     """
     path = Lake(spark).silver("ventas_history")
     silver = clean_sales(raw).withColumnRenamed("archivo", "load_id")
+    schema = silver.schema
+    if path_exists(spark, path):
+        kept = spark.read.schema(schema).parquet(path).select("load_id").distinct()
+        silver = silver.join(kept, "load_id", "left_anti").select(*schema.names)
     write_partitioned(silver, path, "load_id")
-    return path, silver.schema
+    return path, schema
 
 
 SILVER_HISTORY_COLUMNS = (

@@ -18,19 +18,19 @@ from distrilake.functions import (
     to_double,
     to_int,
 )
-from distrilake.operators.cleaning import clean_sales, dedup_rows, quarantine
+from distrilake.operators.cleaning import clean_sales, dedup_rows, quarantine, with_reject_reasons
 from distrilake.operators.star import (
     LOADED_SALES_COLUMNS,
-    current_of,
     current_version_rows,
+    invoice_of,
+    invoice_versions_seen,
     one_row_per_line,
     type_loaded_sales,
-    version_pairs,
 )
 from distrilake.plans.common import counted, log, rows_of
 from distrilake.sources.feeds import FEED_SCHEMAS, read_feed
 from distrilake.sources.files import write_parquet
-from distrilake.sources.lake import Lake
+from distrilake.sources.lake import Lake, path_exists
 
 # --- quarantine and gate ----------------------------------------------------
 
@@ -91,133 +91,98 @@ def quality_gate(spark: SparkSession, folder: str, threshold: float = 0.98) -> D
 
 
 class SalesTable:
-    """The sales table as append-only deltas read through a snapshot pointer.
-
-    A load appends only what it brings that was never seen: the
-    (invoice, landed time) versions of its rows under ``versions/snap=<id>``
-    and their valid rows under ``rows/snap=<id>``; rejects go to
-    ``rejects/snap=<id>``.  Snapshot S is read as the rows of each invoice's
-    latest version among the deltas up to S, so a load writes in proportion
-    to its batch, never rewrites the table, and a replay or an older file
-    loaded after a newer one changes nothing.
+    """The sales table as one dataset per load, read through the latest commit.
+
+    A load writes the raw rows of invoice versions never seen before, with the
+    rules they fail, under ``loads/<id>``.  It takes effect when one small file
+    under ``commits`` names all loads that make up the table; a load that
+    stops earlier leaves nothing that is ever read.  The table is the valid
+    rows of each invoice's latest version, so a load writes in proportion to
+    its batch, and a replay or an older file loaded late changes nothing.
     """
 
-    VERSIONS = T.StructType([
-        T.StructField("invoice", T.StringType()),
-        T.StructField("current", T.TimestampNTZType()),
-        T.StructField("snap", T.StringType()),
-    ])
+    ROWS = T.StructType([*FEED_SCHEMAS["ventas_raw"].fields, T.StructField("reasons", T.ArrayType(T.StringType()))])
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or Lake(spark).gold("sales")).rstrip("/")
 
-    def _pointer(self) -> str:
-        return f"{self.root}/_current"
-
-    def current_snapshot(self) -> str | None:
-        try:
-            row = self.spark.read.text(self._pointer()).first()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-        return None if row is None else row.value
-
-    def _base(self) -> str:
-        """The last compacted snapshot; deltas before it are never read."""
-        try:
-            row = self.spark.read.text(f"{self.root}/_base").first()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return ""
-            raise
-        return "" if row is None else row.value
-
-    def _window(self, snap: str) -> F.Column:
-        return (F.col("snap") >= self._base()) & (F.col("snap") <= snap)
-
-    def _versions(self, snap: str) -> DataFrame:
-        """Versions recorded from the base up to ``snap`` (partition filters on ``snap``)."""
-        return (
-            self.spark.read.schema(self.VERSIONS).parquet(f"{self.root}/versions")
-            .filter(self._window(snap)).drop("snap")
-        )
-
-    def ledger(self) -> DataFrame | None:
-        snap = self.current_snapshot()
-        return None if snap is None else current_of(self._versions(snap))
+    def loads(self) -> list[str]:
+        """The loads that make up the table, oldest first."""
+        commits = f"{self.root}/commits"
+        if not path_exists(self.spark, commits):
+            return []
+        lines = self.spark.read.option("recursiveFileLookup", "true").text(commits)
+        named = lines.select(F.split("value", " ").alias("part")).select(F.col("part")[0].alias("at"), F.col("part")[1].alias("load"))
+        latest = named.groupBy("at").agg(F.sort_array(F.collect_list("load")).alias("loads")).orderBy(F.desc("at")).first()
+        return latest["loads"] if latest else []
+
+    def _rows(self, loads: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.ROWS).parquet(*[f"{self.root}/loads/{load}" for load in loads])
+
+    def _current(self, loads: list[str], among: list[str]) -> DataFrame:
+        """Rows of ``loads`` that belong to the latest version of their invoice in ``among``."""
+        return current_version_rows(self._rows(loads), invoice_versions_seen(self._rows(among)))
 
     def table(self) -> DataFrame | None:
-        snap = self.current_snapshot()
-        if snap is None:
-            return None
-        schema = T.StructType(self._row_schema().fields + [T.StructField("snap", T.StringType())])
-        rows = self.spark.read.schema(schema).parquet(f"{self.root}/rows").filter(self._window(snap)).drop("snap")
-        current = current_of(self._versions(snap))
-        kept = rows.join(
-            current.withColumnRenamed("invoice", "_inv"),
-            (F.col("id_factura") == F.col("_inv")) & (F.col("recibido") == F.col("current")),
-            "left_semi",
-        )
-        return one_row_per_line(kept).select(*LOADED_SALES_COLUMNS)
-
-    def _row_schema(self) -> T.StructType:
-        empty = self.spark.createDataFrame([], FEED_SCHEMAS["ventas_raw"])
-        return type_loaded_sales(empty).schema
-
-    def _new_snapshot(self) -> str:
-        previous = self.current_snapshot()
-        snap = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-        if previous is not None and snap <= previous:
-            raise RuntimeError(f"snapshot id {snap} does not sort after {previous}")
-        return snap
-
-    def _publish(self, name: str, snap: str) -> None:
-        self.spark.createDataFrame([(snap,)], "value string").coalesce(1).write.mode("overwrite").text(f"{self.root}/{name}")
+        """The current sales lines, or None before the first load."""
+        loads = self.loads()
+        return self._lines(self._current(loads, loads)) if loads else None
+
+    def rejects(self) -> DataFrame | None:
+        """Raw current rows that fail a rule, with its name, or None before the first load."""
+        loads = self.loads()
+        return self._current(loads, loads).filter(F.size("reasons") > 0) if loads else None
+
+    @staticmethod
+    def _lines(rows: DataFrame) -> DataFrame:
+        return one_row_per_line(type_loaded_sales(rows.filter(F.size("reasons") == 0))).select(*LOADED_SALES_COLUMNS)
+
+    def _new_id(self, loads: list[str]) -> str:
+        new = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+        if loads and new <= loads[-1]:
+            raise RuntimeError(f"load id {new} does not sort after {loads[-1]}")
+        return new
+
+    def _commit(self, at: str, loads: list[str]) -> None:
+        """Make ``loads`` the table: one new file, which readers see whole or not at all."""
+        lines = self.spark.createDataFrame([(f"{at} {load}",) for load in loads], "value string")
+        lines.coalesce(1).write.text(f"{self.root}/commits/{at}")
 
     def compact(self) -> str | None:
-        """Write the current rows and versions as a new base snapshot.
+        """Write the current version of every invoice as one load that replaces all others.
 
-        Reads then start from the base, so their cost no longer grows with
-        the number of loads.  Older versions are not carried over: an older
-        file replayed later is appended again but never wins, since the base
-        holds each invoice's latest version.
+        Reads then no longer grow with the number of loads.  Rejected rows are
+        kept, so an older version of their invoice never comes back.
         """
-        if self.current_snapshot() is None:
+        loads = self.loads()
+        if not loads:
             return None
-        rows, ledger = self.table(), self.ledger()
-        snap = self._new_snapshot()
-        write_parquet(ledger, f"{self.root}/versions/snap={snap}")
-        write_parquet(rows, f"{self.root}/rows/snap={snap}")
-        self._publish("_base", snap)
-        self._publish("_current", snap)
-        return snap
+        new = self._new_id(loads)
+        self._current(loads, loads).write.parquet(f"{self.root}/loads/{new}")
+        self._commit(new, [new])
+        return new
 
     def load(self, batch_raw: DataFrame, gate_threshold: float | None = None) -> dict:
-        """Apply a raw batch; returns appended, rejected and snapshot id.
+        """Apply a raw batch; returns its id and how many of its rows are now loaded and rejected.
 
         With ``gate_threshold`` the batch's clean rate is checked first and a
         failing batch loads nothing.
         """
         if gate_threshold is not None:
             require_gate(gate(batch_raw, clean_sales(batch_raw), gate_threshold))
-        previous = self.current_snapshot()
-        snap = self._new_snapshot()
-        write_parquet(dedup_rows(batch_raw), f"{self.root}/_staging/snap={snap}")
-        batch = self.spark.read.parquet(f"{self.root}/_staging/snap={snap}")
-        pairs = version_pairs(batch)
-        if previous is not None:
-            pairs = pairs.join(self._versions(previous), ["invoice", "current"], "left_anti")
-        write_parquet(pairs, f"{self.root}/versions/snap={snap}")
-        new_pairs = self.spark.read.parquet(f"{self.root}/versions/snap={snap}")
-        valid, rejects = quarantine(current_version_rows(batch, new_pairs))
-        rejects, rej_obs = counted(rejects, "rejected")
-        write_parquet(rejects, f"{self.root}/rejects/snap={snap}")
-        rows, obs = counted(type_loaded_sales(valid), "appended")
-        write_parquet(rows, f"{self.root}/rows/snap={snap}")
-        self._publish("_current", snap)
-        report = {"snapshot": snap, "appended": rows_of(obs), "rejected": rows_of(rej_obs)}
+        loads = self.loads()
+        new = self._new_id(loads)
+        batch = dedup_rows(batch_raw).withColumn("_invoice", invoice_of())
+        if loads:
+            seen = self._rows(loads).select(invoice_of().alias("_invoice"), "recibido").distinct()
+            batch = batch.join(seen, ["_invoice", "recibido"], "left_anti")
+        with_reject_reasons(batch).select(*self.ROWS.names).write.parquet(f"{self.root}/loads/{new}")
+        self._commit(new, [*loads, new])
+        own = self._current([new], [*loads, new])
+        report = {
+            "snapshot": new, "appended": self._lines(own).count(), "rejected": own.filter(F.size("reasons") > 0).count()
+        }
         log.info("load_sales: %s", report)
         return report
 
@@ -326,10 +291,9 @@ def duplicate_feed_report(spark: SparkSession, folder: str, tables=REPORTED_FEED
 
 
 def compact_sales(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
-    """Compact the sales table fed from ``folder`` into a new base snapshot.
+    """Compact the sales table fed from ``folder`` into a single load.
 
-    Meant to run on a schedule; afterwards reads start from the base and
-    skip every earlier delta.  Returns the (unchanged) current table.
+    Meant to run on a schedule; afterwards reads skip every earlier load.  Returns the (unchanged) current table.
     """
     target = SalesTable(spark, table_root or Lake(spark).for_source("gold", "sales", folder))
     target.compact()

@@ -43,6 +43,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(f"{lake_root(spark)}/_checkpoints")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the store that its path names."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
 def escape_partition(value: str) -> str:
     """A value as Spark spells it in a ``key=value`` partition folder name."""
     special = set('"#%\'*/:=?\\\x7f{[]^') | {chr(c) for c in range(0x20)}

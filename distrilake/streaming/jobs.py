@@ -37,19 +37,12 @@ def row_digest(columns: list[str]) -> F.Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
 
 
-def dedup_arrivals(stream: DataFrame, time_col: str, delay: str, keys: list[str] | None = None) -> DataFrame:
-    """Drop repeated arrivals, keeping dedup state only within ``delay`` of ``time_col``.
-
-    Copies of a row carry the same ``time_col`` value, which is part of the
-    dedup key, so state older than the watermark can be dropped safely.
-    Without ``keys`` whole rows are compared through their digest, so the
-    state holds 32 bytes per row instead of the row itself.
-    """
-    timed = stream.withColumn(EVENT_TIME, F.col(time_col).cast("timestamp")).withWatermark(EVENT_TIME, delay)
-    if keys:
-        return timed.dropDuplicates([*keys, EVENT_TIME])
-    digested = timed.withColumn(ROW_DIGEST, row_digest(stream.columns))
-    return digested.dropDuplicates([ROW_DIGEST, EVENT_TIME]).drop(ROW_DIGEST)
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB, where it may outgrow the executors' memory."""
+    spark.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
 
 
 def run_to_sink(df: DataFrame, sink: str, checkpoint: str, name: str) -> None:
@@ -68,25 +61,29 @@ def run_to_sink(df: DataFrame, sink: str, checkpoint: str, name: str) -> None:
 
 
 def refresh_sales_incremental(
-    spark: SparkSession, landing: str, silver: str, checkpoint: str, delay: str = "1 day", max_files: int | None = MAX_FILES_PER_BATCH
+    spark: SparkSession, landing: str, silver: str, checkpoint: str, max_files: int | None = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """Clean newly arrived sales export files into the silver table.
 
-    Exact repeats are dropped across runs (within ``delay`` of their landing
-    time), then rows are cleaned as in batch.  The sink's commit log and the
-    checkpoint make restarts resume without loss or duplicates.
+    Files may arrive in any order and however late.  Each appended row carries
+    the digest of its raw row, by which repeats are left out when the table is
+    read.  The sink's commit log and the checkpoint make restarts resume
+    without loss or duplicates.
     """
     raw = read_arrivals(spark, landing, "ventas_raw", max_files)
-    columns = raw.columns
-    deduped = dedup_arrivals(raw, "recibido", delay).select(*columns)
-    clean = drop_incomplete(normalize_sale_text(parse_dates(deduped))).transform(cast_sale_numbers)
+    marked = raw.withColumn(ROW_DIGEST, row_digest(raw.columns))
+    clean = drop_incomplete(normalize_sale_text(parse_dates(marked))).transform(cast_sale_numbers)
     run_to_sink(clean, silver, checkpoint, "refresh_sales_incremental")
-    return spark.read.parquet(silver)
+    return spark.read.parquet(silver).dropDuplicates([ROW_DIGEST]).drop(ROW_DIGEST)
 
 
-def gps_stream_compliance(spark: SparkSession, landing: str, sink: str, checkpoint: str, delay: str = "1 day") -> DataFrame:
-    """Running events, deliveries and on-time deliveries per route and promised day."""
-    events = dedup_arrivals(read_arrivals(spark, landing, "entregas_gps"), "registrado", delay, ["evento_id"])
+def gps_stream_compliance(spark: SparkSession, landing: str, sink: str, checkpoint: str, max_files: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
+    """Running events, deliveries and on-time deliveries per route and promised day.
+
+    Every event counts once however late it arrives: its id stays in the state.
+    """
+    use_disk_state(spark)
+    events = read_arrivals(spark, landing, "entregas_gps", max_files).dropDuplicates(["evento_id"])
     flags = events.select(
         "ruta",
         F.to_date("fecha_prometida").alias("day"),
@@ -99,9 +96,13 @@ def gps_stream_compliance(spark: SparkSession, landing: str, sink: str, checkpoi
     return latest_totals(spark, sink, ["ruta", "day"], sums)
 
 
-def inventory_stream_balance(spark: SparkSession, landing: str, sink: str, checkpoint: str, delay: str = "1 day") -> DataFrame:
-    """Running stock balance, movement count and last movement day per code and depot."""
-    moves = dedup_arrivals(read_arrivals(spark, landing, "movimientos_inventario"), "registrado", delay, ["movimiento_id"])
+def inventory_stream_balance(spark: SparkSession, landing: str, sink: str, checkpoint: str, max_files: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
+    """Running stock balance, movement count and last movement day per code and depot.
+
+    Every movement counts once however late it arrives: its id stays in the state.
+    """
+    use_disk_state(spark)
+    moves = read_arrivals(spark, landing, "movimientos_inventario", max_files).dropDuplicates(["movimiento_id"])
     flags = moves.select(
         "cod_inventario", "bodega",
         F.col("cantidad").cast("long").alias("balance"),
@@ -113,9 +114,9 @@ def inventory_stream_balance(spark: SparkSession, landing: str, sink: str, check
     return latest_totals(spark, sink, keys, ["balance", "movements", "last_fecha"])
 
 
-def access_log_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str, delay: str = "1 day") -> DataFrame:
+def access_log_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str, max_files: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
     """Daily per-user successful and failed warehouse queries and rows returned."""
-    log = dedup_arrivals(read_arrivals(spark, landing, "historial_consultas"), "ts", delay, ["consulta_id"])
+    log = read_arrivals(spark, landing, "historial_consultas", max_files)
     flags = log.select(
         "usuario",
         F.to_date("ts").alias("day"),
@@ -128,33 +129,26 @@ def access_log_stream(spark: SparkSession, landing: str, sink: str, checkpoint:
     return latest_totals(spark, sink, ["usuario", "day"], sums)
 
 
-def sales_stream_by_file(spark: SparkSession, landing: str, root: str, delay: str = "1 day") -> DataFrame:
+def sales_stream_by_file(
+    spark: SparkSession, landing: str, root: str, max_files: int | None = MAX_FILES_PER_BATCH
+) -> DataFrame:
     """Per export file: rows landed, rows kept by cleaning and distinct invoices.
 
-    Three small streams share the landing folder: all arrivals (landed),
-    exact-deduplicated clean rows (kept) and distinct trimmed invoice numbers
-    per file (invoices).  Each keeps running totals per file.
+    The stream appends one narrow row per arrival; repeats are left out when
+    the report is read, so files may arrive in any order.
     """
-    raw = read_arrivals(spark, landing, "ventas_raw")
-    columns = raw.columns
-    landed = raw.select("archivo", F.lit(1).alias("landed"))
-    clean = drop_incomplete(normalize_sale_text(parse_dates(dedup_arrivals(raw, "recibido", delay).select(*columns))))
-    kept = clean.select("archivo", F.lit(1).alias("kept"))
-    invoices = (
-        raw.withColumn("_inv", F.btrim("id_factura", F.lit(" ")))
-        .transform(lambda df: dedup_arrivals(df, "recibido", delay, ["archivo", "_inv"]))
-        .select("archivo", F.lit(1).alias("invoices"))
+    raw = read_arrivals(spark, landing, "ventas_raw", max_files)
+    cleaned = normalize_sale_text(parse_dates(raw.withColumn(ROW_DIGEST, row_digest(raw.columns))))
+    marks = cleaned.select(
+        "archivo", F.btrim("id_factura", F.lit(" ")).alias("invoice"), ROW_DIGEST,
+        (F.col("cliente").isNotNull() & F.col("fecha").isNotNull()).alias("complete"),
     )
-    parts = {"landed": landed, "kept": kept, "invoices": invoices}
-    for name, df in parts.items():
-        run_to_sink(running_totals(df, ["archivo"], [name]), f"{root}/{name}", f"{root}/_checkpoints/{name}", f"sales_stream_{name}")
-    tables = [latest_totals(spark, f"{root}/{name}", ["archivo"], [name]) for name in parts]
-    out = tables[0].join(tables[1], "archivo", "left").join(tables[2], "archivo", "left")
-    return out.select(
-        "archivo",
-        F.col("landed"),
-        F.coalesce(F.col("kept"), F.lit(0)).cast("bigint").alias("kept"),
-        F.coalesce(F.col("invoices"), F.lit(0)).cast("bigint").alias("invoices"),
+    run_to_sink(marks, f"{root}/rows", f"{root}/_checkpoint", "sales_stream_by_file")
+    rows = spark.read.schema(marks.schema).parquet(f"{root}/rows")
+    return rows.groupBy("archivo").agg(
+        F.count("*").alias("landed"),
+        F.count_distinct(F.when(F.col("complete"), F.col(ROW_DIGEST))).alias("kept"),
+        F.count_distinct("invoice").alias("invoices"),
     )
 
 

@@ -96,3 +96,8 @@ def test_mask_keeps_length_and_shape(spark):
     # Made-up contact values for this test.
     got = one_column(spark, ["Ána.Pérez+57@x.co", "+57 300 1234567", None], mask_characters)
     assert got == ["Xxx.Xxxxx+nn@x.xx", "+nn nnn nnnnnnn", None]
+
+
+def test_a_trailing_line_break_makes_a_number_unreadable(spark):
+    row = spark.range(1).select(to_int(F.lit("3\n")).alias("i"), to_double(F.lit("3.5\n")).alias("d"), to_int(F.lit(" 3 ")).alias("ok")).first()
+    assert tuple(row) == (None, None, 3)

@@ -77,22 +77,65 @@ def test_load_sales_replays_change_nothing(spark, scratch):
     assert report["rejected"] == 1
     state = _table_rows(target)
     assert [(r[0], r[1], r[5]) for r in state] == [("FAC1", 1, 5), ("FAC2", 1, 2)]
-    first_delta = sorted(os.listdir(f"{scratch}/sales/rows"))[0]
+    first_load = target.loads()[0]
     replay = target.load(second)
     assert (replay["appended"], replay["rejected"]) == (0, 0)
     assert _table_rows(target) == state
     target.load(first)
     assert _table_rows(target) == state
-    assert first_delta in os.listdir(f"{scratch}/sales/rows")
+    assert target.loads()[0] == first_load
     base = target.compact()
     assert _table_rows(target) == state
-    plan = target.table()._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and f">= {base}" in plan
+    assert target.loads() == [base] and all(f"loads/{base}" in f for f in target.table().inputFiles())
     target.load(first)
     target.load(second)
     assert _table_rows(target) == state
 
 
+@pytest.mark.parametrize("stop", ["write", "commit"])
+def test_a_stopped_load_or_compaction_loses_nothing(spark, scratch, monkeypatch, stop):
+    first = spark.createDataFrame([sale("FAC1", 1, at=T1)], VENTAS_RAW)
+    failing = spark.createDataFrame([sale("FAC2", 1, at=T1), sale("FAC1", 1, cantidad="9", at=T2)], VENTAS_RAW)
+    other = spark.createDataFrame([sale("FAC3", 1, at=T1)], VENTAS_RAW)
+    target = quality.SalesTable(spark, f"{scratch}/sales")
+    target.load(first)
+
+    def broken(*_):
+        raise OSError("stopped")
+
+    for work in (lambda: target.load(failing), target.compact):
+        before = _table_rows(target)
+        with monkeypatch.context() as patch:
+            if stop == "commit":
+                patch.setattr(quality.SalesTable, "_commit", broken)
+            else:
+                patch.setattr("pyspark.sql.readwriter.DataFrameWriter.parquet", broken)
+            with pytest.raises(OSError):
+                work()
+        assert _table_rows(target) == before
+    target.load(other)
+    assert target.load(failing)["appended"] == 2
+    assert [(r[0], r[5]) for r in _table_rows(target)] == [("FAC1", 9), ("FAC2", 2), ("FAC3", 2)]
+
+
+def test_smallest_integer_of_units_loads(spark):
+    row = star.load_sales_rows(spark.createDataFrame([sale("FAC1", 1, cantidad="-2147483648")] * 2, VENTAS_RAW)).collect()
+    assert [r.cantidad for r in row] == [-2147483648]
+
+
+def test_sales_by_region_does_not_read_the_notes(spark, data_dir):
+    sales = Facts(spark, os.path.join(data_dir, "sf0.001")).sales
+    assert "observacion" not in kpis.sales_by_region(sales)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_product_master_rows_that_differ_in_price_conflict(spark):
+    schema = "producto string, nombre string, categoria string, linea string, precio double, margen double, activo boolean"
+    rows = [("PRD 1", "Jabón", "Baño", "ASEO", price, 1.0, True) for price in (2.0, 3.0)]
+    with pytest.raises(star.DimensionKeyError):
+        star.dim_product(spark.createDataFrame(rows, schema))
+    assert star.dim_product(spark.createDataFrame(rows[:1] * 2, schema)).count() == 1
+
+
 def test_load_sales_keeps_one_row_per_line(spark):
     rows = [sale("FAC1", 1, valor="5.00"), sale("FAC1", 1, valor="7.005"), sale("FAC1", 1, valor="7.005", producto="PRD 0"), sale("FAC1", 1, valor="7.005")]
     table = star.load_sales_rows(spark.createDataFrame(rows, VENTAS_RAW)).collect()

@@ -30,6 +30,22 @@ def test_incremental_refresh_counts_repeats_once(spark, scratch):
     assert run().count() == 2
 
 
+def test_files_landing_in_reverse_order_lose_nothing(spark, scratch):
+    # Made-up export rows and GPS events, one file per day, the newest first.
+    for i, day in enumerate(range(20, 0, -4)):
+        row = (f"FAC{day}", "1", "2026-01-02", "PRD 1", "CLIENTE 1", "3", "10.5", "V1", None, f"ventas_202601{day:02d}_0000.csv", D(2026, 1, day))
+        event = (f"FAC{day}", day, None, None, "R01", "V1", "TRK-1", "ENTREGADO", D(2026, 1, 3, 18), D(2026, 1, 3, 10), None, None, D(2026, 1, day))
+        land(spark, [row, row], VENTAS_RAW, f"{scratch}/sales/{i}")
+        land(spark, [event, event], ENTREGAS_GPS, f"{scratch}/gps/{i}")
+        if i % 2 == 0:
+            silver = jobs.refresh_sales_incremental(spark, f"{scratch}/sales", f"{scratch}/silver", f"{scratch}/ck1", max_files=1)
+            files = jobs.sales_stream_by_file(spark, f"{scratch}/sales", f"{scratch}/files", max_files=1)
+            gps = jobs.gps_stream_compliance(spark, f"{scratch}/gps", f"{scratch}/sink", f"{scratch}/ck2", max_files=1)
+    assert silver.count() == 5
+    assert {(r.landed, r.kept, r.invoices) for r in files.collect()} == {(2, 1, 1)} and files.count() == 5
+    assert [(r.events, r.on_time) for r in gps.collect()] == [(5, 5)]
+
+
 def test_gps_running_counts_survive_restart(spark, scratch):
     promised = D(2026, 1, 3, 18)
 
