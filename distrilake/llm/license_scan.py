@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -75,8 +78,14 @@ ORDINARY = [
     "This work was attributed to an unknown author.",
 ]
 FEATURES = 1 << 12
-#: Every template has one of these words, so no paragraph without one can be confirmed.
-CUE = r"(?i)licen[sc]e|permission|redistribut|public domain|copyright"
+#: Every template has one of these, so no paragraph without one can be confirmed.
+CUES = ("licen", "permission", "redistribut", "public domain", "copyright")
+
+
+def has_cue(text: str) -> Column:
+    """Whether a text has one of ``CUES``: plain searches, far cheaper than a pattern."""
+    lower = F.lower(text)
+    return reduce(or_, [F.contains(lower, F.lit(cue)) for cue in CUES])
 
 
 def words(text: Column) -> Column:
@@ -104,14 +113,17 @@ def train_classifier(spark: SparkSession) -> tuple[LogisticRegressionModel, list
     """
     families = [UNKNOWN, *TEMPLATES]
     texts = [(0, t) for t in ORDINARY] + [(i, t) for i, f in enumerate(families[1:], 1) for t in TEMPLATES[f]]
-    rows = spark.createDataFrame(texts, "label int, text string").withColumn("words", words(F.col("text")))
+    rows = spark.createDataFrame(texts, "label int, text string").coalesce(1).withColumn("words", words(F.col("text")))
     holes = F.transform(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.filter("words", lambda w, k: k != i))
     around = F.transform(
         F.array(*map(F.lit, ORDINARY)), lambda o: F.concat(words(o), F.col("words"))
     )
     samples = rows.select("label", F.explode(F.concat(F.array("words"), holes, around)).alias("words"))
     training = _vectors(samples.select(F.col("label").cast("double"), ngrams(F.col("words")).alias("ngrams")))
-    model = LogisticRegression(family="multinomial", regParam=2e-3, elasticNetParam=0.5, maxIter=60).fit(training)
+    # A few hundred rows: one partition spares each step of the fit a round of tasks.
+    model = LogisticRegression(family="multinomial", regParam=2e-3, elasticNetParam=0.5, maxIter=40).fit(
+        training.select("label", "features").coalesce(1)
+    )
     chance = vector_to_array("probability")
     scored = model.transform(_vectors(rows.select("label", ngrams(F.col("words")).alias("ngrams")))).select(
         "label", F.when(F.col("label") == 0, 1 - chance[0]).otherwise(F.get(chance, F.col("label"))).alias("p")
@@ -120,24 +132,12 @@ def train_classifier(spark: SparkSession) -> tuple[LogisticRegressionModel, list
     return model, families, (worst["no"] + worst["yes"]) / 2
 
 
-def _best_template(family: Column, words: Column) -> Column:
-    """Largest share of a template of the family whose word pairs the paragraph has."""
-    pairs = lambda text: [f"{a} {b}" for a, b in zip(text, text[1:])]
-    split = words_of_templates()
-    shares = [
-        F.when(family == name, F.greatest(F.lit(0.0), *[
-            F.size(F.array_intersect(F.array(*map(F.lit, sorted(set(pairs(t))))), ngrams(words))) / len(set(pairs(t))) for t in split[name]
-        ])) for name in TEMPLATES
-    ]
-    return F.coalesce(*shares, F.lit(0.0))
-
-
-def words_of_templates() -> dict[str, list[list[str]]]:
-    """The templates as ``words`` splits them."""
-    import re
-
-    token = re.compile(r"[^\W_]+(?:\.\d+)*")
-    return {family: [token.findall(t.lower()) for t in texts] for family, texts in TEMPLATES.items()}
+def template_pairs(spark: SparkSession) -> DataFrame:
+    """The word pairs of every template: one row (family, templates) per family."""
+    rows = [(family, text) for family, texts in TEMPLATES.items() for text in texts]
+    pairs = F.array_distinct(F.filter(ngrams(words(F.col("text"))), lambda g: F.contains(g, F.lit(" "))))
+    table = spark.createDataFrame(rows, "family string, text string").coalesce(1)
+    return table.groupBy("family").agg(F.collect_list(pairs).alias("templates"))
 
 
 def license_statements(
@@ -154,20 +154,23 @@ def license_statements(
     """
     model, families, threshold = train_classifier(docs.sparkSession)
     paragraphs = (
-        docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("paragraph", "statement"))
-        .filter(F.col("statement").rlike(CUE))
+        docs.filter(has_cue(text_col)).select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("paragraph", "statement"))
+        .filter(has_cue("statement"))
         .withColumn("ngrams", ngrams(words(F.col("statement"))))
     )
     chance = vector_to_array("probability")
     scored = model.transform(_vectors(paragraphs)).select(
-        "doc_id", "paragraph", "statement",
+        "doc_id", "paragraph", "statement", "ngrams",
         F.element_at(F.array(*map(F.lit, families)), F.col("prediction").cast("int") + 1).alias("family"),
         F.array_max(chance).alias("probability"),
     )
+    likely = stored(scored.filter((F.col("family") != UNKNOWN) & (F.col("probability") > threshold)), "statements")
+    share = lambda t: F.size(F.array_intersect(t, F.col("ngrams"))) / F.size(t)
     return (
-        scored.filter((F.col("family") != UNKNOWN) & (F.col("probability") > threshold))
-        .withColumn("similarity", _best_template(F.col("family"), words(F.col("statement"))))
+        likely.join(stored(template_pairs(docs.sparkSession), "templates"), "family")
+        .withColumn("similarity", F.array_max(F.transform("templates", share)))
         .filter(F.col("similarity") >= confirm)
+        .select("doc_id", "paragraph", "statement", "family", "probability", "similarity")
     )
 
 
