@@ -228,7 +228,9 @@ def _default(path: str | None) -> Vocabulary:
     return Vocabulary.read(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
-def bpe_encode(df: DataFrame, tokenizer: str | None = None, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+def bpe_encode(
+    df: DataFrame, tokenizer: str | None = None, text_col: str = "text", ids_col: str = "ids", decoded_col: str | None = None
+) -> DataFrame:
     """``df`` with ``text_col`` replaced by its token ids.
 
     ``ids_col`` is binary: the ids as little-endian unsigned 32-bit integers,
@@ -237,10 +239,14 @@ def bpe_encode(df: DataFrame, tokenizer: str | None = None, text_col: str = "tex
     ``tokenizer`` is a JSON file that the driver reads, by default
     ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``.  All other columns are kept,
     except one already named ``ids_col``, which is replaced.
+
+    ``decoded_col`` names a further column for the text that the ids decode
+    to, as ``bpe_decode`` gives it, to verify shards as they are packed: one
+    Python worker a task then does both.
     """
     vocabulary = _default(tokenizer)
 
-    def run(texts: pa.Array) -> pa.Array:
+    def run(texts: pa.Array) -> list[pa.Array]:
         encoder, out, held, size = _encoder(vocabulary), [], [], 0
         for text in texts:
             held.append(text.as_py() or "")
@@ -249,9 +255,10 @@ def bpe_encode(df: DataFrame, tokenizer: str | None = None, text_col: str = "tex
                 out += encoder.encode(held)
                 held, size = [], 0
         out += encoder.encode(held) if held else []
-        return pa.array([ids.astype("<u4").tobytes() for ids in out], pa.binary())
+        packed = pa.array([ids.astype("<u4").tobytes() for ids in out], pa.binary())
+        return [packed, _decoded(vocabulary, packed)] if decoded_col else [packed]
 
-    return _replaced(df, text_col, ids_col, "binary", run)
+    return _replaced(df, text_col, {ids_col: "binary"} | ({decoded_col: "string"} if decoded_col else {}), run)
 
 
 _ENCODERS: dict[str, Encoder] = {}
@@ -272,22 +279,23 @@ def bpe_decode(df: DataFrame, tokenizer: str | None = None, ids_col: str = "ids"
     """
     vocabulary = _default(tokenizer)
 
-    def run(packed: pa.Array) -> pa.Array:
-        ids = (np.frombuffer(p.as_py() or b"", "<u4").astype(np.int64) for p in packed)
-        texts = (gather(vocabulary.bytes_of, vocabulary.starts, i)[0] for i in ids)
-        return pa.array([t.tobytes().decode("utf-8", "replace") for t in texts], pa.string())
+    return _replaced(df, ids_col, {text_col: "string"}, lambda packed: [_decoded(vocabulary, packed)])
+
 
-    return _replaced(df, ids_col, text_col, "string", run)
+def _decoded(vocabulary: Vocabulary, packed: pa.Array) -> pa.Array:
+    ids = (np.frombuffer(p.as_py() or b"", "<u4").astype(np.int64) for p in packed)
+    texts = (gather(vocabulary.bytes_of, vocabulary.starts, i)[0] for i in ids)
+    return pa.array([t.tobytes().decode("utf-8", "replace") for t in texts], pa.string())
 
 
-def _replaced(df: DataFrame, old: str, new: str, kind: str, run) -> DataFrame:
-    """``df`` with column ``old`` passed through ``run`` and named ``new``, as the last column."""
-    others = [c for c in df.columns if c not in (old, new)]
-    schema = df.select(*others, F.lit(None).cast(kind).alias(new)).schema
+def _replaced(df: DataFrame, old: str, new: dict[str, str], run) -> DataFrame:
+    """``df`` with the columns ``new`` (name: type), which ``run`` makes of column ``old``, in its place at the end."""
+    others = [c for c in df.columns if c != old and c not in new]
+    schema = df.select(*others, *[F.lit(None).cast(kind).alias(name) for name, kind in new.items()]).schema
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             *rest, column = batch.columns
-            yield pa.RecordBatch.from_arrays([*rest, run(column)], [*others, new])
+            yield pa.RecordBatch.from_arrays([*rest, *run(column)], [*others, *new])
 
     return df.select(*others, old).mapInArrow(each, schema)

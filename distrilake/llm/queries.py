@@ -25,11 +25,9 @@ def document_simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of every document's ids and of the text they decode to."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    encoded = byte_bpe.bpe_encode(docs).select(
-        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids"
-    )
-    return byte_bpe.bpe_decode(encoded).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")
+    return byte_bpe.bpe_encode(docs, decoded_col="decoded").select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -95,7 +95,10 @@ def test_bpe_equals_the_library_and_decodes_back(docs):
     encoder = byte_bpe.Encoder(byte_bpe.Vocabulary.read(path))
     assert [ids.tolist() for ids in encoder.encode(odd)] == [e.ids for e in library.encode_batch(odd, add_special_tokens=False)]
     back = byte_bpe.bpe_decode(byte_bpe.bpe_encode(docs, path), path)
-    assert sorted((r.doc_id, r.text) for r in back.collect()) == sorted((r.doc_id, r.text or "") for r in docs.collect())
+    texts = sorted((r.doc_id, r.text or "") for r in docs.collect())
+    assert sorted((r.doc_id, r.text) for r in back.collect()) == texts
+    both = byte_bpe.bpe_encode(docs, path, decoded_col="again").select("doc_id", "again")
+    assert sorted(map(tuple, both.collect())) == texts
 
 
 def test_fuzzy_lines_keep_the_first_of_each_group(spark, docs):
