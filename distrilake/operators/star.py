@@ -241,7 +241,7 @@ def latest_day(df: DataFrame, column: str = "fecha") -> F.Column:
 def stock_status(movements: DataFrame, as_of=None, max_units: int = 500) -> DataFrame:
     """Balance, last movement and stock-out / overstock flag per code and depot."""
     moves = distinct_movements(movements)
-    cutoff = latest_day(moves) if as_of is None else F.lit(as_of).cast("date")
+    cutoff = latest_day(movements) if as_of is None else F.lit(as_of).cast("date")
     grouped = moves.filter(F.col("fecha") <= cutoff).groupBy("cod_inventario", "bodega").agg(
         F.sum("cantidad").cast("bigint").alias("balance"),
         F.max("fecha").alias("last_movement"),
@@ -256,16 +256,16 @@ def stock_status(movements: DataFrame, as_of=None, max_units: int = 500) -> Data
 
 def expiring_entries(movements: DataFrame, as_of=None, days: int = 30) -> DataFrame:
     """Stock entries whose lots expire within ``days`` of ``as_of``."""
-    moves = distinct_movements(movements)
-    cutoff = latest_day(moves) if as_of is None else F.lit(as_of).cast("date")
-    entries = moves.filter(
+    cutoff = latest_day(movements) if as_of is None else F.lit(as_of).cast("date")
+    # Copies of a movement are equal, so filtering first lets the scan skip rows.
+    entries = movements.filter(
         (F.col("tipo") == "ENTRADA")
         & F.col("vencimiento").isNotNull()
         & (F.col("fecha") <= cutoff)
         & (F.col("vencimiento") >= cutoff)
         & (F.col("vencimiento") <= F.date_add(cutoff, days))
     )
-    return entries.groupBy("cod_inventario", "bodega").agg(
+    return distinct_movements(entries).groupBy("cod_inventario", "bodega").agg(
         F.sum("cantidad").cast("bigint").alias("units"),
         F.count_distinct("lote").alias("lots"),
         F.min("vencimiento").alias("earliest_expiry"),
@@ -362,7 +362,7 @@ def stock_coverage_days(movements: DataFrame, as_of=None, window_days: int = 30)
     when nothing left the depot in that window.
     """
     moves = distinct_movements(movements)
-    cutoff = latest_day(moves) if as_of is None else F.lit(as_of).cast("date")
+    cutoff = latest_day(movements) if as_of is None else F.lit(as_of).cast("date")
     recent = (F.col("fecha") > F.date_sub(cutoff, window_days)) & (F.col("cantidad") < 0)
     grouped = moves.filter(F.col("fecha") <= cutoff).groupBy("cod_inventario", "bodega").agg(
         F.sum("cantidad").cast("bigint").alias("balance"),
@@ -385,7 +385,7 @@ def daily_stock_snapshot(movements: DataFrame, as_of=None) -> DataFrame:
     sorts one key's days at a time.
     """
     moves = distinct_movements(movements)
-    cutoff = latest_day(moves) if as_of is None else F.lit(as_of).cast("date")
+    cutoff = latest_day(movements) if as_of is None else F.lit(as_of).cast("date")
     daily = moves.filter(F.col("fecha") <= cutoff).groupBy("cod_inventario", "bodega", "fecha").agg(
         F.sum("cantidad").cast("bigint").alias("net")
     )
