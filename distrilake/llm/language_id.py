@@ -131,11 +131,9 @@ def train_language_model(labelled: DataFrame, sample_docs: int = 2000, id_col: s
     total, found = document_frequencies(rows.select("text"))
     idf = np.log((1 + total) / (1 + found)) + 1
     counts = stored(rows.groupBy("lang").agg(F.count("*").alias("n")), "languages")
-    rates = counts.crossJoin(counts.agg(F.count("*").alias("languages"))).select(
-        "lang", (F.lit(float(sample_docs)) / F.col("languages") / F.col("n")).alias("rate")
-    )
+    rates = counts.select("lang", (F.lit(sample_docs / max(1, counts.count())) / F.col("n")).alias("rate"))
     ticket = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
-    sample = rows.join(F.broadcast(rates), "lang").filter(ticket < F.col("rate")).select("id", "text", "lang")
+    sample = rows.join(rates, "lang").filter(ticket < F.col("rate")).select("id", "text", "lang")
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
