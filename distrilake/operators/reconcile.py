@@ -160,7 +160,7 @@ def _segments(tau: int) -> F.Column:
 
 
 def name_candidates(crm: DataFrame, erp: DataFrame, tau: int = MAX_NAME_DISTANCE) -> DataFrame:
-    """(crm id, erp id) pairs in the same block that may be within ``tau`` edits.
+    """Pairs of ids, with their keys, in the same block that may be within ``tau`` edits.
 
     Partition-based filtering (Pass-Join): an ERP key of length l >= tau+1
     is cut into tau+1 segments, one of which appears unchanged in any key
@@ -172,11 +172,11 @@ def name_candidates(crm: DataFrame, erp: DataFrame, tau: int = MAX_NAME_DISTANCE
     are paired by block and length.
     """
     long_erp = erp.filter(F.col("len") > tau).select(
-        F.col("id").alias("erp_id"), "key", "block", F.col("len").alias("erp_len"),
+        F.col("id").alias("erp_id"), F.col("key").alias("erp_key"), "block", F.col("len").alias("erp_len"),
         F.explode(_segments(tau)).alias("seg"),
     ).select(
-        "erp_id", "block", "erp_len", F.col("seg.i").alias("i"),
-        F.expr("substring(key, seg.start + 1, seg.size)").alias("piece"),
+        "erp_id", "erp_key", "block", "erp_len", F.col("seg.i").alias("i"),
+        F.expr("substring(erp_key, seg.start + 1, seg.size)").alias("piece"),
     )
     probes = crm.select(
         F.col("id").alias("crm_id"), "key", "block", "len",
@@ -196,16 +196,20 @@ def name_candidates(crm: DataFrame, erp: DataFrame, tau: int = MAX_NAME_DISTANCE
         F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))).alias("shift"),
     ).filter((F.col("start") + F.col("shift") >= 0) & (F.col("start") + F.col("shift") + F.col("size") <= F.length("key")))
     probes = probes.select(
-        "crm_id", "block", "erp_len", "i",
+        "crm_id", F.col("key").alias("crm_key"), "block", "erp_len", "i",
         F.expr("substring(key, start + shift + 1, size)").alias("piece"),
     )
     long_pairs = probes.join(long_erp, ["block", "erp_len", "i", "piece"]).select(
-        "crm_id", "erp_id"
+        "crm_id", "erp_id", "crm_key", "erp_key"
     )
-    short_erp = erp.filter(F.col("len") <= tau).select(F.col("id").alias("erp_id"), "block", F.col("len").alias("erp_len"))
-    short_pairs = crm.filter(F.col("len") <= 2 * tau).select(F.col("id").alias("crm_id"), "block", F.col("len").alias("crm_len")).join(
+    short_erp = erp.filter(F.col("len") <= tau).select(
+        F.col("id").alias("erp_id"), F.col("key").alias("erp_key"), "block", F.col("len").alias("erp_len")
+    )
+    short_pairs = crm.filter(F.col("len") <= 2 * tau).select(
+        F.col("id").alias("crm_id"), F.col("key").alias("crm_key"), "block", F.col("len").alias("crm_len")
+    ).join(
         short_erp, "block"
-    ).filter(F.abs(F.col("crm_len") - F.col("erp_len")) <= tau).select("crm_id", "erp_id")
+    ).filter(F.abs(F.col("crm_len") - F.col("erp_len")) <= tau).select("crm_id", "erp_id", "crm_key", "erp_key")
     return long_pairs.unionByName(short_pairs).distinct()
 
 
@@ -215,21 +219,18 @@ def match_customers(crm: DataFrame, erp: DataFrame, tau: int = MAX_NAME_DISTANCE
     ``crm`` has ``crm_id, nombre``; ``erp`` has ``cliente, nombre``.  The
     smallest edit distance within ``tau`` wins if exactly one customer has
     it ('exact' at 0, 'fuzzy' above); otherwise the account stays 'none'.
+    One aggregation finds the nearest customer and counts those as near.
     """
     crm_k = _keyed(crm, "crm_id")
     erp_k = _keyed(erp, "cliente")
-    pairs = name_candidates(crm_k, erp_k, tau)
-    scored = pairs.join(crm_k.select(F.col("id").alias("crm_id"), F.col("key").alias("ck")), "crm_id").join(
-        erp_k.select(F.col("id").alias("erp_id"), F.col("key").alias("ek")), "erp_id"
-    ).withColumn("d", F.levenshtein("ck", "ek", tau)).filter(F.col("d") >= 0)
-    best = scored.groupBy("crm_id").agg(
+    distance = F.levenshtein("crm_key", "erp_key", tau)
+    near = name_candidates(crm_k, erp_k, tau).select("crm_id", "erp_id", distance.alias("d")).filter(F.col("d") >= 0)
+    best = near.groupBy("crm_id").agg(
         F.min("d").alias("_d"),
         F.min_by("erp_id", "d").alias("_erp"),
-    )
-    at_best = scored.join(best, "crm_id").filter(F.col("d") == F.col("_d")).groupBy("crm_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.first("_d").alias("_d"), F.first("_erp").alias("_erp")
-    )
-    out = crm_k.select(F.col("id").alias("crm_id")).join(at_best, "crm_id", "left")
+        F.array(*[F.count_if(F.col("d") == d) for d in range(tau + 1)]).alias("_counts"),
+    ).withColumn("_n", F.col("_counts")[F.col("_d")])
+    out = crm_k.select(F.col("id").alias("crm_id")).join(best, "crm_id", "left")
     unique = F.col("_n") == 1
     return out.select(
         "crm_id",

@@ -53,12 +53,12 @@ def type_loaded_sales(valid: DataFrame) -> DataFrame:
 
 
 def one_row_per_line(typed: DataFrame) -> DataFrame:
-    """One row per (invoice, line): greatest valor, then cantidad, then least producto.
+    """One row per (invoice, line): greatest valor, then cantidad, then least producto and export file.
 
     A single aggregation with a struct minimum, so a hot invoice is
     combined on the map side instead of being sorted in one task.
     """
-    rest = [c for c in typed.columns if c not in ("id_factura", "linea", "valor", "cantidad", "producto")]
+    rest = ["archivo", *(c for c in typed.columns if c not in ("id_factura", "linea", "valor", "cantidad", "producto", "archivo"))]
     best = F.min(
         F.struct(
             (-F.col("valor")).alias("nv"),

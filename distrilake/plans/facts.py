@@ -21,14 +21,19 @@ from distrilake.sources.feeds import read_feed
 class Facts:
     """Feeds of ``folder`` and the clean, loaded and fact tables derived from them.
 
+    Without a folder, the facts and dimensions are the stored warehouse tables
+    and no feed can be read.
+
     Every attribute is a lazy DataFrame; nothing runs until a job acts on it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder
 
     def feed(self, name: str) -> DataFrame:
+        if self.folder is None:
+            raise ValueError(f"{name} is a feed and needs an export folder")
         return read_feed(self.spark, self.folder, name)
 
     @cached_property
@@ -96,12 +101,18 @@ class Facts:
     @cached_property
     def sales(self) -> DataFrame:
         """The sales fact: loaded sales lines with line, region and department."""
+        if self.folder is None:
+            return self.spark.table("dw.fact_ventas")
         return fact_sales(self.loaded_sales, self.products, self.customers)
 
     @cached_property
     def route_events(self) -> DataFrame:
+        if self.folder is None:
+            return self.spark.table("dw.fact_entregas")
         return fact_route_events(self.gps, self.clean)
 
     @cached_property
     def inventory(self) -> DataFrame:
+        if self.folder is None:
+            return self.spark.table("dw.fact_inventario")
         return fact_inventory(self.movements, self.crosswalk)

@@ -15,7 +15,7 @@ from distrilake.operators.cleaning import clean_sales
 from distrilake.operators.reconcile import current_accounts, flatten_crm, merge_account_versions
 from distrilake.plans.common import as_text, counted, log, restore_types, rows_of
 from distrilake.plans.facts import Facts
-from distrilake.sources.database import range_partitioned, read_jdbc
+from distrilake.sources.database import read_jdbc
 from distrilake.sources.feeds import FEED_SCHEMAS, read_feed
 from distrilake.sources.files import (
     read_csv_inferred,
@@ -130,10 +130,10 @@ def extract_inventory(
 ) -> DataFrame:
     """Extract movements in parallel id ranges into bronze, one row per movement.
 
-    The id bounds come from one aggregate over the id column.  The export
-    is scanned once and split into id ranges, one task per range; repeated
-    rows collapse on ``movimiento_id`` inside their range, with no further
-    shuffle.  Given a JDBC ``url``, the movements come from the inventory
+    The export is scanned once and shuffled into ranges of ``movimiento_id``
+    whose borders follow the ids found, so uneven ids still spread evenly and
+    the number of tasks follows the data; repeated rows meet in their range and
+    collapse there.  Given a JDBC ``url``, the movements come from the inventory
     database instead: the bounds from one ``min/max`` query, then ``parts``
     parallel range queries.
     """
@@ -147,12 +147,7 @@ def extract_inventory(
         write_parquet(source.dropDuplicates(["movimiento_id"]), path)
         return spark.read.parquet(path)
     source = read_feed(spark, folder, "movimientos_inventario")
-    lo, hi = source.agg(F.min("movimiento_id"), F.max("movimiento_id")).first()
-    if lo is None:
-        extracted = source.dropDuplicates(["movimiento_id"])
-    else:
-        ranged = range_partitioned(source, "movimiento_id", int(lo), int(hi), parts)
-        extracted = ranged.dropDuplicates(["_range", "movimiento_id"]).drop("_range")
+    extracted = source.repartitionByRange("movimiento_id").dropDuplicates(["movimiento_id"])
     path = Lake(spark).bronze("movimientos_inventario")
     write_parquet(extracted, path)
     return spark.read.parquet(path)

@@ -8,67 +8,67 @@ from distrilake.operators import kpis
 from distrilake.plans.facts import Facts
 
 
-def sales_by_region(spark: SparkSession, folder: str) -> DataFrame:
+def sales_by_region(spark: SparkSession, folder: str | None = None) -> DataFrame:
     """Regional sales view: amount, units, invoices and customers per region."""
     return kpis.sales_by_region(Facts(spark, folder).sales)
 
 
-def delivery_compliance_by_route(spark: SparkSession, folder: str) -> DataFrame:
+def delivery_compliance_by_route(spark: SparkSession, folder: str | None = None) -> DataFrame:
     """Share of invoices whose first delivery kept its promise, per route."""
     return kpis.delivery_compliance(Facts(spark, folder).route_events, "ruta")
 
 
-def delivery_compliance_by_seller(spark: SparkSession, folder: str) -> DataFrame:
+def delivery_compliance_by_seller(spark: SparkSession, folder: str | None = None) -> DataFrame:
     """Share of invoices whose first delivery kept its promise, per seller."""
     return kpis.delivery_compliance(Facts(spark, folder).route_events, "vendedor")
 
 
-def product_totals(spark: SparkSession, folder: str, date_from=None, date_to=None, lines=None, regions=None) -> DataFrame:
+def product_totals(spark: SparkSession, folder: str | None = None, date_from=None, date_to=None, lines=None, regions=None) -> DataFrame:
     """Dashboard card: distinct products, units and amount sold under the optional filters."""
     return kpis.product_totals(
         Facts(spark, folder).sales, date_from=date_from, date_to=date_to, lines=lines, regions=regions
     )
 
 
-def quantity_by_month(spark: SparkSession, folder: str, date_from=None, date_to=None, lines=None, regions=None) -> DataFrame:
+def quantity_by_month(spark: SparkSession, folder: str | None = None, date_from=None, date_to=None, lines=None, regions=None) -> DataFrame:
     """Dashboard series: units, amount and invoices per month under the optional filters."""
     return kpis.quantity_by_month(
         Facts(spark, folder).sales, date_from=date_from, date_to=date_to, lines=lines, regions=regions
     )
 
 
-def weekly_report(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_report(spark: SparkSession, folder: str | None = None) -> DataFrame:
     """Weekly executive summary of sales, deliveries and net stock movement."""
     f = Facts(spark, folder)
     return kpis.weekly_report(f.sales, f.route_events, f.inventory)
 
 
-def monthly_close_by_line(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_close_by_line(spark: SparkSession, folder: str | None = None) -> DataFrame:
     """Month-end close: sales per month, line and department with line and month subtotals."""
     return kpis.monthly_close_by_line(Facts(spark, folder).sales)
 
 
-def top_products_by_line(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+def top_products_by_line(spark: SparkSession, folder: str | None = None, k: int = 10) -> DataFrame:
     """The ``k`` best-selling products in each business line."""
     return kpis.top_products_by_line(Facts(spark, folder).sales, k)
 
 
-def seller_ranking(spark: SparkSession, folder: str) -> DataFrame:
+def seller_ranking(spark: SparkSession, folder: str | None = None) -> DataFrame:
     """Sellers ranked by amount within each region and month, with their share."""
     return kpis.seller_ranking(Facts(spark, folder).sales)
 
 
-def sales_growth_by_line(spark: SparkSession, folder: str) -> DataFrame:
+def sales_growth_by_line(spark: SparkSession, folder: str | None = None) -> DataFrame:
     """Month-over-month sales growth per business line."""
     return kpis.sales_growth_by_line(Facts(spark, folder).sales)
 
 
-def running_sales_ytd(spark: SparkSession, folder: str) -> DataFrame:
+def running_sales_ytd(spark: SparkSession, folder: str | None = None) -> DataFrame:
     """Daily sales per business line with the running year-to-date total."""
     return kpis.running_sales_ytd(Facts(spark, folder).sales)
 
 
-def new_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def new_customers_by_month(spark: SparkSession, folder: str | None = None) -> DataFrame:
     """Active, new and returning buying customers per month."""
     return kpis.new_customers_by_month(Facts(spark, folder).sales)
 

@@ -101,7 +101,7 @@ typed AS (
 ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY id_factura, linea
-    ORDER BY valor DESC, cantidad DESC, producto, fecha, cliente, vendedor, archivo, recibido
+    ORDER BY valor DESC, cantidad DESC, producto, archivo, fecha, cliente, vendedor, recibido
   ) AS rn
   FROM typed
 )

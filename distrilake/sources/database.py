@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_jdbc(
@@ -32,61 +31,6 @@ def read_jdbc(
     )
 
 
-def range_bounds(lower: int, upper: int, parts: int) -> list[tuple[int | None, int | None]]:
-    """Split ``[lower, upper]`` into ``parts`` half-open ranges with open ends.
-
-    The first range has no lower bound and the last no upper bound, so the
-    ranges cover every value exactly once, including values outside the
-    bounds.
-    """
-    parts = max(1, parts)
-    step = max(1, -(-(upper - lower + 1) // parts))
-    cuts = [lower + i * step for i in range(1, parts) if lower + i * step <= upper]
-    edges = [None, *cuts, None]
-    return list(zip(edges[:-1], edges[1:]))
-
-
-def read_ranges(source: DataFrame, column: str, lower: int, upper: int, parts: int) -> DataFrame:
-    """Read ``source`` as a union of range scans on ``column``.
-
-    Each range is its own scan with its own pushed-down filter, the same
-    shape as a partitioned JDBC extract, for sources read as tables.
-    """
-    scans = []
-    for lo, hi in range_bounds(lower, upper, parts):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col(column) >= lo)
-        if hi is not None:
-            cond = cond & (F.col(column) < hi)
-        scans.append(source.filter(cond))
-    out = scans[0]
-    for scan in scans[1:]:
-        out = out.unionByName(scan)
-    return out
-
-
-def range_id(column: str, lower: int, upper: int, parts: int) -> F.Column:
-    """Index of the ``range_bounds`` range holding ``column`` (0 .. parts-1)."""
-    parts = max(1, parts)
-    step = max(1, -(-(upper - lower + 1) // parts))
-    last = len(range_bounds(lower, upper, parts)) - 1
-    index = F.floor((F.col(column) - F.lit(lower)) / F.lit(step))
-    return F.least(F.greatest(index, F.lit(0)), F.lit(last)).cast("int")
-
-
-def range_partitioned(source: DataFrame, column: str, lower: int, upper: int, parts: int) -> DataFrame:
-    """One scan of ``source`` split into ``parts`` id ranges processed in parallel.
-
-    For sources read as files, where a filtered scan per range would read
-    every row group again unless the files are sorted by ``column``.  Rows
-    get their range number in ``_range`` and are shuffled by it, so each
-    task holds exactly one range.
-    """
-    ranged = source.withColumn("_range", range_id(column, lower, upper, parts))
-    return ranged.repartition(len(range_bounds(lower, upper, parts)), "_range")
-
-
 def write_warehouse(df: DataFrame, target: str, table: str | None = None, properties: dict | None = None) -> None:
     """Replace a warehouse table.
 

@@ -7,8 +7,12 @@ as ``001`` stay text and a changed export fails loudly instead of drifting.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from distrilake.sources.files import read_csv_strings
+from distrilake.sources.lake import path_exists
+
 S, L, I, D, TS, DT, B = (
     T.StringType(),
     T.LongType(),
@@ -58,6 +62,15 @@ HISTORIAL_CONSULTAS = _schema(
     ("duracion_ms", I),
 )
 
+LINEAS_ENTREGADAS = _schema(("evento_id", L), ("linea", L), ("entregado", I), ("motivo", S))
+CARTERA_FACTURAS = _schema(
+    ("documento_id", L), ("id_factura", S), ("cliente", S), ("emision", DT), ("vence", DT),
+    ("valor_centavos", L),
+)
+PAGOS_CLIENTES = _schema(
+    ("pago_id", L), ("documento_id", L), ("fecha", DT), ("valor_centavos", L), ("medio", S)
+)
+
 FEED_SCHEMAS: dict[str, T.StructType] = {
     "ventas_raw": VENTAS_RAW,
     "entregas_gps": ENTREGAS_GPS,
@@ -68,6 +81,9 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
     "cuentas_crm": CUENTAS_CRM,
     "permisos": PERMISOS,
     "historial_consultas": HISTORIAL_CONSULTAS,
+    "lineas_entregadas": LINEAS_ENTREGADAS,
+    "cartera_facturas": CARTERA_FACTURAS,
+    "pagos_clientes": PAGOS_CLIENTES,
 }
 
 
@@ -77,7 +93,17 @@ def feed_path(folder: str, name: str) -> str:
 
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one exported feed with its declared schema."""
+    """Read one exported feed with its declared schema.
+
+    A feed is ``<name>.csv`` (a file or folder of files with a header, every
+    value kept as written) if the folder holds one, else ``<name>.parquet``.
+    A CSV row that does not fit the schema fails the job.
+    """
+    csv = f"{folder.rstrip('/')}/{name}.csv"
+    if path_exists(spark, csv):
+        text = T.StructType([T.StructField(f.name, S) for f in FEED_SCHEMAS[name]])
+        rows = read_csv_strings(spark, csv, text, mode="FAILFAST", enforceSchema="false")
+        return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FEED_SCHEMAS[name]])
     return spark.read.schema(FEED_SCHEMAS[name]).parquet(feed_path(folder, name))
 
 

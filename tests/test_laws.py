@@ -16,7 +16,6 @@ from distrilake.operators.cleaning import clean_sales, dedup_rows, quarantine
 from distrilake.operators.joins import enrich_deliveries, join_counts
 from distrilake.plans import governance, ingest, medallion, quality
 from distrilake.plans.facts import Facts
-from distrilake.sources.database import range_bounds
 from distrilake.sources.feeds import VENTAS_RAW, read_feed
 
 T0 = dt.datetime(2026, 1, 5, 8, 0)
@@ -358,15 +357,6 @@ def test_each_export_folder_feeds_its_own_sales_table(spark, data_dir):
     assert quality.load_sales(spark, small).count() == first == star.load_sales_rows(read_feed(spark, small, "ventas_raw")).count()
 
 
-@settings(max_examples=60, deadline=None)
-@given(st.integers(-50, 50), st.integers(0, 200), st.integers(1, 20), st.lists(st.integers(-100, 300), max_size=30))
-def test_ranges_cover_every_id_once(lower, width, parts, ids):
-    ranges = range_bounds(lower, lower + width, parts)
-    for x in ids:
-        hits = [1 for lo, hi in ranges if (lo is None or x >= lo) and (hi is None or x < hi)]
-        assert len(hits) == 1
-
-
 def test_entitlements(spark, data_dir):
     folder = odd(data_dir)
     f = Facts(spark, folder)
@@ -421,20 +411,6 @@ def test_single_csv_export(spark, data_dir):
     assert out.count() == clean_sales(read_feed(spark, os.path.join(data_dir, "sf0.001"), "ventas_raw")).count()
 
 
-@settings(max_examples=40, deadline=None)
-@given(st.integers(-50, 50), st.integers(0, 200), st.integers(1, 20), st.lists(st.integers(-100, 300), max_size=30))
-def test_range_number_agrees_with_bounds(spark, lower, width, parts, ids):
-    from distrilake.sources.database import range_id
-
-    ranges = range_bounds(lower, lower + width, parts)
-    if not ids:
-        return
-    df = spark.createDataFrame([(x,) for x in ids], "v long")
-    got = [r[0] for r in df.select(range_id("v", lower, lower + width, parts)).collect()]
-    expected = [next(i for i, (lo, hi) in enumerate(ranges) if (lo is None or x >= lo) and (hi is None or x < hi)) for x in ids]
-    assert got == expected
-
-
 def test_bronze_copy_keeps_text_exactly(spark, scratch):
     rows = [sale("001", 1, fecha=" 2026-05-03 ", producto="", cliente="\t"), sale("1", 2, producto=None)]
     raw = spark.createDataFrame(rows, VENTAS_RAW)

@@ -2,6 +2,7 @@
 
 import os
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from distrilake.sources.files import read_csv_strings, read_json, write_csv, write_csv_single, write_partitioned
@@ -41,14 +42,6 @@ def test_partitioned_write_replaces_only_its_partitions(spark, scratch):
     assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(1, "a"), (3, "b")]
 
 
-def test_range_scans_cover_each_row_once(spark):
-    from distrilake.sources.database import read_ranges
-
-    source = spark.range(-5, 105).withColumnRenamed("id", "k")
-    got = read_ranges(source, "k", 0, 99, 7)
-    assert got.count() == 110 and got.select("k").distinct().count() == 110
-
-
 def test_crm_json_export_lands_with_rejects(spark, scratch):
     from distrilake.plans import ingest
     from distrilake.sources.lake import Lake
@@ -83,3 +76,25 @@ def test_publish_view_plain_and_materialized(spark):
     assert publish_view(spark, df, "tmp_saved_view", materialized=True).count() == 2
     assert spark.catalog.tableExists("tmp_saved_view")
     assert spark.sql("SELECT sum(x) FROM tmp_saved_view").first()[0] == 3
+
+
+def test_inventory_ranges_hold_each_id_once_and_spread(spark, scratch):
+    from distrilake.plans.ingest import extract_inventory
+    from distrilake.sources.feeds import MOVIMIENTOS_INVENTARIO
+
+    # Made-up movements: one far-off id and many close together, all twice.
+    ids = spark.range(4000).selectExpr("IF(id = 0, 1000000000000, id) AS movimiento_id")
+    moves = ids.unionByName(ids).selectExpr(*[
+        f.name if f.name == "movimiento_id" else f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in MOVIMIENTOS_INVENTARIO
+    ])
+    moves.write.parquet(f"{scratch}/movimientos_inventario.parquet")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        out = extract_inventory(spark, scratch).selectExpr("movimiento_id AS id", "input_file_name() AS part")
+    finally:
+        spark.conf.unset(coalesce)
+    ranges = out.groupBy("part").agg(F.min("id"), F.max("id"), F.count("id"))
+    sizes = sorted(tuple(r)[1:] for r in ranges.collect())
+    assert sum(n for _, _, n in sizes) == 4000 and max(n for _, _, n in sizes) < 1500
+    assert all(a[1] < b[0] for a, b in zip(sizes, sizes[1:]))
