@@ -14,6 +14,9 @@ from distrilake.llm.components import LocalForest, connected_components
 
 #: Rows of a cell whose similarities are computed at once.
 BLOCK = 512
+#: Reference points are less alike than this cosine.  A group of near copies
+#: then holds one or two of them, and its members agree on the others nearby.
+APART = 0.7
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -21,9 +24,21 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
-    """``count`` reference points: the distinct vectors with the lowest hashes."""
-    chosen = vectors.orderBy(F.xxhash64("node", F.lit("pivot")), "node").limit(count).select("vector").toPandas()
-    return unit(np.array(chosen["vector"].to_list(), np.float64))
+    """Up to ``count`` reference points that lie ``APART``.
+
+    They are picked in turn from the four times as many distinct vectors with
+    the lowest hashes.
+    """
+    drawn = vectors.orderBy(F.xxhash64("node", F.lit("pivot")), "node").limit(4 * count).select("vector").toPandas()
+    if drawn.empty:
+        return np.empty((0, 0))
+    candidates = unit(np.array(drawn["vector"].to_list(), np.float64))
+    chosen, found = np.empty((count, candidates.shape[1])), 0
+    for candidate in candidates:
+        if found < count and (chosen[:found] @ candidate < APART).all():
+            chosen[found] = candidate
+            found += 1
+    return chosen[:found]
 
 
 def describe(vectors: DataFrame, pivots: np.ndarray, nearest: int) -> DataFrame:
@@ -85,6 +100,7 @@ def embedding_links(
     points = choose_pivots(vectors, pivots)
     if not len(points):
         return vectors.select(F.col("node").alias("a"), F.col("node").alias("b"), F.lit(0).cast("long").alias("links"))
+    least_shared = min(least_shared, len(points))
     lists = describe(vectors, points, nearest).withColumn("pivot", F.explode("order"))
     cells = (
         meeting_cells(lists, "pivot", "node", per_cell).groupBy("cell")

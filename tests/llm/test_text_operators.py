@@ -150,6 +150,18 @@ def test_embedding_links_equal_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i, _ in odd)
 
 
+def test_links_inside_a_large_group_of_near_copies_are_found(spark):
+    rng = np.random.default_rng(12)
+    points = rng.normal(size=(1500, 64))
+    points[:500] = points[0] + rng.normal(size=(500, 64)) * 0.2
+    unit = pivot_index.unit(points.astype(np.float32).astype(float))
+    close = (unit @ unit.T >= 0.9).sum() - 1500
+    for some, want in ((points, close), (points[:2], 2)):
+        rows = [(i, p.tolist()) for i, p in enumerate(some.astype(np.float32))]
+        found = pivot_index.embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+        assert 0.99 * want <= found.agg(F.sum("n_links")).first()[0] <= want
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(9)
     rows = [(i, "w " * rng.randint(0, 60), rng.choice(["a", "a", "a", "b", "c", None])) for i in range(3000)] + [(9999, None, "a")]
