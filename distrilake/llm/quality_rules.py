@@ -16,12 +16,14 @@ SYMBOLS = "#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 #: The transformed statistics, each with the least spread that it is given.
 #: Without one, a source whose typical document has no symbol or repeated line
-#: at all would reject the first document that has one.
+#: at all would reject the first document that has one.  Each is small enough
+#: for that statistic alone to pass ``CUTOFF``: from about 64% repeated lines or
+#: 34% repeated words where other documents have none.
 FEATURES: dict[str, tuple[str, float]] = {
     "log_word_length": ("ln(word_chars / n_words)", 0.07),
     "root_symbols_per_word": ("sqrt(n_symbols / n_words)", 0.08),
-    "root_dup_line_share": ("sqrt(n_dup_lines / n_lines)", 0.25),
-    "root_repeat_share": ("sqrt(n_repeat_words / n_words)", 0.25),
+    "root_dup_line_share": ("sqrt(n_dup_lines / n_lines)", 0.15),
+    "root_repeat_share": ("sqrt(n_repeat_words / n_words)", 0.11),
 }
 #: 99.999% quantile of the chi-squared distribution with 4 degrees of freedom.
 CUTOFF = 28.47

@@ -59,6 +59,17 @@ def test_quality_rules_reject_junk_and_keep_prose(docs):
     assert quality_rules.quality_outliers(docs.limit(0)).count() == 0
 
 
+def test_repeated_lines_or_words_alone_reject_a_document(spark):
+    rng = random.Random(11)
+    texts = ["\n".join(words(rng, 40) for _ in range(5)) for _ in range(150)]
+    phrase = words(rng, 48)
+    texts += [words(rng, 200) + "\nabcde" * 60, f"{phrase} {words(rng, 52)}\n{phrase} {words(rng, 52)}"]
+    rows = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    found = {r.doc_id: r for r in quality_rules.quality_outliers(rows).collect()}
+    assert not found[150].base_failed and not found[151].base_failed
+    assert [i for i in found if not found[i].kept] == [150, 151]
+
+
 def test_simhash_groups_equal_brute_force(docs):
     rows = simhash.simhash_groups(docs).collect()
     codes = {r.doc_id: int(r.fingerprint, 16) for r in rows}
