@@ -29,6 +29,8 @@ CHROME_WORDS = set(
     "disqus footer form gdpr header login masthead menu modal nav navbar navigation newsletter notice notification pagination pager popup "
     "promo promotion related reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those that also say so of an article or of what encloses one; others, as in "has-sidebar", may only describe the layout.
+ASIDE_WORDS = set("comment comments disqus promo promotion related replies reply respond sponsor sponsored".split())
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<silent>" + "|".join(SILENT) + r")(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=silent)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*(?:>|\Z)",
@@ -53,30 +55,36 @@ class Text:
     heading: bool
 
 
-def purpose_of(tag: str, attributes: str, around: int) -> int:
-    """What an element says about its text, given what its parents said."""
-    if around < 0 or tag in CHROME_TAGS:
+def purpose_of(tag: str, attributes: str, around: int, holds: bool) -> int:
+    """What an element says about its text, given what its parents said and whether it ``holds`` an article."""
+    if tag == "main":
+        return 1
+    if around < 0 or tag in CHROME_TAGS and not (tag == "form" and holds):
         return -1
     named = {w.lower() for m in ATTRIBUTE.finditer(attributes) for w in NAME_WORD.findall(m[2] or m[3] or m[4] or "")}
-    if named & CHROME_WORDS and not (named & CONTENT_WORDS and around > 0) and tag not in ("body", "html"):
+    content = bool(named & CONTENT_WORDS)
+    chrome = named & (ASIDE_WORDS if holds or tag == "article" and content else CHROME_WORDS)
+    if chrome and not (content and around > 0) and tag not in ("body", "html"):
         return -1
-    if tag == "header":
+    if tag == "header" and not holds:
         return around or -1
-    return 1 if tag in CONTENT_TAGS or named & CONTENT_WORDS and tag not in ("body", "html") else around
+    return 1 if tag in CONTENT_TAGS or content and tag not in ("body", "html") else around
 
 
 def text_blocks(page: str) -> list[Text]:
     """Blocks of text in page order: references decoded, white space made single."""
     blocks: list[Text] = []
-    stack: list[tuple[str, int, int]] = [("", 0, 0)]
+    stack: list[tuple[str, int]] = [("", 0)]
+    elements: list[tuple[str, str, int]] = [("", "", 0)]  # tag, attributes and parent by number
+    holders: set[int] = set()  # numbers of the elements around an article
     parts: list[str] = []
-    linked = count = links = 0
+    linked = links = 0
 
     def finish() -> None:
         nonlocal linked
         if parts and (words := " ".join("".join(parts).split())):
             inner = [s for s in stack if s[0] in BLOCK or not s[0]]
-            blocks.append(Text(words, tuple(s[1] for s in inner), stack[-1][2], linked, inner[-1][0][:1] == "h" and inner[-1][0][1:].isdigit()))
+            blocks.append(Text(words, tuple(s[1] for s in inner), stack[-1][1], linked, inner[-1][0][:1] == "h" and inner[-1][0][1:].isdigit()))
         parts.clear()
         linked = 0
 
@@ -109,11 +117,18 @@ def text_blocks(page: str) -> list[Text]:
                 if tag in BLOCK and depth and (stack[depth][0] == "p" or stack[depth][0] == tag == "li"):
                     links -= sum(s[0] == "a" for s in stack[depth:])
                     del stack[depth:]
-            count += 1
-            stack.append((tag, count, purpose_of(tag, token["attrs"], stack[-1][2])))
+            if tag in CONTENT_TAGS and not any(s[0] == "article" for s in stack) and purpose_of(tag, token["attrs"], 0, False) > 0:
+                holders.update(s[1] for s in stack)
+            elements.append((tag, token["attrs"], stack[-1][1]))
+            stack.append((tag, len(elements) - 1))
             links += tag == "a"
     add(page[at:])
     finish()
+    purposes = [0]
+    for number, (tag, attributes, parent) in enumerate(elements[1:], 1):
+        purposes.append(purpose_of(tag, attributes, purposes[parent], number in holders))
+    for block in blocks:
+        block.purpose = purposes[block.purpose]  # until here the number of the element around it
     return blocks
 
 

@@ -214,6 +214,18 @@ def test_main_text_leaves_out_page_furniture(spark):
     assert found[1] == found[5] == "Big & new\n\nOne two. Three\n\nLast." and found[2] == found[3] == ""
 
 
+def test_articles_inside_forms_and_layout_classes_are_kept():
+    article = "<article><h1>Title</h1><p>Some text.</p><section class=comments><article>Nice!</article></section></article>"
+    nav = "<nav><a href=/>Home</a></nav>"
+    for page in (
+        f"<body><form id=aspnetForm>{nav}{article}</form></body>",
+        f"<body>{nav}<div class='content has-sidebar'>{article}</div></body>",
+        f"<body>{nav}<main><div class=has-sidebar>{article}</div></main></body>",
+        f"<body><div class=modal-page>{nav}{article.replace('<article><h1>', '<main><h1>')}</main></div></body>",
+    ):
+        assert html_content.main_text(page, np.zeros(8)) == "Title\n\nSome text."
+
+
 def test_minimum_cut_equals_brute_force():
     rng = random.Random(7)
     for _ in range(60):
