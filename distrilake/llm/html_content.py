@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements whose content is no text of the page.
-SILENT = "script style template noscript title textarea select option button svg math iframe object canvas audio video datalist".split()
+SILENT = "script style template noscript title textarea select option button svg iframe object canvas audio video datalist".split()
 #: Elements that start a new block of text.
 BLOCK = set(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form "
@@ -32,7 +32,7 @@ CHROME_WORDS = set(
 #: Those that also say so of an article or of what encloses one; others, as in "has-sidebar", may only describe the layout.
 ASIDE_WORDS = set("comment comments disqus promo promotion related replies reply respond sponsor sponsored".split())
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<silent>" + "|".join(SILENT) + r")(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=silent)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>|<(?P<silent>" + "|".join(SILENT) + r")(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=silent)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*(?:>|\Z)",
     re.S | re.I,
 )
@@ -110,7 +110,7 @@ def text_blocks(page: str) -> list[Text]:
             if depth and (tag in BLOCK or not any(s[0] in BLOCK for s in stack[depth:])):
                 links -= sum(s[0] == "a" for s in stack[depth:])
                 del stack[depth:]
-        elif tag not in VOID:
+        elif tag not in VOID and not (token["attrs"].endswith("/") and any(s[0] == "math" for s in [*stack, (tag,)])):
             if tag in BLOCK or tag == "a":
                 # A paragraph ends where the next block begins, and with it what was left open in it.
                 depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d][0] in BLOCK), 0)

@@ -226,6 +226,11 @@ def test_articles_inside_forms_and_layout_classes_are_kept():
         assert html_content.main_text(page, np.zeros(8)) == "Title\n\nSome text."
 
 
+def test_drawings_and_formulas_lose_no_text():
+    page = "<article><p>One <svg width='1'/>two <math/>three <math><mi>x</mi><mspace/><mo>=</mo><mn>1</mn></math>.</p><svg><text>no</text></svg><p>Last.</p></article>"
+    assert html_content.main_text(page, np.zeros(8)) == "One two three x=1.\n\nLast."
+
+
 def test_minimum_cut_equals_brute_force():
     rng = random.Random(7)
     for _ in range(60):
