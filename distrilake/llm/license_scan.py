@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from distrilake.llm.common import stored
@@ -79,10 +79,13 @@ ORDINARY = [
 ]
 FEATURES = 1 << 12
 #: Every template has one of these, so no paragraph without one can be confirmed.
-CUES = ("licen", "permission", "redistribut", "public domain", "copyright")
+CUES = ("licen", "permission", "redistribut", "domain", "copyright")
+#: Most lines, and characters, over which a wrapped statement is looked for:
+#: twice the longest template, in columns half as wide as usual.
+RUN_LINES, RUN_CHARS = 6, 600
 
 
-def has_cue(text: str) -> Column:
+def has_cue(text: str | Column) -> Column:
     """Whether a text has one of ``CUES``: plain searches, far cheaper than a pattern."""
     lower = F.lower(text)
     return reduce(or_, [F.contains(lower, F.lit(cue)) for cue in CUES])
@@ -140,38 +143,73 @@ def template_pairs(spark: SparkSession) -> DataFrame:
     return table.groupBy("family").agg(F.collect_list(pairs).alias("templates"))
 
 
+def line_runs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Single lines and runs of neighbouring lines that have a cue.
+
+    Returns ``row`` (a number for each input row), ``doc_id``, ``paragraph``
+    (first line), ``n_lines`` and ``statement``.  Runs hold no blank line.
+    """
+    lines = docs.filter(has_cue(text_col)).select(
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), F.split(text_col, "\n").alias("lines")
+    )
+    ahead = F.transform("lines", lambda _, i: F.struct(i.alias("paragraph"), F.slice("lines", i + 1, F.lit(RUN_LINES)).alias("ahead")))
+    starts = lines.select("row", "doc_id", F.explode(F.filter(ahead, lambda s: has_cue(F.array_join(s["ahead"], "\n")))).alias("start"))
+    runs = starts.select("row", "doc_id", "start.*", F.explode(F.sequence(F.lit(1), F.size("start.ahead"))).alias("n_lines"))
+    part = F.slice("ahead", F.lit(1), F.col("n_lines"))
+    joined = (F.length("statement") <= RUN_CHARS) & F.forall(part, lambda line: F.trim(line) != "")
+    return (
+        runs.withColumn("statement", F.array_join(part, "\n")).filter((F.col("n_lines") == 1) | joined)
+        .filter(has_cue("statement")).drop("ahead")
+    )
+
+
+def best_runs(found: DataFrame) -> DataFrame:
+    """One of the overlapping runs that state the same family.
+
+    Lines that state it alone stand for every run around them; of other
+    overlapping runs the most similar is taken, then the shortest.
+    """
+    end = F.col("paragraph") + F.col("n_lines")
+    order = Window.partitionBy("row", "family").orderBy("paragraph", "n_lines")
+    near = Window.partitionBy("row", "family").orderBy("paragraph").rangeBetween(0, RUN_LINES - 1)
+    alone = F.min(F.when(F.col("n_lines") == 1, F.col("paragraph"))).over(near)
+    apart = found.withColumn("alone", alone).filter((F.col("n_lines") == 1) | F.col("alone").isNull() | (F.col("alone") >= end))
+    reach = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    fresh = apart.withColumn("fresh", F.coalesce(F.col("paragraph") >= reach, F.lit(True)).cast("int"))
+    columns = ["doc_id", "paragraph", "statement", "probability", "similarity"]
+    best = F.max_by(F.struct(*columns), F.struct("similarity", -F.col("n_lines"), -F.col("paragraph"))).alias("best")
+    return fresh.withColumn("place", F.sum("fresh").over(order)).groupBy("row", "family", "place").agg(best).select("family", "best.*")
+
+
 def license_statements(
     docs: DataFrame, confirm: float = 0.7, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Licence statements in the paragraphs of every document.
-
-    Returns ``doc_id``, ``paragraph`` (line number from 0), ``statement``,
-    ``family``, ``probability`` and ``similarity`` of each paragraph that the
-    classifier assigns to a licence family with more than the calibrated
-    probability and of which a template of that family confirms it: at least
-    ``confirm`` of the template's word pairs occur.  Null and empty texts hold
-    no statement; repeated rows repeat theirs.  Other columns are ignored.
+    """Licence statements in the lines of every document, wrapped ones included.
+
+    Returns ``doc_id``, ``paragraph`` (number of its first line, from 0),
+    ``statement``, ``family``, ``probability`` and ``similarity`` of each line
+    or run of lines that the classifier assigns to a licence family with more
+    than the calibrated probability and of which a template of that family
+    confirms it: at least ``confirm`` of the template's word pairs occur.
+    Null and empty texts hold no statement; repeated rows repeat theirs.
+    Other columns are ignored.
     """
     model, families, threshold = train_classifier(docs.sparkSession)
-    paragraphs = (
-        docs.filter(has_cue(text_col)).select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("paragraph", "statement"))
-        .filter(has_cue("statement"))
-        .withColumn("ngrams", ngrams(words(F.col("statement"))))
-    )
+    paragraphs = line_runs(docs, id_col, text_col).withColumn("ngrams", ngrams(words(F.col("statement"))))
     chance = vector_to_array("probability")
     scored = model.transform(_vectors(paragraphs)).select(
-        "doc_id", "paragraph", "statement", "ngrams",
+        "row", "doc_id", "paragraph", "n_lines", "statement", "ngrams",
         F.element_at(F.array(*map(F.lit, families)), F.col("prediction").cast("int") + 1).alias("family"),
         F.array_max(chance).alias("probability"),
     )
     likely = stored(scored.filter((F.col("family") != UNKNOWN) & (F.col("probability") > threshold)), "statements")
     share = lambda t: F.size(F.array_intersect(t, F.col("ngrams"))) / F.size(t)
-    return (
+    confirmed = (
         likely.join(stored(template_pairs(docs.sparkSession), "templates"), "family")
         .withColumn("similarity", F.array_max(F.transform("templates", share)))
         .filter(F.col("similarity") >= confirm)
-        .select("doc_id", "paragraph", "statement", "family", "probability", "similarity")
     )
+    return best_runs(confirmed).select("doc_id", "paragraph", "statement", "family", "probability", "similarity")
 
 
 def document_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -5,6 +5,7 @@ All texts, turns, vectors and pages here are made up for the tests.
 
 import os
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -131,6 +132,26 @@ def test_license_scan_names_families_only_for_statements(spark):
     assert {r.doc_id: r.families for r in rows} == {1: ["mit"], 2: [], 3: [], 4: [], 5: ["apache", "gpl"]}
 
 
+def test_license_headers_wrapped_over_lines_are_found(spark):
+    mit = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+        "files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, "
+        "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the "
+        "Software is furnished to do so, subject to the following conditions:"
+    )
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met:"
+    )
+    gpl = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
+        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    )
+    texts = [(10 * i + k, f"Intro.\n\n{textwrap.fill(t, width)}\n\nThe end.") for i, t in enumerate((mit, bsd, gpl)) for k, width in enumerate((70, 80))]
+    rows = license_scan.document_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.families, r.n_statements) for r in rows} == {i: ([("mit", "bsd", "gpl")[i // 10]], 1) for i, _ in texts}
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     rng = random.Random(4)
     letters = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "éèàçabij"}
