@@ -70,34 +70,37 @@ def linked_lines(ids: list[int], texts: list[str], similarity: float) -> Iterato
             apart = rest
 
 
-def corpus_lines(docs: DataFrame, min_chars: int, id_col: str, text_col: str) -> DataFrame:
-    """``doc_id``, ``line`` (number from 0), ``line_text`` and its hash ``id`` for lines that count."""
+def corpus_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id``, ``line`` (number from 0), ``line_text`` and its hash ``id`` for lines with a letter or digit."""
     lines = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("line", "line_text"))
-    return lines.filter(F.length(F.trim("line_text")) >= min_chars).withColumn("id", F.xxhash64("line_text"))
+    return lines.filter(F.col("line_text").rlike(r"[\p{L}\p{N}]")).withColumn("id", F.xxhash64("line_text"))
 
 
 def fuzzy_line_groups(
-    docs: DataFrame, similarity: float = 0.8, min_chars: int = 20, per_cell: int = 200, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, similarity: float = 0.8, per_cell: int = 200, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Group the lines of all documents that are equal or nearly so.
 
     Returns ``doc_id``, ``line``, ``keeper_doc``, ``keeper_line`` and
-    ``kept`` for every line of at least ``min_chars`` characters (never under
-    ``SHINGLE``); shorter ones, such as brackets and bare headings, repeat by
-    nature and are left alone.  Lines are linked if the Jaccard similarity of
-    their character shingles is at least ``similarity``; of each linked group
+    ``kept`` for every line with a letter or digit; others, such as brackets
+    and rules, say nothing that could repeat.  Lines are linked if they are
+    equal or the Jaccard similarity of their character shingles, which lines
+    under ``SHINGLE`` characters lack, is at least ``similarity``; of each group
     the first line, by ``doc_id`` and line number, is the keeper.  Null texts
     have no lines; a repeated row repeats its lines, which share their
     verdict.  Equal lines are recognised by a 64-bit hash.
     """
-    lines = corpus_lines(docs, max(min_chars, SHINGLE), id_col, text_col)
+    lines = corpus_lines(docs, id_col, text_col)
     kind = dict(lines.dtypes)["doc_id"]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                keys = band_keys(batch.column(3).to_pylist())
-                bands = pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), BANDS).cast(pa.list_(pa.int64()))
+                texts = batch.column(3).to_pylist()
+                long = [len(t) >= SHINGLE for t in texts]
+                keys = band_keys([t for t, has in zip(texts, long) if has]) if any(long) else np.empty(0, np.int64)
+                ends = np.cumsum([0, *long], dtype=np.int32) * np.int32(BANDS)
+                bands = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel()))
                 yield pa.RecordBatch.from_arrays([*batch.columns[:3], bands], ["id", "doc_id", "line", "bands"])
 
     signed = lines.select("id", "doc_id", "line", "line_text").mapInArrow(sign, f"id long, doc_id {kind}, line int, bands array<long>")

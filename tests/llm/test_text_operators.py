@@ -125,6 +125,12 @@ def test_fuzzy_lines_keep_the_first_of_each_group(spark, docs):
     assert fuzzy_lines.fuzzy_line_groups(docs.limit(0)).count() == 0
 
 
+def test_short_lines_are_grouped_too(spark):
+    texts = [(1, "Menu\n今天天气很好我们去公园散步\nok"), (2, "Menu\nNew\n今天天气很好我们去公园散步"), (3, "ok\nok\n---\n---")]
+    left = fuzzy_lines.drop_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in left} == {1: texts[0][1], 2: "New", 3: "---\n---"}
+
+
 def test_license_scan_names_families_only_for_statements(spark):
     texts = [(1, "Intro.\nReleased under the MIT License."), (2, "He lost his driving license and a permission slip."), (3, None), (4, "")]
     texts += [(5, "licensed under the apache license, version 2.0\nThis work is licensed under the GNU General Public License, version 3.")]
