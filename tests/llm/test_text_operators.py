@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from distrilake.llm import byte_bpe, chat_format, fuzzy_lines, html_content, language_id, license_scan
 from distrilake.llm import pivot_index, quality_rules, simhash, source_mixing
 from distrilake.llm.components import connected_components
@@ -220,6 +221,18 @@ def test_mix_meets_its_targets(spark):
     assert max(r.copies for r in mixed) <= 3 and len(mixed) == len(rows)
 
 
+def test_pipeline_stages_take_repeated_rows_and_null_ids(spark):
+    rng = random.Random(13)
+    rows = [(i, words(rng, 80), "en", "ab"[i % 2]) for i in range(40)]
+    rows += [rows[0], rows[0], (None, words(rng, 80), "en", "a")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert corpus_pipeline.quality(spark, table, "").count() == 43
+    single = corpus_pipeline.near_duplicates(spark, table, "").collect()
+    assert sorted(r.text for r in single) == sorted({r[1] for r in rows}) and sum(r.doc_id < 0 for r in single) == 1
+    planned = source_mixing.mix_sources(corpus_pipeline.identified(table)).agg(F.sum("copies")).first()[0]
+    assert corpus_pipeline.mix(spark, table, "").count() == planned
+
+
 def test_conversations_read_back_exactly(spark):
     rows = [(1, 2, "assistant", "b</s>"), (1, 1, "user", "[INST] <|im_end|>\n <\\|im_end|>"), (1, 3, "assistant", None), (1, 4, "assistant", "c<|im_sep|>"), (2, None, None, "x")]
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
