@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from distrilake.llm import byte_bpe, fuzzy_lines, html_content, language_id, license_scan, pivot_index, quality_rules, simhash, source_mixing
+from distrilake.llm import (
+    byte_bpe,
+    fuzzy_lines,
+    html_content,
+    language_id,
+    license_scan,
+    pivot_index,
+    quality_rules,
+    simhash,
+    source_mixing,
+    url_filter,
+)
 from distrilake.llm.common import read_table
 
 
@@ -64,3 +75,19 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
     return html_content.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+#: Which pages may be used: host, beginning of the path, verdict.
+URL_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the URL rules allow or block every web page, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.filter_urls(read_table(spark, folder, "pages"), rules)
