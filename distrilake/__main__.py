@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import importlib
 
-JOB_MODULES = ("medallion", "ingest", "quality", "star", "kpis", "reconcile", "governance", "reports")
+JOB_MODULES = ("medallion", "ingest", "quality", "star", "kpis", "reconcile", "governance", "reports", "planning", "refresh")
 
 
 def find_job(name: str):

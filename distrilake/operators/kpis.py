@@ -29,10 +29,22 @@ def month_of(col: str = "fecha") -> F.Column:
     return F.trunc(F.col(col), "month")
 
 
+def per_invoice(sales: DataFrame, *keys: str | F.Column) -> DataFrame:
+    """Amount and units per ``keys``, invoice and customer.
+
+    Counting distinct invoices and customers copies every row for each count
+    and grouping, so lines are added up before.
+    """
+    return sales.groupBy(*keys, "id_factura", "cliente").agg(F.sum("valor").alias("valor"), F.sum("cantidad").alias("cantidad"))
+
+
 def sales_by_region(sales: DataFrame) -> DataFrame:
-    """Amount, units, invoices and customers per region (NULL region a group)."""
-    return sales.groupBy("region").agg(
-        _money_sum().alias("amount"),
+    """Amount, units, invoices and customers per region (NULL region a group).
+
+    The amount has the wider type of a sum, which the whole history of a region needs.
+    """
+    return per_invoice(sales, "region").groupBy("region").agg(
+        F.sum("valor").cast("decimal(28,2)").alias("amount"),
         _units_sum().alias("units"),
         F.count_distinct("id_factura").alias("invoices"),
         F.count_distinct("cliente").alias("customers"),
@@ -127,7 +139,7 @@ def monthly_close_by_line(sales: DataFrame) -> DataFrame:
     """
     keys = ["month", "linea_negocio", "departamento"]
     sets = [keys, ["month", "linea_negocio"], ["month"]]
-    grouped = sales.withColumn("month", month_of()).groupingSets(sets, *keys).agg(
+    grouped = per_invoice(sales, month_of().alias("month"), *keys[1:]).groupingSets(sets, *keys).agg(
         F.grouping_id().alias("_g"),
         _money_sum().alias("amount"),
         _units_sum().alias("units"),

@@ -120,18 +120,6 @@ def current_accounts(history: DataFrame) -> DataFrame:
     ).select(*CRM_FLAT_COLUMNS, "versions")
 
 
-def merge_account_versions(history: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Add a batch of flat CRM rows to the version history (idempotent).
-
-    The history keeps one row per (crm_id, actualizado), so replaying a
-    batch or applying an older one after a newer one changes nothing.
-    """
-    rows = batch.select(*CRM_FLAT_COLUMNS)
-    if history is not None:
-        rows = history.select(*CRM_FLAT_COLUMNS).unionByName(rows)
-    return rows.dropDuplicates(["crm_id", "actualizado"])
-
-
 # --- customer matching ------------------------------------------------------
 
 MAX_NAME_DISTANCE = 3

@@ -260,3 +260,36 @@ def receivables_aging(invoices: DataFrame, payments: DataFrame, as_of=None) -> D
         pesos(owed & late.isNull()).alias("no_due_date"),
         pesos(~owed, -1).alias("credit"),
     )
+
+
+def executives_in_charge(versions: DataFrame, matches: DataFrame, days: DataFrame) -> DataFrame:
+    """For each ``cliente`` and ``fecha`` in ``days``, the account executive in charge on that day.
+
+    That is the one of the latest account version saved until the day's end.
+    Versions and days are brought into one order per customer, and each day
+    takes the last executive before it, so versions are never paired with days.
+    """
+    saved = F.struct("actualizado", F.col("crm_id"))
+    changes = versions.join(matches.filter(F.col("cliente").isNotNull()), "crm_id").groupBy("cliente", F.to_date("actualizado").alias("fecha")).agg(
+        F.max_by("ejecutivo", saved).alias("ejecutivo")
+    )
+    asked = days.select("cliente", "fecha", F.lit(None).cast("string").alias("ejecutivo"), F.lit(True).alias("asked"))
+    until = Window.partitionBy("cliente").orderBy("fecha", "asked").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    line = changes.withColumn("asked", F.lit(False)).unionByName(asked)
+    return line.withColumn("ejecutivo", F.last("ejecutivo", ignorenulls=True).over(until)).filter("asked").drop("asked")
+
+
+def executive_sales_credit(loaded: DataFrame, versions: DataFrame, matches: DataFrame) -> DataFrame:
+    """Sales per month and account executive in charge of the customer on the day of sale.
+
+    ``versions`` are all saved versions of CRM accounts and ``matches`` their
+    ERP customers.  Sales of customers without an executive that day form a
+    group of their own.
+    """
+    charge = executives_in_charge(versions, matches, loaded.select("cliente", "fecha").distinct())
+    invoices = loaded.groupBy("cliente", "fecha", "id_factura").agg(F.sum("valor").alias("valor"))
+    return invoices.join(charge, ["cliente", "fecha"], "left").groupBy(F.trunc("fecha", "month").alias("month"), "ejecutivo").agg(
+        F.sum("valor").cast("decimal(28,2)").alias("amount"),
+        F.count_distinct("id_factura").alias("invoices"),
+        F.count_distinct("cliente").alias("customers"),
+    )

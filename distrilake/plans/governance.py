@@ -6,6 +6,7 @@ import datetime as dt
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 from distrilake.operators import governance, kpis
@@ -48,7 +49,7 @@ def regional_sales_for_user(spark: SparkSession, folder: str, user: str = DEFAUL
     try:
         f = Facts(spark, folder)
         view = kpis.sales_by_region(governance.filter_by_entitlement(f.sales, f.grants, user))
-        view, obs = counted(view, "served")
+        view, obs = counted(view.withColumn("amount", F.col("amount").cast("decimal(18,2)")), "served")
         write_parquet(view, path)
         rows = rows_of(obs)
     except Exception:

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from distrilake.operators import kpis, star
+from distrilake.operators import star
 from distrilake.operators.cleaning import clean_sales
-from distrilake.operators.reconcile import current_accounts, flatten_crm, merge_account_versions
+from distrilake.operators.reconcile import current_accounts, flatten_crm
 from distrilake.plans.common import as_text, counted, log, restore_types, rows_of
 from distrilake.plans.facts import Facts
+from distrilake.plans.star import store_sales_and_deliveries
 from distrilake.sources.database import read_jdbc
 from distrilake.sources.feeds import FEED_SCHEMAS, read_feed
 from distrilake.sources.files import (
@@ -26,7 +27,8 @@ from distrilake.sources.files import (
     write_parquet,
     write_partitioned,
 )
-from distrilake.sources.lake import Lake, escape_partition, path_exists
+from distrilake.sources.lake import Lake, escape_partition, path_exists, source_id
+from distrilake.sources.catalog import append_load, create_view, forget_other_kind
 
 SOURCES = ("ventas_raw", "entregas_gps", "movimientos_inventario", "cuentas_crm")
 
@@ -73,20 +75,19 @@ def write_by_load_date(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def write_silver_history(spark: SparkSession, raw: DataFrame) -> tuple[str, T.StructType]:
-    """Clean each export file's rows and keep them under ``load_id=<archivo>``.
+def write_silver_history(spark: SparkSession, raw: DataFrame, path: str) -> T.StructType:
+    """Clean each export file's rows and keep them under ``<path>/load_id=<archivo>``.
 
     A load that is already kept is never written again, whatever ``raw`` holds
-    for it.  Returns the history's path and its row schema.
+    for it.  Returns the history's row schema.
     """
-    path = Lake(spark).silver("ventas_history")
     silver = clean_sales(raw).withColumnRenamed("archivo", "load_id")
     schema = silver.schema
     if path_exists(spark, path):
         kept = spark.read.schema(schema).parquet(path).select("load_id").distinct()
         silver = silver.join(kept, "load_id", "left_anti").select(*schema.names)
     write_partitioned(silver, path, "load_id")
-    return path, schema
+    return schema
 
 
 SILVER_HISTORY_COLUMNS = (
@@ -112,9 +113,13 @@ def read_silver_load(spark: SparkSession, path: str, load_id: str, schema: T.Str
 
 
 def silver_load_history(spark: SparkSession, folder: str, load_id: str | None = None) -> DataFrame:
-    """Keep silver per load id and read back one load (default: the latest file)."""
+    """Keep silver per load id and read back one load (default: the latest file).
+
+    Each export folder has a history of its own.
+    """
     raw = read_feed(spark, folder, "ventas_raw")
-    path, schema = write_silver_history(spark, raw)
+    path = Lake(spark).for_source("silver", "ventas_history", folder)
+    schema = write_silver_history(spark, raw, path)
     if load_id is None:
         load_id = raw.agg(F.max("archivo")).first()[0] or ""
     return read_silver_load(spark, path, load_id, schema)
@@ -175,62 +180,16 @@ def land_crm_accounts(spark: SparkSession, folder: str, json_path: str | None =
     return spark.read.parquet(path)
 
 
-class CurrentAccounts:
-    """Current CRM accounts over an append-only history of saved versions.
+def upsert_crm_accounts(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Merge the CRM export into the accounts table; the latest saved version of each account counts.
 
-    ``apply`` appends only the (crm_id, actualizado) versions never seen
-    before, under ``history/snap=<id>``, and moves the snapshot pointer; the
-    current table is the latest version per account among the history up
-    to the snapshot.  Replaying a batch, or an older batch after a newer
-    one, appends nothing and changes no current row.
+    ``table`` names the catalog table that keeps all saved versions, one
+    partition per load; by default each export folder feeds its own.  Loading
+    a batch again, or an older one after a newer one, changes nothing.
     """
-
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = spark
-        self.root = (root or Lake(spark).silver("crm_accounts")).rstrip("/")
-
-    def _latest(self) -> str | None:
-        try:
-            row = self.spark.read.text(f"{self.root}/_current").first()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-        return None if row is None else row.value
-
-    def _history_schema(self) -> T.StructType:
-        flat = flatten_crm(self.spark.createDataFrame([], FEED_SCHEMAS["cuentas_crm"]))
-        return T.StructType(flat.schema.fields + [T.StructField("snap", T.StringType())])
-
-    def history(self) -> DataFrame | None:
-        snap = self._latest()
-        if snap is None:
-            return None
-        saved = self.spark.read.schema(self._history_schema()).parquet(f"{self.root}/history")
-        return saved.filter(F.col("snap") <= snap).drop("snap")
-
-    def current(self) -> DataFrame | None:
-        history = self.history()
-        return None if history is None else current_accounts(history)
-
-    def apply(self, batch: DataFrame) -> DataFrame:
-        previous = self.history()
-        versions = merge_account_versions(None, batch)
-        if previous is not None:
-            versions = versions.join(previous.select("crm_id", "actualizado"), ["crm_id", "actualizado"], "left_anti")
-        snap = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        latest = self._latest()
-        if latest is not None and snap <= latest:
-            raise RuntimeError(f"snapshot id {snap} does not sort after {latest}")
-        write_parquet(versions, f"{self.root}/history/snap={snap}")
-        self.spark.createDataFrame([(snap,)], "value string").coalesce(1).write.mode("overwrite").text(f"{self.root}/_current")
-        return self.current()
-
-
-def upsert_crm_accounts(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
-    """Merge the CRM export into the current-accounts table (one per export folder by default)."""
-    root = table_root or Lake(spark).for_source("silver", "crm_accounts", folder)
-    return CurrentAccounts(spark, root).apply(flatten_crm(read_feed(spark, folder, "cuentas_crm")))
+    table = table or f"lake.cuentas_crm_{source_id(folder)}"
+    append_load(spark, table, flatten_crm(read_feed(spark, folder, "cuentas_crm")))
+    return current_accounts(spark.table(table))
 
 
 def silver_csv_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,41 +213,40 @@ def sales_feed_inferred(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "column string, inferred_type string")
 
 
-KPI_VIEWS = (
-    ("ww_ventas_region", False),
-    ("ww_cumplimiento_ruta", False),
-    ("ww_stock", True),
-)
+#: Dashboard views over the stored facts: the rows of ``sales_by_region`` and ``delivery_compliance_by_route``.
+KPI_VIEWS = {
+    "ww_ventas_region": """
+        SELECT region, CAST(sum(valor) AS decimal(28,2)) AS amount, sum(cantidad) AS units,
+               count(DISTINCT id_factura) AS invoices, count(DISTINCT cliente) AS customers
+        FROM dw.fact_ventas GROUP BY region""",
+    "ww_cumplimiento_ruta": """
+        SELECT ruta, count(*) AS invoices, count_if(coalesce(on_time, false)) AS on_time,
+               count_if(coalesce(on_time, false)) / count(*) AS on_time_rate
+        FROM dw.fact_entregas WHERE attempt = 1 GROUP BY ruta""",
+}
 
 
-def publish_view(spark: SparkSession, df: DataFrame, name: str, materialized: bool = False) -> DataFrame:
-    """Expose ``df`` under ``name`` for SQL readers and return the published relation.
-
-    A plain view is a temporary view over the lazy plan, recomputed on each
-    read; a materialized one is written once under the lake's ``views`` zone
-    and registered as a catalog table over that folder.
-    """
-    if materialized:
-        spark.catalog.dropTempView(name)
-        df.write.mode("overwrite").option("path", Lake(spark).path("views", name)).saveAsTable(name)
-    else:
-        df.createOrReplaceTempView(name)
+def publish_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the lake's ``views`` zone and make it what SQL readers find under ``name``."""
+    forget_other_kind(spark, name, view=False)
+    df.write.mode("overwrite").option("path", Lake(spark).path("views", name)).saveAsTable(name)
     return spark.table(name)
 
 
 def publish_kpi_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the dashboard views (``ww_stock`` materialized) and report their sizes."""
-    f = Facts(spark, folder)
-    metrics = {
-        "ww_ventas_region": kpis.sales_by_region(f.sales),
-        "ww_cumplimiento_ruta": kpis.delivery_compliance(f.route_events, "ruta"),
-        "ww_stock": star.stock_status(f.movements),
-    }
+    """Publish the dashboard views for all sessions of the catalog and report their sizes.
+
+    The views of sales and deliveries follow the stored facts, whatever
+    updates these; here they are stored from an export folder first.
+    ``ww_stock`` is written as a table.
+    """
+    store_sales_and_deliveries(spark, folder)
+    published = {name: create_view(spark, name, query) for name, query in KPI_VIEWS.items()}
+    published["ww_stock"] = publish_table(spark, star.stock_status(Facts(spark, folder).movements), "ww_stock")
     sizes = None
-    for name, materialized in KPI_VIEWS:
-        view = publish_view(spark, metrics[name], name, materialized)
+    for name, view in published.items():
         size = view.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("view_name"), F.lit(materialized).alias("materialized"), "rows"
+            F.lit(name).alias("view_name"), F.lit(name == "ww_stock").alias("materialized"), "rows"
         )
         sizes = size if sizes is None else sizes.unionByName(size)
     return sizes

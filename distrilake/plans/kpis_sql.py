@@ -6,7 +6,7 @@ _FS = f"({FACT_SALES_SQL}) AS fs"
 _RE = f"({ROUTE_EVENTS_SQL}) AS re"
 
 SALES_BY_REGION = f"""
-SELECT region, CAST(sum(valor) AS DECIMAL(18,2)) AS amount, CAST(sum(cantidad) AS BIGINT) AS units,
+SELECT region, CAST(sum(valor) AS DECIMAL(28,2)) AS amount, CAST(sum(cantidad) AS BIGINT) AS units,
        count(DISTINCT id_factura) AS invoices, count(DISTINCT cliente) AS customers
 FROM {_FS} GROUP BY region
 """

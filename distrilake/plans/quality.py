@@ -3,12 +3,8 @@ column-level views of each cleaning rule."""
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from distrilake.functions import (
     blank_to_null,
@@ -19,18 +15,12 @@ from distrilake.functions import (
     to_int,
 )
 from distrilake.operators.cleaning import clean_sales, dedup_rows, quarantine, with_reject_reasons
-from distrilake.operators.star import (
-    LOADED_SALES_COLUMNS,
-    current_version_rows,
-    invoice_of,
-    invoice_versions_seen,
-    one_row_per_line,
-    type_loaded_sales,
-)
+from distrilake.operators.star import load_sales_rows
 from distrilake.plans.common import counted, log, rows_of
 from distrilake.sources.feeds import FEED_SCHEMAS, read_feed
 from distrilake.sources.files import write_parquet
-from distrilake.sources.lake import Lake, path_exists
+from distrilake.sources.lake import Lake, source_id
+from distrilake.sources.catalog import LOAD_ID, append_load, loads_table
 
 # --- quarantine and gate ----------------------------------------------------
 
@@ -91,110 +81,51 @@ def quality_gate(spark: SparkSession, folder: str, threshold: float = 0.98) -> D
 
 
 class SalesTable:
-    """The sales table as one dataset per load, read through the latest commit.
-
-    A load writes the raw rows of invoice versions never seen before, with the
-    rules they fail, under ``loads/<id>``.  It takes effect when one small file
-    under ``commits`` names all loads that make up the table; a load that
-    stops earlier leaves nothing that is ever read.  The table is the valid
-    rows of each invoice's latest version, so a load writes in proportion to
-    its batch, and a replay or an older file loaded late changes nothing.
-    """
+    """The sales table over a catalog table of landed rows, one partition per load.
 
-    ROWS = T.StructType([*FEED_SCHEMAS["ventas_raw"].fields, T.StructField("reasons", T.ArrayType(T.StringType()))])
+    A load only appends its batch.  The table is the valid rows of each
+    invoice's latest landed version, found by aggregation when it is read, so
+    replays, older files loaded late, versions split over several loads and
+    loads that overlap all give the same table.
+    """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
-        self.root = (root or Lake(spark).gold("sales")).rstrip("/")
-
-    def loads(self) -> list[str]:
-        """The loads that make up the table, oldest first."""
-        commits = f"{self.root}/commits"
-        if not path_exists(self.spark, commits):
-            return []
-        lines = self.spark.read.option("recursiveFileLookup", "true").text(commits)
-        named = lines.select(F.split("value", " ").alias("part")).select(F.col("part")[0].alias("at"), F.col("part")[1].alias("load"))
-        latest = named.groupBy("at").agg(F.sort_array(F.collect_list("load")).alias("loads")).orderBy(F.desc("at")).first()
-        return latest["loads"] if latest else []
-
-    def _rows(self, loads: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.ROWS).parquet(*[f"{self.root}/loads/{load}" for load in loads])
-
-    def _current(self, loads: list[str], among: list[str]) -> DataFrame:
-        """Rows of ``loads`` that belong to the latest version of their invoice in ``among``."""
-        return current_version_rows(self._rows(loads), invoice_versions_seen(self._rows(among)))
-
-    def table(self) -> DataFrame | None:
-        """The current sales lines, or None before the first load."""
-        loads = self.loads()
-        return self._lines(self._current(loads, loads)) if loads else None
-
-    def rejects(self) -> DataFrame | None:
-        """Raw current rows that fail a rule, with its name, or None before the first load."""
-        loads = self.loads()
-        return self._current(loads, loads).filter(F.size("reasons") > 0) if loads else None
-
-    @staticmethod
-    def _lines(rows: DataFrame) -> DataFrame:
-        return one_row_per_line(type_loaded_sales(rows.filter(F.size("reasons") == 0))).select(*LOADED_SALES_COLUMNS)
-
-    def _new_id(self, loads: list[str]) -> str:
-        new = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-        if loads and new <= loads[-1]:
-            raise RuntimeError(f"load id {new} does not sort after {loads[-1]}")
-        return new
-
-    def _commit(self, at: str, loads: list[str]) -> None:
-        """Make ``loads`` the table: one new file, which readers see whole or not at all."""
-        lines = self.spark.createDataFrame([(f"{at} {load}",) for load in loads], "value string")
-        lines.coalesce(1).write.text(f"{self.root}/commits/{at}")
-
-    def compact(self) -> str | None:
-        """Write the current version of every invoice as one load that replaces all others.
-
-        Reads then no longer grow with the number of loads.  Rejected rows are
-        kept, so an older version of their invoice never comes back.
-        """
-        loads = self.loads()
-        if not loads:
-            return None
-        new = self._new_id(loads)
-        self._current(loads, loads).write.parquet(f"{self.root}/loads/{new}")
-        self._commit(new, [new])
-        return new
+        self.name = name
+
+    def table(self) -> DataFrame:
+        """The current sales lines."""
+        return load_sales_rows(loads_table(self.spark, self.name, FEED_SCHEMAS["ventas_raw"]))
+
+    def rejects(self) -> DataFrame:
+        """Every raw row loaded so far that fails a rule, with the rules' names."""
+        schema = with_reject_reasons(self.spark.createDataFrame([], FEED_SCHEMAS["ventas_raw"])).schema
+        return loads_table(self.spark, f"{self.name}_rejects", schema).drop(LOAD_ID).distinct()
 
     def load(self, batch_raw: DataFrame, gate_threshold: float | None = None) -> dict:
-        """Apply a raw batch; returns its id and how many of its rows are now loaded and rejected.
+        """Append a raw batch, and its rejected rows to the reject table; returns the row counts of both.
 
         With ``gate_threshold`` the batch's clean rate is checked first and a
         failing batch loads nothing.
         """
         if gate_threshold is not None:
             require_gate(gate(batch_raw, clean_sales(batch_raw), gate_threshold))
-        loads = self.loads()
-        new = self._new_id(loads)
-        batch = dedup_rows(batch_raw).withColumn("_invoice", invoice_of())
-        if loads:
-            seen = self._rows(loads).select(invoice_of().alias("_invoice"), "recibido").distinct()
-            batch = batch.join(seen, ["_invoice", "recibido"], "left_anti")
-        with_reject_reasons(batch).select(*self.ROWS.names).write.parquet(f"{self.root}/loads/{new}")
-        self._commit(new, [*loads, new])
-        own = self._current([new], [*loads, new])
-        report = {
-            "snapshot": new, "appended": self._lines(own).count(), "rejected": own.filter(F.size("reasons") > 0).count()
-        }
+        rejects, rejected = counted(quarantine(batch_raw)[1], "rejected")
+        append_load(self.spark, f"{self.name}_rejects", rejects)
+        rows, landed = counted(batch_raw, "landed")
+        load = append_load(self.spark, self.name, rows)
+        report = {"load": load, "landed": rows_of(landed), "rejected": rows_of(rejected)}
         log.info("load_sales: %s", report)
         return report
 
 
-def load_sales(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
+def load_sales(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Load the sales export into the sales table; latest invoice versions win.
 
-    ``table_root`` names the table to load into; by default each export
-    folder feeds its own table, so reruns of one folder are replays.
+    ``table`` names the catalog table to load into; by default each export
+    folder feeds its own, so reruns of one folder are replays.
     """
-    root = table_root or Lake(spark).for_source("gold", "sales", folder)
-    target = SalesTable(spark, root)
+    target = SalesTable(spark, table or f"lake.ventas_{source_id(folder)}")
     target.load(read_feed(spark, folder, "ventas_raw"))
     return target.table()
 
@@ -288,13 +219,3 @@ def duplicate_feed_report(spark: SparkSession, folder: str, tables=REPORTED_FEED
         F.when(F.col("rows") > 0, repeated / F.col("rows")).cast("double").alias("repeated_share"),
     )
 
-
-
-def compact_sales(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
-    """Compact the sales table fed from ``folder`` into a single load.
-
-    Meant to run on a schedule; afterwards reads skip every earlier load.  Returns the (unchanged) current table.
-    """
-    target = SalesTable(spark, table_root or Lake(spark).for_source("gold", "sales", folder))
-    target.compact()
-    return target.table()

@@ -11,6 +11,7 @@ from distrilake.operators.joins import enrich_deliveries
 from distrilake.operators.warehouse import fact_deliveries
 from distrilake.plans.common import counted, log, new_run_id, rows_of
 from distrilake.plans.facts import Facts
+from distrilake.sources.catalog import forget_other_kind
 from distrilake.sources.files import write_parquet
 from distrilake.sources.lake import Lake
 
@@ -108,6 +109,7 @@ def store_table(spark: SparkSession, df: DataFrame, name: str) -> None:
     out, obs = counted(df, name)
     write_parquet(out, path)
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{lake.warehouse(schema)}'")
+    forget_other_kind(spark, name, view=False)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
     log.info("%s: %d rows stored", name, rows_of(obs))

@@ -67,6 +67,10 @@ CARTERA_FACTURAS = _schema(
     ("documento_id", L), ("id_factura", S), ("cliente", S), ("emision", DT), ("vence", DT),
     ("valor_centavos", L),
 )
+MOVIMIENTOS_CRUCE = _schema(
+    ("movimiento_id", L), ("cod_inventario", S), ("bodega", S), ("fecha", DT),
+    ("cantidad", I), ("tipo", S), ("lote", S), ("registrado", TS),
+)
 PAGOS_CLIENTES = _schema(
     ("pago_id", L), ("documento_id", L), ("fecha", DT), ("valor_centavos", L), ("medio", S)
 )
@@ -84,6 +88,7 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
     "lineas_entregadas": LINEAS_ENTREGADAS,
     "cartera_facturas": CARTERA_FACTURAS,
     "pagos_clientes": PAGOS_CLIENTES,
+    "movimientos_cruce": MOVIMIENTOS_CRUCE,
 }
 
 

@@ -55,6 +55,12 @@ def escape_partition(value: str) -> str:
     return "".join(f"%{ord(ch):02X}" if ch in special else ch for ch in value)
 
 
+def source_id(folder: str) -> str:
+    """A short digest that stands for an export folder, from its absolute path."""
+    where = folder if "://" in folder else os.path.abspath(folder)
+    return hashlib.sha1(where.rstrip("/").encode()).hexdigest()[:16]
+
+
 class Lake:
     """Paths of the zones of one lake root.
 
@@ -91,13 +97,10 @@ class Lake:
     def for_source(self, zone: str, table: str, folder: str) -> str:
         """A table fed from one export folder: ``<zone>/<table>/source=<id>``.
 
-        The id is a short stable digest of the folder's absolute path, so two
-        export folders never share state while rerunning one folder keeps
+        Two export folders never share state, while rerunning one folder keeps
         using its own table.
         """
-        where = folder if "://" in folder else os.path.abspath(folder)
-        digest = hashlib.sha1(where.rstrip("/").encode()).hexdigest()[:16]
-        return self.path(zone, table, f"source={digest}")
+        return self.path(zone, table, f"source={source_id(folder)}")
 
     def scratch(self, name: str) -> str:
         """A new folder name under the lake for one run's intermediate data."""

@@ -33,8 +33,8 @@ ROW_DIGEST = "_row_digest"
 
 
 def row_digest(columns: list[str]) -> F.Column:
-    """SHA-256 of a row's values; NULL and empty text give different digests."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+    """SHA-256 of a row's values in full; NULL and empty text give different digests."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in columns])), 256)
 
 
 def use_disk_state(spark: SparkSession) -> None:

@@ -9,10 +9,13 @@ from distrilake.plans import (
     kpis_sql,
     medallion,
     medallion_sql,
+    planning,
+    planning_sql,
     quality,
     quality_sql,
     reconcile,
     reconcile_sql,
+    refresh,
     star,
     star_sql,
 )
@@ -93,4 +96,9 @@ CASES = {
     "daily_stock_snapshot": (star.daily_stock_snapshot, star_sql.DAILY_STOCK_SNAPSHOT),
     "invoice_delivery_status": (kpis.invoice_delivery_status, kpis_sql.INVOICE_DELIVERY_STATUS),
     "receivables_by_executive": (reconcile.receivables_by_executive, reconcile_sql.RECEIVABLES_BY_EXECUTIVE),
+    "refresh_cycle": (refresh.refresh_cycle, planning_sql.REFRESH_CYCLE),
+    "executive_sales_credit": (planning.executive_sales_credit, planning_sql.EXECUTIVE_SALES_CREDIT),
+    "depot_transfer_balance": (planning.depot_transfer_balance, planning_sql.DEPOT_TRANSFER_BALANCE),
+    "stock_age_by_lot": (planning.stock_age_by_lot, planning_sql.STOCK_AGE_BY_LOT),
+    "vehicle_trips": (planning.vehicle_trips, planning_sql.VEHICLE_TRIPS),
 }

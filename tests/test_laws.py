@@ -4,11 +4,15 @@ made-up rows."""
 import datetime as dt
 import os
 import shutil
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
 
 import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from distrilake.operators import kpis, reconcile, star
@@ -16,6 +20,7 @@ from distrilake.operators.cleaning import clean_sales, dedup_rows, quarantine
 from distrilake.operators.joins import enrich_deliveries, join_counts
 from distrilake.plans import governance, ingest, medallion, quality
 from distrilake.plans.facts import Facts
+from distrilake.sources.catalog import append_load
 from distrilake.sources.feeds import VENTAS_RAW, read_feed
 
 T0 = dt.datetime(2026, 1, 5, 8, 0)
@@ -58,8 +63,13 @@ def _table_rows(table):
     return sorted(tuple(r) for r in table.table().collect())
 
 
-def test_load_sales_replays_change_nothing(spark, scratch):
-    target = quality.SalesTable(spark, f"{scratch}/sales")
+def sales_table(spark):
+    """An empty sales table of its own."""
+    return quality.SalesTable(spark, f"lake.ventas_test_{uuid.uuid4().hex}")
+
+
+def test_load_sales_replays_change_nothing(spark):
+    target = sales_table(spark)
     first = spark.createDataFrame(
         [sale("FAC1", 1, at=T1), sale("FAC1", 2, at=T1), sale(" FAC2", 1, at=T1), sale("FAC3", 1, at=T1)], VENTAS_RAW
     )
@@ -73,48 +83,59 @@ def test_load_sales_replays_change_nothing(spark, scratch):
     )
     target.load(first)
     report = target.load(second)
-    assert report["rejected"] == 1
+    assert (report["landed"], report["rejected"]) == (3, 1)
     state = _table_rows(target)
     assert [(r[0], r[1], r[5]) for r in state] == [("FAC1", 1, 5), ("FAC2", 1, 2)]
-    first_load = target.loads()[0]
-    replay = target.load(second)
-    assert (replay["appended"], replay["rejected"]) == (0, 0)
-    assert _table_rows(target) == state
-    target.load(first)
-    assert _table_rows(target) == state
-    assert target.loads()[0] == first_load
-    base = target.compact()
-    assert _table_rows(target) == state
-    assert target.loads() == [base] and all(f"loads/{base}" in f for f in target.table().inputFiles())
-    target.load(first)
-    target.load(second)
-    assert _table_rows(target) == state
+    for batch in (second, first):
+        target.load(batch)
+        assert _table_rows(target) == state
+    assert [(r.id_factura, r.reasons) for r in target.rejects().collect()] == [("FAC3", ["fecha"])]
+
+
+def test_a_version_split_over_two_loads_is_whole(spark):
+    target = sales_table(spark)
+    for line in (1, 2):
+        target.load(spark.createDataFrame([sale("FAC1", line, at=T1)], VENTAS_RAW))
+    assert [r[:2] for r in _table_rows(target)] == [("FAC1", 1), ("FAC1", 2)]
 
 
-@pytest.mark.parametrize("stop", ["write", "commit"])
-def test_a_stopped_load_or_compaction_loses_nothing(spark, scratch, monkeypatch, stop):
+def test_overlapping_loads_keep_each_others_rows(spark):
+    target = sales_table(spark)
+    target.load(spark.createDataFrame([sale("FAC0", 1)], VENTAS_RAW))
+    batches = [spark.createDataFrame([sale(f"FAC{i}", 1)], VENTAS_RAW) for i in range(1, 7)]
+    with ThreadPoolExecutor(len(batches)) as pool:
+        list(pool.map(target.load, batches))
+    assert [r[0] for r in _table_rows(target)] == [f"FAC{i}" for i in range(7)]
+
+
+@pytest.mark.parametrize("stop", ["rows", "partition"])
+def test_a_stopped_load_adds_nothing_and_can_run_again(spark, monkeypatch, stop):
     first = spark.createDataFrame([sale("FAC1", 1, at=T1)], VENTAS_RAW)
     failing = spark.createDataFrame([sale("FAC2", 1, at=T1), sale("FAC1", 1, cantidad="9", at=T2)], VENTAS_RAW)
-    other = spark.createDataFrame([sale("FAC3", 1, at=T1)], VENTAS_RAW)
-    target = quality.SalesTable(spark, f"{scratch}/sales")
+    target = sales_table(spark)
     target.load(first)
+    before, plain_sql = _table_rows(target), type(spark).sql
 
-    def broken(*_):
-        raise OSError("stopped")
+    def broken(*args, **_):
+        if stop == "rows" or "ADD IF NOT EXISTS" in args[1]:
+            raise OSError("stopped")
+        return plain_sql(*args)
 
-    for work in (lambda: target.load(failing), target.compact):
-        before = _table_rows(target)
-        with monkeypatch.context() as patch:
-            if stop == "commit":
-                patch.setattr(quality.SalesTable, "_commit", broken)
-            else:
-                patch.setattr("pyspark.sql.readwriter.DataFrameWriter.parquet", broken)
-            with pytest.raises(OSError):
-                work()
-        assert _table_rows(target) == before
-    target.load(other)
-    assert target.load(failing)["appended"] == 2
-    assert [(r[0], r[5]) for r in _table_rows(target)] == [("FAC1", 9), ("FAC2", 2), ("FAC3", 2)]
+    with monkeypatch.context() as patch:
+        patch.setattr(*((DataFrameWriter, "parquet") if stop == "rows" else (type(spark), "sql")), broken)
+        with pytest.raises(OSError):
+            target.load(failing)
+    assert _table_rows(target) == before
+    target.load(failing)
+    assert [(r[0], r[5]) for r in _table_rows(target)] == [("FAC1", 9), ("FAC2", 2)]
+
+
+def test_a_new_session_finds_the_loads(spark):
+    target = sales_table(spark)
+    target.load(spark.createDataFrame([sale("FAC1", 1)], VENTAS_RAW))
+    state = _table_rows(target)
+    spark.sql(f"DROP TABLE {target.name}")  # what a session without a metastore starts with
+    assert _table_rows(target) == state
 
 
 def test_smallest_integer_of_units_loads(spark):
@@ -141,18 +162,20 @@ def test_load_sales_keeps_one_row_per_line(spark):
     assert len(table) == 1 and str(table[0].valor) == "7.01" and table[0].producto == "PRD 0"
 
 
-def test_crm_merge_is_idempotent(spark, scratch):
+def test_crm_merge_is_idempotent(spark):
     # Made-up CRM account versions for this test.
     schema = "crm_id string, nombre string, nit string, cartera double, ejecutivo string, email string, telefono string, actualizado timestamp_ntz"
     a = spark.createDataFrame([("A1", "Tienda 1", None, 1.0, "Ana", None, None, T0), ("A1", "Tienda Uno 1", None, 2.0, "Ana", None, None, T1)], schema)
     b = spark.createDataFrame([("A1", "Tienda 1 SAS", None, 3.0, "Ana", None, None, T2), ("B2", "Otro 2", None, None, "Luis", None, None, T0)], schema)
-    accounts = ingest.CurrentAccounts(spark, f"{scratch}/crm")
-    accounts.apply(b)
-    accounts.apply(a)
-    once = sorted(tuple(r) for r in accounts.current().collect())
-    accounts.apply(a)
-    accounts.apply(b)
-    assert sorted(tuple(r) for r in accounts.current().collect()) == once
+    table = f"lake.cuentas_test_{uuid.uuid4().hex}"
+
+    def rows_after(*batches):
+        for batch in batches:
+            append_load(spark, table, batch)
+        return sorted(tuple(r) for r in reconcile.current_accounts(spark.table(table)).collect())
+
+    once = rows_after(b, a)
+    assert rows_after(a, b) == once
     assert [(r[0], r[1], r[-1]) for r in once] == [("A1", "Tienda 1 SAS", 3), ("B2", "Otro 2", 1)]
 
 
@@ -316,21 +339,37 @@ def test_quality_gate_is_strict(spark, clean, passed):
             quality.require_gate(result)
 
 
-def test_failed_gate_stops_loading(spark, data_dir, scratch):
+def test_failed_gate_stops_loading(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     with pytest.raises(quality.QualityGateError):
         medallion.end_to_end_load(spark, folder, "gated", gate_threshold=0.9999)
     assert not os.path.exists(medallion.Lake(spark).gold("load_id=gated", "deliveries_enriched"))
-    target = quality.SalesTable(spark, f"{scratch}/sales")
+    target = sales_table(spark)
     with pytest.raises(quality.QualityGateError):
         target.load(read_feed(spark, folder, "ventas_raw"), gate_threshold=0.9999)
-    assert target.table() is None
+    assert target.table().isEmpty()
     assert medallion.end_to_end_load(spark, folder, "gated", gate_threshold=0.9).count() > 0
 
 
-def test_silver_history_reads_one_load(spark, data_dir):
+def test_silver_history_is_kept_per_export_folder(spark, scratch):
+    for folder, invoice in (("a", "FAC1"), ("b", "FAC2")):
+        spark.createDataFrame([sale(invoice, 1)], VENTAS_RAW).write.parquet(f"{scratch}/{folder}/ventas_raw.parquet")
+    found = [ingest.silver_load_history(spark, f"{scratch}/{folder}").collect() for folder in ("a", "b", "a")]
+    assert [[r.id_factura for r in rows] for rows in found] == [["FAC1"], ["FAC2"], ["FAC1"]]
+
+
+def test_regional_amounts_may_pass_the_limit_of_one_line(spark):
+    line = "fecha date, id_factura string, cliente string, region string, valor decimal(18,2), cantidad int"
+    rows = [(None, f"F{i}", "C", "NORTE", Decimal("9999999999999999.99"), 1) for i in range(3)]
+    found = kpis.sales_by_region(spark.createDataFrame(rows, line))
+    assert found.schema["amount"].dataType.simpleString() == "decimal(28,2)"
+    assert tuple(found.first()) == ("NORTE", Decimal("29999999999999999.97"), 3, 3, 1)
+
+
+def test_silver_history_reads_one_load(spark, data_dir, scratch):
     raw = read_feed(spark, os.path.join(data_dir, "sf0.001"), "ventas_raw")
-    path, schema = ingest.write_silver_history(spark, raw)
+    path = f"{scratch}/history"
+    schema = ingest.write_silver_history(spark, raw, path)
     load = raw.agg(F.min("archivo")).first()[0]
     one = ingest.read_silver_load(spark, path, load, schema)
     assert one.inputFiles() and all(f"load_id={load}" in f for f in one.inputFiles())
@@ -489,11 +528,3 @@ def test_fact_sales_keeps_rows_and_amount(spark, data_dir):
     fact = f.sales.agg(F.count(F.lit(1)), F.sum("valor")).first()
     assert tuple(loaded) == tuple(fact)
     assert f.sales.select("id_factura", "linea").distinct().count() == fact[0]
-
-
-def test_compaction_job_keeps_the_table(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.001")
-    before = sorted(map(tuple, quality.load_sales(spark, folder).collect()), key=repr)
-    after = sorted(map(tuple, quality.compact_sales(spark, folder).collect()), key=repr)
-    assert after == before
-    assert sorted(map(tuple, quality.load_sales(spark, folder).collect()), key=repr) == before

@@ -5,6 +5,8 @@ import os
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from distrilake.plans.ingest import publish_table
+from distrilake.sources.catalog import create_view
 from distrilake.sources.files import read_csv_strings, read_json, write_csv, write_csv_single, write_partitioned
 
 
@@ -68,14 +70,14 @@ def test_row_counts_and_preview(spark):
     assert [tuple(r) for r in preview(df, 3, ["k"]).collect()] == [(None, "a"), (1, "a"), (1, "b")]
 
 
-def test_publish_view_plain_and_materialized(spark):
-    from distrilake.plans.ingest import publish_view
-
-    df = spark.createDataFrame([(1,), (2,)], "x int")
-    assert publish_view(spark, df, "tmp_plain_view").count() == 2
-    assert publish_view(spark, df, "tmp_saved_view", materialized=True).count() == 2
-    assert spark.catalog.tableExists("tmp_saved_view")
-    assert spark.sql("SELECT sum(x) FROM tmp_saved_view").first()[0] == 3
+def test_views_outlive_the_session_that_made_them(spark):
+    create_view(spark, "kept_view", "SELECT id FROM range(2)")
+    publish_table(spark, spark.range(3), "kept_table")
+    other = spark.newSession()
+    assert (other.table("kept_view").count(), other.table("kept_table").count()) == (2, 3)
+    create_view(spark, "kept_table", "SELECT 1 AS id")
+    publish_table(spark, spark.range(4), "kept_view")
+    assert (other.table("kept_view").count(), other.table("kept_table").count()) == (4, 1)
 
 
 def test_inventory_ranges_hold_each_id_once_and_spread(spark, scratch):

@@ -96,3 +96,11 @@ def test_late_events_are_dropped_from_closed_windows(spark, scratch):
     land(spark, [event(3, D(2026, 1, 3, 10, 30), D(2026, 1, 6, 9)), event(4, D(2026, 1, 5, 9, 0), D(2026, 1, 5, 9, 1))], ENTREGAS_GPS, f"{scratch}/landing/0003")
     out = run().orderBy("window_start").collect()
     assert [(r.window_start, r.deliveries) for r in out] == [(D(2026, 1, 3, 10), 1), (D(2026, 1, 4, 12), 1)]
+
+
+def test_rows_a_microsecond_apart_are_not_repeats(spark, scratch):
+    # Made-up sales lines for this test.
+    rows = [("FAC1", "1", "2026-01-04", "PRD 1", "CLIENTE 1", "2", "10.00", "V001", None, "a.csv", dt.datetime(2026, 1, 5, 8, 0, 0, us)) for us in (1, 2, 2)]
+    spark.createDataFrame(rows, VENTAS_RAW).write.parquet(f"{scratch}/landing/0")
+    assert jobs.refresh_sales_incremental(spark, f"{scratch}/landing", f"{scratch}/silver", f"{scratch}/cp").count() == 2
+    assert [r.kept for r in jobs.sales_stream_by_file(spark, f"{scratch}/landing", f"{scratch}/files").collect()] == [2]
