@@ -5,7 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,165 +13,246 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Elements whose content is no text of the page.
-SILENT = "script style template noscript title textarea select option button svg iframe object canvas audio video datalist".split()
+#: Elements that hold raw text up to their end tag, none of it text of the page.
+RAW = "script style template noscript title textarea iframe".split()
+#: Controls and drawings, whose text is left out.  One that is not closed ends where a block begins or ends.
+SILENT = set("select option optgroup button svg canvas object audio video datalist".split())
 #: Elements that start a new block of text.
 BLOCK = set(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements, and words in class, id or role, that say what a part of a page is for.
+#: Elements, and words in class, id or role, that state what a part of a page is for.
 CONTENT_TAGS, CHROME_TAGS = {"article", "main"}, {"nav", "footer", "aside", "form", "menu", "dialog"}
-CONTENT_WORDS = set("article content main post entry story body text".split())
 CHROME_WORDS = set(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "disqus footer form gdpr header login masthead menu modal nav navbar navigation newsletter notice notification pagination pager popup "
-    "promo promotion related reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "disqus footer gdpr login modal nav navbar navigation newsletter notice notification pagination pager popup promo promotion "
+    "related reply replies respond share sharing sidebar signup social sponsor sponsored subscribe".split()
 )
-#: Those that also say so of an article or of what encloses one; others, as in "has-sidebar", may only describe the layout.
+#: Those that also say so of what encloses an article; others, as in "has-sidebar", may only describe the layout.
 ASIDE_WORDS = set("comment comments disqus promo promotion related replies reply respond sponsor sponsored".split())
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>|<(?P<silent>" + "|".join(SILENT) + r")(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=silent)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*(?:>|\Z)",
-    re.S | re.I,
-)
-ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+#: Words that only hint at it: parts of articles have such names too.
+CONTENT_HINTS = set("article content main post entry story body text".split())
+CHROME_HINTS = set("form header masthead menu search toolbar widget".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-#: What markup that names its purpose counts for, against the classifier's log odds.
-MARKUP = 6.0
+TAG_NAME = re.compile(r"[a-zA-Z][^\s/>]*")
+ATTRIBUTE = re.compile(r"[\s/]*(?:(?P<end>>)|(?P<name>[^\s/>][^\s/>=]*)(?:\s*=\s*(?:(?P<quote>[\"'])|(?P<value>[^\s>]*)))?)")
+RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in RAW}
+#: Log odds of content before any page was seen: constant, length, share of links, full stop, heading, commas,
+#: place on the page, copyright sign, what the markup states and what it hints at.
+PRIOR = np.array([-1.5, 0.4, -3.0, 1.0, 1.0, 0.3, 0.0, -2.0, 5.0, 1.0])
+MARKUP = slice(8, 10)
+#: The text counts for so much at most, so that it does not overrule what the markup states.
+TEXT_LIMIT = 3.0
+SAMPLE_BLOCKS = 50_000
 #: Cost of telling neighbours apart, less with each element between them.
 ADJACENT, SIBLING = 1.0, 0.5
 
 
+@dataclass
+class Tag:
+    """A start or end tag, the text before it, and the words of its class, id and role."""
+
+    before: str
+    name: str
+    closes: bool = False
+    empty: bool = False
+    names: frozenset[str] = frozenset()
+
+
 @dataclass
 class Text:
     """One block of text and where it stands."""
 
     words: str
     path: tuple[int, ...]  #: numbers of the elements around it, from the root
-    purpose: int  #: 1 content, -1 page furniture, 0 not said by the markup
+    markup: tuple[int, int]  #: what the markup states and hints: 1 content, -1 page furniture, 0 nothing
     linked: int  #: characters inside links
     heading: bool
 
 
-def purpose_of(tag: str, attributes: str, around: int, holds: bool) -> int:
-    """What an element says about its text, given what its parents said and whether it ``holds`` an article."""
-    if tag == "main":
-        return 1
-    if around < 0 or tag in CHROME_TAGS and not (tag == "form" and holds):
-        return -1
-    named = {w.lower() for m in ATTRIBUTE.finditer(attributes) for w in NAME_WORD.findall(m[2] or m[3] or m[4] or "")}
-    content = bool(named & CONTENT_WORDS)
-    chrome = named & (ASIDE_WORDS if holds or tag == "article" and content else CHROME_WORDS)
-    if chrome and not (content and around > 0) and tag not in ("body", "html"):
-        return -1
-    if tag == "header" and not holds:
-        return around or -1
-    return 1 if tag in CONTENT_TAGS or content and tag not in ("body", "html") else around
+def read_tags(page: str) -> Iterator[Tag]:
+    """The tags of a page in order, then one without a name for the text after the last.
+
+    Every character is read once, however tags, quotes and comments are
+    broken: each search starts where the last one ended.  A quote that is
+    never closed does not count as one.
+    """
+    last_quote = {quote: page.rfind(quote) for quote in "\"'"}
+    text = at = 0
+    while (at := page.find("<", at)) >= 0:
+        closes = page.startswith("/", at + 1)
+        name = TAG_NAME.match(page, at + 1 + closes)
+        if name is None:
+            if page[at + 1 : at + 2] not in ("!", "?", "/"):
+                at += 1  # a plain "<"
+                continue
+            comment = page.startswith("<!--", at)
+            end = page.find("-->" if comment else ">", at + 2)
+            yield Tag(page[text:at], "")
+            text = at = len(page) if end < 0 else end + (3 if comment else 1)
+            continue
+        tag, before, end, names, empty = name[0].lower(), page[text:at], name.end(), set(), False
+        while (part := ATTRIBUTE.match(page, end)) and not part["end"]:
+            value, end = part["value"] or "", part.end()
+            if part["quote"] and last_quote[part["quote"]] >= end:
+                close = page.index(part["quote"], end)
+                value, end = page[end:close], close + 1
+            if part["name"].lower() in ("class", "id", "role"):
+                names.update(w.lower() for w in NAME_WORD.findall(value))
+        if part:
+            empty, end = page[part.end() - 2] == "/", part.end()
+        else:
+            end = len(page)
+        if tag in RAW_END and not closes:
+            close = RAW_END[tag].search(page, end)
+            end = close.start() if close else len(page)
+        yield Tag(before, tag, closes, empty, frozenset(names))
+        text = at = end
+    yield Tag(page[text:], "")
+
+
+def markup_of(tag: Tag, around: tuple[int, int], holds: bool) -> tuple[int, int]:
+    """What an element states and hints about its text, given its parent's and whether it ``holds`` an article."""
+    stated, hinted = around
+    if tag.name == "main":
+        return 1, 0
+    if stated < 0 or tag.name in CHROME_TAGS and not (tag.name == "form" and holds):
+        return -1, hinted
+    if tag.name in ("html", "body"):
+        return around
+    content = bool(tag.names & CONTENT_HINTS)
+    if tag.names & (ASIDE_WORDS if holds or content else CHROME_WORDS):
+        return -1, hinted
+    if tag.name == "article":
+        return 1, 0
+    if not holds and (tag.names & CHROME_HINTS and not content or tag.name == "header"):
+        return stated, -1
+    return stated, 1 if content else hinted
 
 
 def text_blocks(page: str) -> list[Text]:
     """Blocks of text in page order: references decoded, white space made single."""
     blocks: list[Text] = []
+    around: list[int] = []  # number of the innermost element of each block
     stack: list[tuple[str, int]] = [("", 0)]
-    elements: list[tuple[str, str, int]] = [("", "", 0)]  # tag, attributes and parent by number
+    elements: list[tuple[Tag, int]] = [(Tag("", ""), 0)]  # with the parent's number
     holders: set[int] = set()  # numbers of the elements around an article
+    counts = dict.fromkeys(("a", "math", "article", "silent", "block"), 0)  # open elements of these kinds
     parts: list[str] = []
-    linked = links = 0
+    linked = 0
+
+    def kinds(name: str) -> list[str]:
+        return [k for k, is_one in (("silent", name in SILENT), ("block", name in BLOCK)) if is_one] + [name] * (name in counts)
 
     def finish() -> None:
         nonlocal linked
         if parts and (words := " ".join("".join(parts).split())):
             inner = [s for s in stack if s[0] in BLOCK or not s[0]]
-            blocks.append(Text(words, tuple(s[1] for s in inner), stack[-1][1], linked, inner[-1][0][:1] == "h" and inner[-1][0][1:].isdigit()))
+            blocks.append(Text(words, tuple(s[1] for s in inner), (0, 0), linked, inner[-1][0][:1] == "h" and inner[-1][0][1:].isdigit()))
+            around.append(stack[-1][1])
         parts.clear()
         linked = 0
 
-    def add(raw: str) -> None:
-        nonlocal linked
-        if raw:
-            parts.append(html.unescape(raw))
-            linked += len(raw) * (links > 0)
-
-    at = 0
-    for token in TOKEN.finditer(page):
-        add(page[at : token.start()])
-        at = token.end()
-        tag = (token["tag"] or "").lower()
-        if not tag:
+    def close(depth: int) -> None:
+        for name, _ in stack[depth:]:
+            for kind in kinds(name):
+                counts[kind] -= 1
+        del stack[depth:]
+
+    def innermost(fits: Callable[[str], bool]) -> int:
+        return next((d for d in range(len(stack) - 1, 0, -1) if fits(stack[d][0])), 0)
+
+    for tag in read_tags(page):
+        if tag.before and not counts["silent"]:
+            parts.append(html.unescape(tag.before))
+            linked += len(tag.before) * (counts["a"] > 0)
+        name = tag.name
+        if not name:
             continue
-        if tag in BLOCK:
+        if name in BLOCK:
             finish()
-        elif tag in ("br", "td"):
+            if counts["silent"]:
+                close(next(d for d, s in enumerate(stack) if s[0] in SILENT))
+        elif name == "br":
             parts.append(" ")
-        if token["close"]:
-            depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d][0] == tag), 0)
-            if depth and (tag in BLOCK or not any(s[0] in BLOCK for s in stack[depth:])):
-                links -= sum(s[0] == "a" for s in stack[depth:])
-                del stack[depth:]
-        elif tag not in VOID and not (token["attrs"].endswith("/") and any(s[0] == "math" for s in [*stack, (tag,)])):
-            if tag in BLOCK or tag == "a":
+        if tag.closes:
+            depth = innermost(lambda n: n == name or name not in BLOCK and n in BLOCK)
+            if depth and stack[depth][0] == name:
+                close(depth)
+        elif name not in VOID and name not in RAW_END and not (tag.empty and (name in ("math", "svg") or counts["math"] or counts["silent"])):
+            if name in BLOCK or name == "a":
                 # A paragraph ends where the next block begins, and with it what was left open in it.
-                depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d][0] in BLOCK), 0)
-                if tag in BLOCK and depth and (stack[depth][0] == "p" or stack[depth][0] == tag == "li"):
-                    links -= sum(s[0] == "a" for s in stack[depth:])
-                    del stack[depth:]
-            if tag in CONTENT_TAGS and not any(s[0] == "article" for s in stack) and purpose_of(tag, token["attrs"], 0, False) > 0:
+                depth = innermost(lambda n: n in BLOCK)
+                if name in BLOCK and depth and (stack[depth][0] == "p" or stack[depth][0] == name == "li"):
+                    close(depth)
+            if name in CONTENT_TAGS and not counts["article"] and markup_of(tag, (0, 0), False)[0] > 0:
                 holders.update(s[1] for s in stack)
-            elements.append((tag, token["attrs"], stack[-1][1]))
-            stack.append((tag, len(elements) - 1))
-            links += tag == "a"
-    add(page[at:])
+            elements.append((tag, stack[-1][1]))
+            stack.append((name, len(elements) - 1))
+            for kind in kinds(name):
+                counts[kind] += 1
     finish()
-    purposes = [0]
-    for number, (tag, attributes, parent) in enumerate(elements[1:], 1):
-        purposes.append(purpose_of(tag, attributes, purposes[parent], number in holders))
-    for block in blocks:
-        block.purpose = purposes[block.purpose]  # until here the number of the element around it
+    said = [(0, 0)]
+    for number, (tag, parent) in enumerate(elements[1:], 1):
+        said.append(markup_of(tag, said[parent], number in holders))
+    for block, number in zip(blocks, around):
+        block.markup = said[number]
     return blocks
 
 
 def features(blocks: list[Text]) -> np.ndarray:
-    """What the classifier sees of each block: its text, not its markup's names."""
+    """What the classifier sees of each block, in the order of ``PRIOR``."""
     n = len(blocks)
     rows = [
         (1.0, np.log1p(len(b.words)), min(1.0, b.linked / len(b.words)), b.words[-1] in ".!?…:\"'»”", b.heading,
-         sum(map(b.words.count, ",.;")) / len(b.words) * 20, i / n, "©" in b.words)
+         min(3.0, sum(map(b.words.count, ",.;")) / len(b.words) * 20), i / n, "©" in b.words, *b.markup)
         for i, b in enumerate(blocks)
     ]
-    return np.array(rows, float).reshape(n, 8)
+    return np.array(rows, float).reshape(n, len(PRIOR))
+
+
+def fit_weights(x: np.ndarray, content: np.ndarray) -> np.ndarray:
+    """Logistic regression that starts from, and is drawn to, the ``PRIOR``.
+
+    Each block counts twice, once without its markup, so that the text is
+    learnt as well where the markup alone would do.
+    """
+    plain = x.copy()
+    plain[:, MARKUP] = 0
+    x, y = np.concatenate([x, plain]), np.concatenate([content, content]).astype(float)
+    weights, balance = PRIOR.copy(), np.where(y > 0, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
+    for _ in range(25):
+        chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        slope = x.T @ (balance * (chance - y)) + 0.01 * len(y) * (weights - PRIOR)
+        curve = (x * (balance * chance * (1 - chance))[:, None]).T @ x + 0.01 * len(y) * np.eye(len(PRIOR))
+        weights -= np.linalg.solve(curve, slope)
+    return weights
 
 
 def train_weights(pages: DataFrame, sample_pages: int = 2000, id_col: str = "page_id", html_col: str = "html") -> np.ndarray:
-    """Logistic regression that tells content from page furniture by its text.
+    """Weights that tell content from page furniture, learnt from blocks whose markup states which they are.
 
-    Blocks whose markup names their purpose are the labelled rows, taken from
-    about ``sample_pages`` whole pages chosen by a hash of their id.  Tasks
-    return sums for each Newton step's start; without labelled blocks all
-    weights are zero.
+    They come from about ``sample_pages`` whole pages chosen by a hash of their
+    id; ``SAMPLE_BLOCKS`` of them at most reach the driver, each as a few
+    numbers.  Where the pages state only one kind, the weights stay the ``PRIOR``.
     """
-    total = max(1, pages.count())
-    ticket = F.pmod(F.xxhash64(id_col, F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
-    sample = pages.filter(ticket < sample_pages / total).select(html_col)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(b.purpose > 0, x) for p in batch.column(0) for bs in [text_blocks(p.as_py() or "")] for b, x in zip(bs, features(bs)) if b.purpose]
-            yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.bool_()), pa.array([f[1] for f in found], pa.list_(pa.float64()))], ["label", "x"])
+            for page in batch.column(0):
+                blocks = text_blocks(page.as_py() or "")
+                stated = [(b.markup[0] > 0, x) for b, x in zip(blocks, features(blocks)) if b.markup[0]]
+                yield pa.RecordBatch.from_arrays([pa.array([s[0] for s in stated], pa.bool_()), pa.array([s[1] for s in stated], pa.list_(pa.float64()))], ["label", "x"])
 
-    rows = sample.mapInArrow(label, "label boolean, x array<double>").toPandas()
-    weights = np.zeros(8)
+    total = max(1, pages.count())
+    ticket = F.pmod(F.xxhash64(id_col, F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
+    sample = pages.filter(ticket < sample_pages / total).select(html_col)
+    rows = sample.mapInArrow(label, "label boolean, x array<double>").orderBy(F.xxhash64("x"), "x").limit(SAMPLE_BLOCKS).toPandas()
     if rows["label"].nunique() < 2:
-        return weights
-    x, y = np.array(rows["x"].to_list()), rows["label"].to_numpy(float)
-    balance = np.where(y > 0, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
-    for _ in range(25):
-        chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (balance * (chance - y)) + 0.01 * len(y) * weights
-        curve = (x * (balance * chance * (1 - chance))[:, None]).T @ x + 0.01 * len(y) * np.eye(8)
-        weights -= np.linalg.solve(curve, slope)
-    return weights
+        return PRIOR
+    return fit_weights(np.array(rows["x"].to_list()), rows["label"].to_numpy())
 
 
 def minimum_cut(costs: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -233,12 +314,19 @@ def minimum_cut(costs: list[float], edges: list[tuple[int, int, float]]) -> list
                 break
 
 
+def block_costs(blocks: list[Text], weights: np.ndarray) -> np.ndarray:
+    """Log odds that each block is content, by its own text and markup."""
+    x = features(blocks)
+    markup = x[:, MARKUP] @ weights[MARKUP]
+    return np.clip(x @ weights - markup, -TEXT_LIMIT, TEXT_LIMIT) + markup
+
+
 def main_text(page: str | None, weights: np.ndarray) -> str:
     """The page's content blocks joined by blank lines; empty for a null page."""
     blocks = text_blocks(page) if page else []
     if not blocks:
         return ""
-    costs = np.clip(features(blocks) @ weights, -3, 3) + MARKUP * np.array([b.purpose for b in blocks])
+    costs = block_costs(blocks, weights)
     edges, last = [], {}
     for i, block in enumerate(blocks):
         if i:
@@ -255,9 +343,9 @@ def main_text(page: str | None, weights: np.ndarray) -> str:
 def extract_main_text(pages: DataFrame, sample_pages: int = 2000, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
     """``pages`` with ``html_col`` replaced by ``text``, the main text of each page.
 
-    Markup that names its purpose and a classifier of the text, trained on
-    such blocks, price each block as content or page furniture; a minimum cut
-    labels the blocks so that neighbours agree unless their prices say
+    A classifier of text and markup, trained on blocks whose elements state
+    what they are, prices each block as content or page furniture; a minimum
+    cut labels the blocks so that neighbours agree unless their prices say
     otherwise.  Whole pages are read.  Null, empty and text-free pages give an
     empty text; repeated rows are treated alike.  Other columns are kept,
     except one named ``text``.

@@ -263,12 +263,12 @@ def test_articles_inside_forms_and_layout_classes_are_kept():
         f"<body>{nav}<main><div class=has-sidebar>{article}</div></main></body>",
         f"<body><div class=modal-page>{nav}{article.replace('<article><h1>', '<main><h1>')}</main></div></body>",
     ):
-        assert html_content.main_text(page, np.zeros(8)) == "Title\n\nSome text."
+        assert html_content.main_text(page, html_content.PRIOR) == "Title\n\nSome text."
 
 
 def test_drawings_and_formulas_lose_no_text():
     page = "<article><p>One <svg width='1'/>two <math/>three <math><mi>x</mi><mspace/><mo>=</mo><mn>1</mn></math>.</p><svg><text>no</text></svg><p>Last.</p></article>"
-    assert html_content.main_text(page, np.zeros(8)) == "One two three x=1.\n\nLast."
+    assert html_content.main_text(page, html_content.PRIOR) == "One two three x=1.\n\nLast."
 
 
 def test_minimum_cut_equals_brute_force():
