@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from distrilake.functions import name_block, name_key, normalize_code, tax_id_digits
@@ -353,3 +353,25 @@ def receivables_by_executive(current: DataFrame, matches: DataFrame, loaded_sale
         "ejecutivo", "accounts", "receivables", "customers",
         F.coalesce(F.col("_sales"), F.lit(0).cast("decimal(18,2)")).alias("sales_amount"),
     )
+
+
+# --- crosswalk suggestions --------------------------------------------------
+
+
+def suggest_products(exits: DataFrame, sales: DataFrame, days: Column, top: int = 3) -> DataFrame:
+    """The products whose daily sales run most like a code's daily exits.
+
+    ``exits`` (cod_inventario, fecha, units) and ``sales`` (producto, fecha,
+    units) have one row per day with any; ``days`` is the number of all days.
+    The score is the correlation over all days.  Only products sold on a day
+    with exits are compared: others move against the code.
+    """
+    squares = lambda unit: (F.sum(unit).alias("s"), (days * F.sum(F.col(unit) * F.col(unit)) - F.sum(unit) * F.sum(unit)).alias("v"))
+    x = exits.groupBy("cod_inventario").agg(*squares("units"), F.count_if(F.col("units") > 0).alias("exit_days")).toDF("cod_inventario", "sx", "vx", "exit_days")
+    y = sales.groupBy("producto").agg(*squares("units")).toDF("producto", "sy", "vy")
+    both = exits.join(sales.withColumnRenamed("units", "sold"), "fecha").groupBy("cod_inventario", "producto").agg(F.sum(F.col("units") * F.col("sold")).alias("sxy"))
+    score = F.round((days * F.col("sxy") - F.col("sx") * F.col("sy")) / F.sqrt(F.col("vx")) / F.sqrt(F.col("vy")), 6)
+    scored = both.join(x, "cod_inventario").join(y, "producto").filter((F.col("vx") > 0) & (F.col("vy") > 0)).withColumn("score", score)
+    best = Window.partitionBy("cod_inventario").orderBy(F.desc("score"), "producto")
+    ranked = scored.filter("score > 0").withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
+    return ranked.select("cod_inventario", "rank", "producto", "score", "exit_days")

@@ -6,10 +6,12 @@ or ordered, so a hot customer, product or depot is combined on the map side.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from distrilake.functions import normalize_code
+from distrilake.functions import normalize_code, to_double, to_int
 from distrilake.operators.cleaning import with_reject_reasons
 from distrilake.operators.kpis import month_of
 from distrilake.operators.star import (
@@ -293,3 +295,43 @@ def executive_sales_credit(loaded: DataFrame, versions: DataFrame, matches: Data
         F.count_distinct("id_factura").alias("invoices"),
         F.count_distinct("cliente").alias("customers"),
     )
+
+
+#: Points at which two distributions are compared, and size of the sketches behind them.
+POINTS = 1024
+
+
+@F.pandas_udf("double")
+def greatest_gap(own: pd.Series, other: pd.Series) -> pd.Series:
+    """The greatest difference between the shares of values up to any number, from sorted quantiles."""
+
+    def gap(a: np.ndarray, b: np.ndarray) -> float:
+        x = np.concatenate([a, b])
+        return np.abs(np.searchsorted(a, x, "right") - np.searchsorted(b, x, "right")).max() / POINTS
+
+    return pd.Series([None if a is None or b is None else gap(a, b) for a, b in zip(own, other)], dtype="float64")
+
+
+def feed_drift(raw: DataFrame) -> DataFrame:
+    """How far the units and amounts of each export file are distributed unlike those of all earlier files.
+
+    ``drift`` is the greatest difference between the shares of values up to any
+    number.  Files are compared through quantile sketches of one size, merged
+    in the order of their names; the window that merges them holds one row per
+    file.
+    """
+    typed = {"cantidad": to_int("cantidad").cast("double"), "valor": to_double("valor")}
+    measures = F.array(*[F.struct(F.lit(name).alias("measure"), number.alias("value")) for name, number in typed.items()])
+    rows = raw.select("archivo", F.inline(measures))
+    value = F.when(~F.isnan("value"), F.col("value"))
+    files = rows.groupBy("archivo", "measure").agg(
+        F.count("*").alias("rows"), F.count(value).alias("readable"), F.kll_sketch_agg_double(value, POINTS).alias("own")
+    )
+    earlier = Window.partitionBy("measure").orderBy("archivo").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.withColumns({"before": F.kll_merge_agg_double("own", POINTS).over(earlier), "n_before": F.coalesce(F.sum("readable").over(earlier), F.lit(0))})
+    smaller = F.least("readable", "n_before")
+    steps = F.array(*[F.lit((i + 0.5) / POINTS) for i in range(POINTS)])
+    quantiles = [F.when(smaller > 0, F.kll_sketch_get_quantile_double(sketch, steps)) for sketch in ("own", "before")]
+    files = files.withColumn("drift", greatest_gap(*quantiles))
+    drifted = F.coalesce(F.col("drift") > 0.05 + 2 / F.sqrt(smaller), F.lit(False))
+    return files.select("archivo", "measure", "rows", "readable", "drift", drifted.alias("drifted"))

@@ -44,6 +44,11 @@ def sales_row_accounting(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sales_row_accounting(Facts(spark, folder).raw_sales)
 
 
+def feed_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Export files whose units or amounts are distributed unlike those of earlier files."""
+    return reports.feed_drift(Facts(spark, folder).raw_sales)
+
+
 def line_delivery_status(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each sales line was delivered in full, in part or not at all."""
     f = Facts(spark, folder)

@@ -6,10 +6,11 @@ import random
 import shutil
 from decimal import Decimal as D
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from distrilake.operators import planning, reports
+from distrilake.operators import planning, reconcile, reports
 from distrilake.plans import ingest, kpis, refresh, star
 from distrilake.plans import planning as jobs
 from distrilake.plans.facts import Facts
@@ -195,3 +196,38 @@ def test_cube_counts_within_five_percent_under_any_filter(spark, data_dir):
     months, lines = [dt.date(2025, 12, 1), dt.date(2026, 1, 1)], ["ASEO", "COSMETICOS"]
     some = sales.filter(F.col("month").isin(months) & F.col("linea_negocio").isin(lines))
     assert jobs.cube_totals(spark, months, lines).first().customers == pytest.approx(some.select("cliente").distinct().count(), rel=0.05)
+
+
+# --- feeds ------------------------------------------------------------------
+
+
+def test_a_file_with_shifted_amounts_stands_out(spark):
+    rng = np.random.default_rng(1)
+    lines = "archivo string, cantidad string, valor string"
+    usual = {f"f{i}": rng.lognormal(9, 1, 400).round(2) for i in range(6)}
+    usual["f4"] = usual["f4"] * 100  # a lost decimal sign
+    rows = [(name, str(i % 7), repr(float(v))) for name, values in usual.items() for i, v in enumerate(values)]
+    rows += [("f5", "12.0", "NaN"), ("f6", None, "x"), ("f2", "3", "1,5")]
+    found = {(r.archivo, r.measure): r for r in reports.feed_drift(spark.createDataFrame(rows, lines)).collect()}
+    assert [k for k, r in found.items() if r.drifted] == [("f4", "valor")]
+    assert tuple(found["f5", "cantidad"])[2:4] == (401, 400) and tuple(found["f6", "valor"])[2:] == (1, 0, None, False)
+    for i in range(1, 6):
+        own, before = np.sort(usual[f"f{i}"]), np.sort(np.concatenate([usual[f"f{k}"] for k in range(i)]))
+        at_all = np.concatenate([own, before])
+        gap = np.abs(np.searchsorted(own, at_all, "right") / len(own) - np.searchsorted(before, at_all, "right") / len(before)).max()
+        assert found[f"f{i}", "valor"].drift == pytest.approx(gap, abs=0.02)
+
+
+def test_products_are_suggested_by_correlation(spark):
+    rng = np.random.default_rng(2)
+    days, products = 60, 12
+    sold = rng.poisson(4, (products, days)) * (rng.random((products, days)) < 0.7)
+    left = np.array([sold[3] * 10, sold[8] + rng.poisson(1, days), np.full(days, 5), rng.poisson(3, days)])
+    table = lambda name, rows: spark.createDataFrame([(f"{name}{i:02}", day(d), float(u)) for i, r in enumerate(rows) for d, u in enumerate(r) if u], f"{'cod_inventario' if name == 'I' else 'producto'} string, fecha date, units double")
+    found = reconcile.suggest_products(table("I", left), table("P", sold), F.lit(days)).collect()
+    expected = []
+    for i, x in enumerate(left):
+        scores = sorted((-round(np.corrcoef(x, y)[0, 1], 6), p) for p, y in enumerate(sold)) if x.std() else []
+        expected += [(f"I{i:02}", rank, f"P{p:02}", -score, int((x > 0).sum())) for rank, (score, p) in enumerate(scores[:3], 1) if score < 0]
+    assert sorted(map(tuple, found)) == [pytest.approx(e) if isinstance(e, float) else e for e in expected]
+    assert expected[0][2] == "P03" and expected[3][2] == "P08"
