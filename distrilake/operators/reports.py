@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from distrilake.functions import normalize_code, to_double, to_int
 from distrilake.operators.cleaning import with_reject_reasons
@@ -301,7 +302,7 @@ def executive_sales_credit(loaded: DataFrame, versions: DataFrame, matches: Data
 POINTS = 1024
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def greatest_gap(own: pd.Series, other: pd.Series) -> pd.Series:
     """The greatest difference between the shares of values up to any number, from sorted quantiles."""
 
