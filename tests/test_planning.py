@@ -205,11 +205,11 @@ def test_a_file_with_shifted_amounts_stands_out(spark):
     rng = np.random.default_rng(1)
     lines = "archivo string, cantidad string, valor string"
     usual = {f"f{i}": rng.lognormal(9, 1, 400).round(2) for i in range(6)}
-    usual["f4"] = usual["f4"] * 100  # a lost decimal sign
+    usual["f5"] = usual["f5"] * 100  # a lost decimal sign
     rows = [(name, str(i % 7), repr(float(v))) for name, values in usual.items() for i, v in enumerate(values)]
     rows += [("f5", "12.0", "NaN"), ("f6", None, "x"), ("f2", "3", "1,5")]
     found = {(r.archivo, r.measure): r for r in reports.feed_drift(spark.createDataFrame(rows, lines)).collect()}
-    assert [k for k, r in found.items() if r.drifted] == [("f4", "valor")]
+    assert [k for k, r in found.items() if r.drifted] == [("f5", "valor")]
     assert tuple(found["f5", "cantidad"])[2:4] == (401, 400) and tuple(found["f6", "valor"])[2:] == (1, 0, None, False)
     for i in range(1, 6):
         own, before = np.sort(usual[f"f{i}"]), np.sort(np.concatenate([usual[f"f{k}"] for k in range(i)]))
