@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -141,19 +142,20 @@ def embedding_groups(
     missed only if it shares fewer than ``least_shared`` nearest pivots.
     Equal vectors are indexed once and count as linked copies.  Vectors that
     are null, empty, zero, or hold a null or non-finite component link with
-    nothing, as do those of another length than most.  Other columns are
-    ignored.
+    nothing.  Vectors of each length have an index of their own; lengths are
+    few.  Other columns are ignored.
     """
     rows = embeddings.select(F.col(id_col).alias("vec_id"), F.col(vector_col).cast("array<float>").alias("vector"))
     finite = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     good = F.coalesce(finite & F.exists("vector", lambda v: v != 0), F.lit(False))
-    usual = rows.filter(good).groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    good &= F.coalesce(F.size("vector") == (usual["length"] if usual else 0), F.lit(False))
     rows = rows.withColumn("good", good)
     distinct = stored(
         rows.filter("good").groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors"
     )
-    found = stored(embedding_links(distinct, similarity, pivots, nearest, least_shared, per_cell), "links")
+    lengths = [row[0] for row in distinct.select(F.size("vector")).distinct().collect()]
+    of_length = [distinct.filter(F.size("vector") == length) for length in lengths] or [distinct]
+    links = [embedding_links(vectors, similarity, pivots, nearest, least_shared, per_cell) for vectors in of_length]
+    found = stored(reduce(DataFrame.unionByName, links), "links")
     groups = connected_components(found.select("a", "b")).select("node", "component")
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     settled = distinct.join(counts, "node", "left").join(groups, "node", "left").select(

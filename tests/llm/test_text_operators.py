@@ -201,6 +201,13 @@ def test_links_inside_a_large_group_of_near_copies_are_found(spark):
         assert 0.99 * want <= found.agg(F.sum("n_links")).first()[0] <= want
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.1, 0.0]), (5, [0.0, 1.0, 0.0]), (6, [1.0])]
+    found = pivot_index.embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(1, 1, 1), (2, 1, 1), (3, 1, 3), (4, 1, 3), (5, 0, 5), (6, 0, 6)]
+    assert pivot_index.embedding_groups(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(9)
     rows = [(i, "w " * rng.randint(0, 60), rng.choice(["a", "a", "a", "b", "c", None])) for i in range(3000)] + [(9999, None, "a")]
