@@ -8,6 +8,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain, islice
 
 import numpy as np
@@ -30,6 +31,8 @@ NONE = np.iinfo(np.int64).max
 REMEMBERED = 800_000
 CHARS_AT_ONCE = 4_000_000
 LEAVES_AT_ONCE = 1 << 15
+#: So few pieces side by side are merged faster one after the other, on plain lists.
+FEW_PIECES = 32
 
 
 def byte_letters() -> dict[str, int]:
@@ -82,6 +85,11 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pair, self.ranks[at], NONE)
 
+    @cached_property
+    def rank_of(self) -> dict[int, int]:
+        """``ranks`` by pair, for single look-ups."""
+        return dict(zip(self.pairs.tolist(), self.ranks.tolist()))
+
 
 def merge_pieces(vocabulary: Vocabulary, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all pieces (of at least one byte each) end to end, and how many each has.
@@ -100,7 +108,8 @@ def merge_pieces(vocabulary: Vocabulary, pieces: list[bytes]) -> tuple[np.ndarra
         step = max(1, LEAVES_AT_ONCE // width)
         for at in range(start, end, step):
             part = [pieces[i] for i in order[at : min(at + step, end)].tolist()]
-            for out, found in zip((ids, counts), _merge_rows(vocabulary, part, width)):
+            merge = _merge_rows if len(part) > FEW_PIECES or width == 1 else _merge_each
+            for out, found in zip((ids, counts), merge(vocabulary, part, width)):
                 out.append(found)
     starts = np.concatenate(([0], np.cumsum(np.concatenate(counts))))
     return gather(np.concatenate(ids), starts, np.argsort(order))
@@ -163,6 +172,51 @@ def _merge_rows(vocabulary: Vocabulary, pieces: list[bytes], width: int) -> tupl
     return ids[keep], keep.sum(1)
 
 
+def _merge_each(vocabulary: Vocabulary, pieces: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """What ``_merge_rows`` gives, for a few pieces that may be very long."""
+    merged = [_merge_one(vocabulary, piece, width) for piece in pieces]
+    return np.array([*chain.from_iterable(merged)], np.int64), np.fromiter(map(len, merged), np.int64, len(merged))
+
+
+def _merge_one(vocabulary: Vocabulary, piece: bytes, width: int) -> list[int]:
+    first = vocabulary.first[np.frombuffer(piece, np.uint8)]
+    rank = vocabulary.rank(first[:-1], first[1:])
+    level = np.full(width, NONE)
+    level[: len(rank)] = np.where(rank == NONE, NONE, rank * width + np.arange(len(rank)))
+    levels = [level]
+    while len(level) > 1:
+        level = np.minimum(level[::2], level[1::2])
+        levels.append(level)
+    tree = np.concatenate([[NONE], *reversed(levels)]).tolist()
+    ids, n = first.tolist(), len(first)
+    before, after = list(range(-1, n - 1)), [*range(1, n), -1]
+    rank_of, result, none = vocabulary.rank_of, vocabulary.merged, NONE
+
+    def put(leaf: int, left: int, right: int) -> None:
+        """Rank the pair at ``leaf`` anew and repair the tree as far as that changes it."""
+        rank = rank_of.get(ids[left] << 32 | ids[right]) if right >= 0 else None
+        node, value = leaf + width, none if rank is None else rank * width + leaf
+        while tree[node] != value:
+            tree[node] = value
+            if node == 1:
+                break
+            value = min(value, tree[node ^ 1])
+            node >>= 1
+
+    while (best := tree[1]) != none:
+        rank, left = divmod(best, width)
+        right = after[left]
+        beyond = after[right]
+        ids[left], ids[right], after[left] = int(result[rank]), -1, beyond
+        put(right, right, -1)
+        put(left, left, beyond)
+        if beyond >= 0:
+            before[beyond] = left
+        if before[left] >= 0:
+            put(before[left], before[left], left)
+    return [i for i in ids if i >= 0]
+
+
 def gather(flat: np.ndarray, starts: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The slices ``index`` of ``flat`` (cut at ``starts``) end to end, and their lengths."""
     lengths = starts[index + 1] - starts[index]
