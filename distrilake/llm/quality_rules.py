@@ -172,8 +172,34 @@ def covariance_estimates(rows: DataFrame, features: list[str], spreads: list[flo
     return fits.groupBy("group").agg(best.alias("fit")).select("group", "fit.*")
 
 
+def blended_estimates(fits: DataFrame, sizes: DataFrame, peers: int) -> DataFrame:
+    """Each group's estimate, drawn towards that of the wider group around it.
+
+    ``fits`` is what ``covariance_estimates`` gives; ``sizes`` names every
+    ``own`` group, its ``wide`` group and its ``count`` of documents.  Mean and
+    covariance are averages of both estimates in which the wider one counts as
+    ``peers`` documents.  Returns ``own``, ``mean`` and ``precision``.
+    """
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            share = frame["count"].to_numpy(float) / (frame["count"].to_numpy(float) + peers)
+            mean, wide_mean = (np.array(frame[c].to_list()).reshape(len(frame), -1) for c in ("mean", "wide_mean"))
+            k = mean.shape[1]
+            cov, wide_cov = (np.linalg.inv(np.array(frame[c].to_list()).reshape(-1, k, k)) for c in ("precision", "wide_precision"))
+            precision = np.linalg.inv(share[:, None, None] * cov + (1 - share[:, None, None]) * wide_cov)
+            yield pd.DataFrame({
+                "own": frame["own"], "mean": list(share[:, None] * mean + (1 - share[:, None]) * wide_mean),
+                "precision": list(precision.reshape(-1, k * k)),
+            })
+
+    around = fits.toDF("wide", "wide_mean", "wide_precision")
+    pairs = sizes.join(fits.withColumnRenamed("group", "own"), "own").join(around, "wide")
+    columns = ["own", "count", "mean", "precision", "wide_mean", "wide_precision"]
+    return pairs.select(*columns).mapInPandas(run, "own string, mean array<double>, precision array<double>")
+
+
 def quality_outliers(
-    docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, min_group: int = 100,
+    docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, peers: int = 100,
     cutoff: float = CUTOFF, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source",
 ) -> DataFrame:
     """Judge every document by base rules and by its distance from its peers.
@@ -184,9 +210,10 @@ def quality_outliers(
     failed) and ``kept``.
 
     The ``FEATURES`` of documents that pass the base rules are compared with a
-    minimum-covariance-determinant estimate of their language and source, or
-    of their language where these have fewer than ``min_group`` such
-    documents.  Null languages and sources are values of their own; null and
+    minimum-covariance-determinant estimate of their language and source.  So
+    that a source with few documents does not only judge itself, the estimate
+    of the whole language takes part in it with the weight of ``peers``
+    documents; in a large source that hardly counts.  Null languages and sources are values of their own; null and
     empty texts fail the base rules; repeated rows are judged alike.  Other
     columns are not read.
     """
@@ -202,12 +229,8 @@ def quality_outliers(
         usable.withColumn("group", F.explode(F.array(wide, narrow))).select("group", *features), features, spreads
     )
     fits = stored(fits, "fits")
-    sizes = usable.groupBy("g0", "g1").count()
-    chosen = stored(
-        sizes.select(narrow.alias("own"), F.when(F.col("count") >= min_group, narrow).otherwise(wide).alias("group"))
-        .join(fits, "group").drop("group"),
-        "fits",
-    )
+    sizes = usable.groupBy("g0", "g1").count().select(narrow.alias("own"), wide.alias("wide"), "count")
+    chosen = stored(blended_estimates(fits, sizes, peers), "fits")
     x = [F.when(~F.col("base_failed"), F.expr(e)) for e, _ in FEATURES.values()]
     judged = rows.withColumn("own", narrow).join(chosen, "own", "left").withColumn("distance", _distance(x))
     return judged.select(
