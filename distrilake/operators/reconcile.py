@@ -332,6 +332,39 @@ def customer_duplicate_groups(erp: DataFrame, current: DataFrame, matches: DataF
     )
 
 
+def unified_customers(groups: DataFrame, customers: DataFrame, current: DataFrame, loaded_sales: DataFrame) -> DataFrame:
+    """One master record per business, from its ERP customers and CRM accounts.
+
+    ``groups`` is what ``customer_duplicate_groups`` gives.  Contact data are
+    those of the account saved last that has any.  Sales are summed per
+    customer code first; a code goes to the group of the first customer that
+    has it, and codes unknown to the ERP share one record without a group.
+    """
+    age = F.expr("TIMESTAMP_NTZ '2000-01-01 00:00:00' - actualizado")
+    newest = lambda value: F.min_by(value, F.when(F.col(value).isNotNull(), F.struct(age, "crm_id")))
+    members = groups.select("system", "id", "group_id")
+    erp = members.filter("system = 'erp'").join(customers.select(F.col("cliente").alias("id"), "nombre"), "id")
+    crm = members.filter("system = 'crm'").join(current.withColumn("id", F.col("crm_id")), "id")
+    businesses = erp.groupBy("group_id").agg(
+        F.array_sort(F.collect_list("id")).alias("customers"), F.min_by("nombre", "id").alias("_erp_name")
+    )
+    accounts = crm.groupBy("group_id").agg(
+        F.array_sort(F.collect_list("id")).alias("accounts"), F.min_by("nombre", "id").alias("_crm_name"),
+        newest("email").alias("email"), newest("telefono").alias("telefono"),
+        F.sum(F.when(~F.isnan("cartera"), F.col("cartera"))).alias("receivables"),
+    )
+    codes = erp.groupBy(normalize_code("id").alias("_code")).agg(F.min_by("group_id", "id").alias("group_id"))
+    sales = loaded_sales.groupBy(normalize_code("cliente").alias("_code")).agg(F.sum("valor").alias("_amount"), F.max("fecha").alias("_last"))
+    bought = sales.join(codes, "_code", "left").groupBy("group_id").agg(F.sum("_amount").alias("_amount"), F.max("_last").alias("last_purchase"))
+    none = F.array().cast("array<string>")
+    return businesses.join(accounts, "group_id", "full").join(bought, "group_id", "full").select(
+        "group_id", F.coalesce("_erp_name", "_crm_name").alias("nombre"),
+        F.coalesce("customers", none).alias("customers"), F.coalesce("accounts", none).alias("accounts"),
+        "email", "telefono", "receivables",
+        F.coalesce("_amount", F.lit(0)).cast("decimal(28,2)").alias("amount"), "last_purchase",
+    )
+
+
 def receivables_by_executive(current: DataFrame, matches: DataFrame, loaded_sales: DataFrame) -> DataFrame:
     """Per account executive: accounts, receivables and the matched customers' sales.
 

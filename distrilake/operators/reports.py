@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from distrilake.functions import normalize_code, to_double, to_int
-from distrilake.operators.cleaning import with_reject_reasons
+from distrilake.operators.cleaning import quarantine, with_reject_reasons
 from distrilake.operators.kpis import month_of
 from distrilake.operators.star import (
+    current_version_rows,
     distinct_events,
     distinct_movements,
     first_attempts,
@@ -251,7 +252,7 @@ def receivables_aging(invoices: DataFrame, payments: DataFrame, as_of=None) -> D
 
     def pesos(condition: Column, sign: int = 1) -> Column:
         cents = F.coalesce(F.sum(F.when(condition, F.col("_balance") * sign)), F.lit(0))
-        return (cents.cast("decimal(26,0)") * F.expr("0.01BD")).cast(TOTAL)
+        return _in_pesos(cents)
 
     return open_documents.groupBy("cliente").agg(
         pesos(owed).alias("outstanding"),
@@ -265,6 +266,81 @@ def receivables_aging(invoices: DataFrame, payments: DataFrame, as_of=None) -> D
     )
 
 
+def _in_pesos(cents: Column) -> Column:
+    return (cents.cast("decimal(26,0)") * F.expr("0.01BD")).cast(TOTAL)
+
+
+def order_to_cash(loaded: DataFrame, events: DataFrame, documents: DataFrame, payments: DataFrame) -> DataFrame:
+    """Every invoice from sale to delivery to payment in one row.
+
+    Each source is brought to one row per invoice before the joins, so that
+    repeated events or several documents and payments multiply nothing.
+    ``settled_on`` is the payment day from whose end on the payments so far
+    cover what is owed for good: a returned cheque reopens the invoice.
+    """
+    sales = loaded.groupBy("id_factura").agg(F.min("fecha").alias("sale_date"), F.sum("valor").cast(TOTAL).alias("sold"))
+    deliveries = events.groupBy(invoice_of().alias("id_factura")).agg(F.min("fecha_entrega").alias("delivered_at"))
+    documents = documents.select("documento_id", invoice_of().alias("id_factura"), "valor_centavos")
+    debts = documents.groupBy("id_factura").agg(F.sum("valor_centavos").alias("_owed"))
+    days = (
+        payments.dropDuplicates(["pago_id"]).select("documento_id", "fecha", F.col("valor_centavos").alias("_paid"))
+        .join(documents.select("documento_id", "id_factura"), "documento_id")
+        .groupBy("id_factura", "fecha").agg(F.sum("_paid").alias("_paid"))
+    )
+    in_order = Window.partitionBy("id_factura").orderBy("fecha")
+    followed = days.join(debts, "id_factura").withColumns({
+        "_short": F.sum("_paid").over(in_order) < F.col("_owed"), "_next": F.lead("fecha").over(in_order),
+    })
+    paid = followed.groupBy("id_factura").agg(
+        F.sum("_paid").alias("_paid"),
+        F.when(F.bool_or("_short"), F.max_by("_next", F.when(F.col("_short"), F.col("fecha")))).otherwise(F.min("fecha")).alias("settled_on"),
+    )
+    credit = debts.join(paid, "id_factura", "left").select(
+        "id_factura", _in_pesos(F.col("_owed")).alias("owed"), _in_pesos(F.coalesce("_paid", F.lit(0))).alias("paid"), "settled_on"
+    )
+    status = (
+        F.when(F.col("sold").isNull(), "no_sale").when(F.col("delivered_at").isNull(), "undelivered")
+        .when(F.col("paid") < F.col("owed"), "unpaid").otherwise("closed")
+    )
+    return sales.join(credit, "id_factura", "full").join(deliveries, "id_factura", "left").select(
+        "id_factura", "sale_date", "sold", "delivered_at", "owed", "paid", "settled_on", status.alias("status")
+    )
+
+
+def sales_restatements(raw: DataFrame) -> DataFrame:
+    """Each sales month's amount and invoices as known at the end of every month since.
+
+    The last version of an invoice that lands within a month stands until the
+    next month in which it is sent again.  Each version is therefore added once
+    and taken back once, and running sums over the few months give the figures;
+    no month rereads the sales of earlier ones.
+    """
+    landed = F.trunc("recibido", "month")
+    versions = raw.groupBy(invoice_of().alias("invoice"), landed.alias("since")).agg(F.max("recibido").alias("current"))
+    versions = versions.withColumn("until", F.lead("since").over(Window.partitionBy("invoice").orderBy("since")))
+    valid, _ = quarantine(current_version_rows(raw, versions.select("invoice", "current")))
+    lines = one_row_per_line(type_loaded_sales(valid), ("id_factura", "linea", "recibido"))
+    amounts = lines.groupBy(F.col("id_factura").alias("invoice"), F.col("recibido").alias("current"), F.trunc("fecha", "month").alias("month")).agg(
+        F.sum("valor").alias("amount")
+    )
+    steps = F.array(
+        F.struct(F.col("since").alias("known_at"), F.lit(1).alias("sign")), F.struct(F.col("until").alias("known_at"), F.lit(-1).alias("sign"))
+    )
+    changes = (
+        amounts.join(versions, ["invoice", "current"]).select("month", "amount", F.inline(steps)).filter("known_at IS NOT NULL")
+        .groupBy("month", "known_at").agg(F.sum(F.col("amount") * F.col("sign")).cast(TOTAL).alias("change"), F.sum("sign").alias("_more"))
+    )
+    last = raw.select(F.trunc(F.max("recibido"), "month").alias("last"))
+    every_month = F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("known_at")
+    months = changes.groupBy("month").agg(F.min("known_at").alias("first")).withColumn("last", last.scalar()).select("month", every_month)
+    so_far = Window.partitionBy("month").orderBy("known_at")
+    filled = months.join(changes, ["month", "known_at"], "left").withColumn("change", F.coalesce("change", F.lit(0).cast(TOTAL)))
+    return filled.select(
+        "month", "known_at", F.sum("change").over(so_far).cast(TOTAL).alias("amount"),
+        F.coalesce(F.sum("_more").over(so_far), F.lit(0)).cast("long").alias("invoices"), "change",
+    )
+
+
 def executives_in_charge(versions: DataFrame, matches: DataFrame, days: DataFrame) -> DataFrame:
     """For each ``cliente`` and ``fecha`` in ``days``, the account executive in charge on that day.
 

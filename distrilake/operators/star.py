@@ -52,13 +52,13 @@ def type_loaded_sales(valid: DataFrame) -> DataFrame:
     )
 
 
-def one_row_per_line(typed: DataFrame) -> DataFrame:
-    """One row per (invoice, line): greatest valor, then cantidad, then least producto and export file.
+def one_row_per_line(typed: DataFrame, keys: tuple[str, ...] = ("id_factura", "linea")) -> DataFrame:
+    """One row per ``keys``, the invoice and line: greatest valor, then cantidad, then least producto and export file.
 
     A single aggregation with a struct minimum, so a hot invoice is
     combined on the map side instead of being sorted in one task.
     """
-    rest = ["archivo", *(c for c in typed.columns if c not in ("id_factura", "linea", "valor", "cantidad", "producto", "archivo"))]
+    rest = ["archivo", *(c for c in typed.columns if c not in (*keys, "valor", "cantidad", "producto", "archivo"))]
     best = F.min(
         F.struct(
             (-F.col("valor")).alias("nv"),
@@ -69,8 +69,8 @@ def one_row_per_line(typed: DataFrame) -> DataFrame:
             F.col("cantidad"),
         )
     ).alias("b")
-    picked = typed.groupBy("id_factura", "linea").agg(best)
-    return picked.select(*[F.col(f"b.{c}").alias(c) if c not in ("id_factura", "linea") else F.col(c) for c in LOADED_SALES_COLUMNS])
+    picked = typed.groupBy(*keys).agg(best)
+    return picked.select(*[F.col(f"b.{c}").alias(c) if c not in keys else F.col(c) for c in LOADED_SALES_COLUMNS])
 
 
 def current_version_rows(batch: DataFrame, ledger: DataFrame) -> DataFrame:

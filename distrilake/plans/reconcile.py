@@ -10,6 +10,7 @@ from distrilake.operators import reconcile
 from distrilake.operators.star import code_mapping, distinct_movements
 from distrilake.plans.common import log
 from distrilake.plans.facts import Facts
+from distrilake.plans.star import store_table
 from distrilake.sources.files import write_parquet
 from distrilake.sources.lake import Lake
 
@@ -53,6 +54,14 @@ def crm_receivables_vs_sales(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.crm_receivables_vs_sales(f.current_crm, f.crm_matches, f.loaded_sales)
 
 
+def unified_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one master record per business as ``dw.clientes_unificados`` and return them."""
+    f = Facts(spark, folder)
+    groups = reconcile.customer_duplicate_groups(f.customers, f.current_crm, f.crm_matches)
+    store_table(spark, reconcile.unified_customers(groups, f.customers, f.current_crm, f.loaded_sales), "dw.clientes_unificados")
+    return spark.table("dw.clientes_unificados")
+
+
 def receivables_by_executive(spark: SparkSession, folder: str) -> DataFrame:
     """CRM receivables and matched customers' loaded sales per account executive."""
     f = Facts(spark, folder)

@@ -68,3 +68,14 @@ def receivables_aging(spark: SparkSession, folder: str, as_of=None) -> DataFrame
     write_parquet(aside, Lake(spark).silver("pagos_sin_documento"))
     log.info("receivables_aging: %d payments name no known document", rows_of(obs))
     return reports.receivables_aging(invoices, payments, as_of)
+
+
+def order_to_cash(spark: SparkSession, folder: str) -> DataFrame:
+    """Every invoice followed from sale to delivery to payment."""
+    f = Facts(spark, folder)
+    return reports.order_to_cash(f.loaded_sales, f.gps, f.feed("cartera_facturas"), f.feed("pagos_clientes"))
+
+
+def sales_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How each month's reported sales changed after its close."""
+    return reports.sales_restatements(Facts(spark, folder).raw_sales)

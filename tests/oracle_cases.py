@@ -16,6 +16,8 @@ from distrilake.plans import (
     reconcile,
     reconcile_sql,
     refresh,
+    reports,
+    reports_sql,
     star,
     star_sql,
 )
@@ -101,4 +103,6 @@ CASES = {
     "depot_transfer_balance": (planning.depot_transfer_balance, planning_sql.DEPOT_TRANSFER_BALANCE),
     "stock_age_by_lot": (planning.stock_age_by_lot, planning_sql.STOCK_AGE_BY_LOT),
     "vehicle_trips": (planning.vehicle_trips, planning_sql.VEHICLE_TRIPS),
+    "order_to_cash": (reports.order_to_cash, reports_sql.ORDER_TO_CASH),
+    "sales_restatements": (reports.sales_restatements, reports_sql.SALES_RESTATEMENTS),
 }

@@ -6,8 +6,9 @@ from decimal import Decimal as D
 
 import pytest
 
-from distrilake.operators import reports
+from distrilake.operators import reconcile, reports
 from distrilake.plans import kpis, medallion, star
+from distrilake.plans import reconcile as reconcile_jobs
 from distrilake.plans import reports as jobs
 from distrilake.plans.common import as_text
 from distrilake.plans.facts import Facts
@@ -184,3 +185,88 @@ def test_csv_and_parquet_exports_give_the_same_bronze(spark, data_dir, scratch):
             medallion.land_feed(read_feed(spark, f"{scratch}/{folder}", feed), f"{scratch}/{folder}-{feed}")
             copies.append(rows(spark.read.parquet(f"{scratch}/{folder}-{feed}")))
         assert copies[0] == copies[1]
+
+
+def test_invoices_are_followed_until_payments_cover_them_for_good(spark):
+    sales = spark.createDataFrame(
+        [("F1", day("2026-01-02"), D("60.00")), ("F1", day("2026-01-01"), D("40.00")), ("F2", day("2026-01-03"), D("5.00")),
+         ("F3", day("2026-01-04"), D("7.00"))],
+        "id_factura string, fecha date, valor decimal(18,2)",
+    )
+    at = dt.datetime(2026, 1, 5, 9)
+    events = spark.createDataFrame(
+        [(1, " F1", at), (1, " F1", at), (2, "F1", at + dt.timedelta(days=1)), (3, "F3", None), (4, "F2", at)],
+        "evento_id long, id_factura string, fecha_entrega timestamp_ntz",
+    )
+    documents = spark.createDataFrame([(1, "F1", 6000), (2, "F1 ", 4000), (3, "F2", 500), (4, "F9", 100)], "documento_id long, id_factura string, valor_centavos long")
+    payments = spark.createDataFrame(
+        # Covered on the 10th, reopened by a returned cheque on the 12th, covered for good on the 20th.
+        [(1, 1, day("2026-01-10"), 6000), (1, 1, day("2026-01-10"), 6000), (2, 2, day("2026-01-10"), 4000), (3, 2, day("2026-01-12"), -4000),
+         (4, 2, day("2026-01-20"), 4000), (5, 2, day("2026-01-25"), 50), (6, 3, day("2026-01-11"), 500), (7, 3, day("2026-01-15"), -1), (8, None, day("2026-01-15"), 9)],
+        "pago_id long, documento_id long, fecha date, valor_centavos long",
+    )
+    assert rows(reports.order_to_cash(sales, events, documents, payments)) == [
+        ("F1", day("2026-01-01"), D("100.00"), at, D("100.00"), D("100.50"), day("2026-01-20"), "closed"),
+        ("F2", day("2026-01-03"), D("5.00"), at, D("5.00"), D("4.99"), None, "unpaid"),
+        ("F3", day("2026-01-04"), D("7.00"), None, None, None, None, "undelivered"),
+        ("F9", None, None, None, D("1.00"), D("0.00"), None, "no_sale"),
+    ]
+
+
+def test_restated_months_keep_what_was_known_before(spark):
+    def line(invoice, number, date, amount, landed, customer="C1"):
+        return (invoice, number, date, "P1", customer, "1", amount, "V1", None, landed, dt.datetime.fromisoformat(landed))
+
+    landed = [
+        line("F1", "1", "2026-01-10", "10", "2026-01-11"),
+        line("F1", "1", "2026-01-10", "12", "2026-01-20"),  # corrected within the month: only this one counts
+        line(" F1", "1", "2026-01-10", "15", "2026-03-02"),
+        line("F2", "1", "2026-01-31", "7", "2026-02-01"),
+        line("F3", "1", "2026-02-05", "3", "2026-02-06"),
+        line("F3", "1", "2026-02-05", "x", "2026-04-01"),  # the last version has no valid line left
+    ]
+    raw = spark.createDataFrame(landed, VENTAS_RAW)
+    expected = [
+        ("2026-01-01", "2026-01-01", "12.00", 1, "12.00"), ("2026-01-01", "2026-02-01", "19.00", 2, "7.00"),
+        ("2026-01-01", "2026-03-01", "22.00", 2, "3.00"), ("2026-01-01", "2026-04-01", "22.00", 2, "0.00"),
+        ("2026-02-01", "2026-02-01", "3.00", 1, "3.00"), ("2026-02-01", "2026-03-01", "3.00", 1, "0.00"),
+        ("2026-02-01", "2026-04-01", "0.00", 0, "-3.00"),
+    ]
+    typed = [(day(m), day(k), D(a), n, D(c)) for m, k, a, n, c in expected]
+    assert rows(reports.sales_restatements(raw)) == sorted(typed, key=repr)
+    earlier = reports.sales_restatements(raw.filter("recibido < '2026-03-01'"))
+    assert rows(earlier) == sorted((r for r in typed if r[1] < day("2026-03-01")), key=repr)
+    assert reports.sales_restatements(raw.limit(0)).count() == 0
+
+
+def test_each_business_has_one_master_record(spark):
+    groups = spark.createDataFrame(
+        [("erp", "C2", "g1"), ("erp", "C1", "g1"), ("crm", "A2", "g1"), ("crm", "A1", "g1"), ("crm", "A3", "g1"), ("crm", "A9", "g2"), ("erp", "c1 ", "g3")],
+        "system string, id string, group_id string",
+    )
+    customers = spark.createDataFrame([("C1", "Uno"), ("C2", "Dos"), ("c1 ", "Tres")], "cliente string, nombre string")
+    at = lambda n: dt.datetime(2026, 1, n)
+    accounts = spark.createDataFrame(
+        [("A1", "Una", "a1@x", None, 5.0, at(2)), ("A2", "Otra", "a2@x", "22", float("nan"), at(2)), ("A3", "Mas", None, "33", None, at(1)), ("A9", "Sola", None, None, None, at(1))],
+        "crm_id string, nombre string, email string, telefono string, cartera double, actualizado timestamp_ntz",
+    )
+    sales = spark.createDataFrame(
+        [("C1", day("2026-01-01"), D("1.00")), ("C2", day("2026-02-01"), D("2.00")), ("X", day("2026-03-01"), D("4.00")), ("Y", day("2026-01-01"), D("8.00"))],
+        "cliente string, fecha date, valor decimal(18,2)",
+    )
+    assert rows(reconcile.unified_customers(groups, customers, accounts, sales)) == [
+        ("g1", "Uno", ["C1", "C2"], ["A1", "A2", "A3"], "a1@x", "22", 5.0, D("3.00"), day("2026-02-01")),
+        ("g2", "Sola", [], ["A9"], None, None, None, D("0.00"), None),
+        ("g3", "Tres", ["c1 "], [], None, None, None, D("0.00"), None),
+        (None, None, [], [], None, None, None, D("12.00"), day("2026-03-01")),
+    ]
+
+
+def test_master_records_keep_every_customer_account_and_sale(spark, data_dir):
+    facts = Facts(spark, os.path.join(data_dir, "sf0.001"))
+    records = reconcile_jobs.unified_customers(spark, facts.folder)
+    total, = facts.loaded_sales.selectExpr("sum(valor)").first()
+    assert records.selectExpr("sum(amount)").first()[0] == total
+    for column, ids in (("customers", facts.customers.select("cliente")), ("accounts", facts.current_crm.select("crm_id"))):
+        assert rows(records.selectExpr(f"explode({column})")) == rows(ids)
+    assert spark.table("dw.clientes_unificados").count() == records.count()
