@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from distrilake.llm.common import meeting_cells, stored
-from distrilake.llm.components import connected_components
+from distrilake.llm.common import stored
+from distrilake.llm.components import components_through_keys
 
 #: Characters per shingle.
 SHINGLE = 7
@@ -109,25 +109,25 @@ def fuzzy_line_groups(
             F.min(F.struct("doc_id", "line")).alias("first"), F.first("bands").alias("bands")
         ), "lines",
     )
-    cells = meeting_cells(distinct.select("id", F.explode("bands").alias("key")), "key", "id", per_cell)
-    groups = stored(
-        cells.groupBy("cell").agg(F.array_sort(F.collect_set("id")).alias("ids")).filter(F.size("ids") > 1).select("ids").distinct(), "groups"
-    )
-    members = groups.select(F.xxhash64("ids").alias("group"), F.explode("ids").alias("id"))
-    wanted = stored(members.join(distinct.select("id", "first.*"), "id"), "members")
-    texts = wanted.select("doc_id", "line", "id").distinct().join(lines.select("doc_id", "line", "line_text"), ["doc_id", "line"])
-    filled = (
-        members.join(texts.select("id", "line_text").dropDuplicates(["id"]), "id").groupBy("group")
-        .agg(F.collect_list(F.struct("id", "line_text")).alias("lines"))
-        .select(F.col("lines.id").alias("ids"), F.col("lines.line_text").alias("texts"))
-    )
-
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [link for i, t in zip(*map(pa.Array.to_pylist, batch.columns)) for link in linked_lines(i, t, similarity)]
             yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    parts = connected_components(filled.mapInArrow(verify, "a long, b long"))
+    def link(cells: DataFrame) -> DataFrame:
+        groups = cells.groupBy("cell").agg(F.array_sort(F.collect_set("node")).alias("ids")).filter(F.size("ids") > 1)
+        groups = stored(groups.select("ids").distinct(), "groups")
+        members = groups.select(F.xxhash64("ids").alias("group"), F.explode("ids").alias("id"))
+        wanted = stored(members.join(distinct.select("id", "first.*"), "id"), "members")
+        texts = wanted.select("doc_id", "line", "id").distinct().join(lines.select("doc_id", "line", "line_text"), ["doc_id", "line"])
+        filled = (
+            members.join(texts.select("id", "line_text").dropDuplicates(["id"]), "id").groupBy("group")
+            .agg(F.collect_list(F.struct("id", "line_text")).alias("lines"))
+            .select(F.col("lines.id").alias("ids"), F.col("lines.line_text").alias("texts"))
+        )
+        return filled.mapInArrow(verify, "a long, b long")
+
+    parts = components_through_keys(distinct.select(F.col("id").alias("node"), F.explode("bands").alias("key")), per_cell, link)
     rooted = stored(parts.join(distinct.select(F.col("id").alias("node"), "first"), "node"), "rooted")
     keepers = rooted.groupBy("component").agg(F.min("first").alias("keeper"))
     merged = rooted.join(keepers, "component").select(F.col("node").alias("id"), "keeper")

@@ -11,8 +11,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from distrilake.llm.common import meeting_cells, stored
-from distrilake.llm.components import LocalForest, connected_components
+from distrilake.llm.common import stored
+from distrilake.llm.components import LocalForest, components_through_keys
 
 SEED = 42
 BITS = 64
@@ -138,8 +138,8 @@ def _links_of(cells: list[tuple[np.ndarray, np.ndarray]], radius: int) -> pa.Rec
     return pa.RecordBatch.from_arrays([pa.array(ids[node]), pa.array(ids[root])], ["a", "b"])
 
 
-def near_links(codes: DataFrame, radius: int, per_cell: int = 1024) -> DataFrame:
-    """Links that connect all ``codes`` (node, fingerprint) within ``radius`` bits.
+def near_groups(codes: DataFrame, radius: int, per_cell: int = 1024) -> DataFrame:
+    """``node`` and ``component`` of ``codes`` (node, fingerprint) linked within ``radius`` bits.
 
     Fingerprints are compared only where one of ``block_masks`` agrees.  Each
     task returns a spanning forest of the links it finds, never all pairs.
@@ -148,12 +148,6 @@ def near_links(codes: DataFrame, radius: int, per_cell: int = 1024) -> DataFrame
     keyed = codes.select("node", "fingerprint", F.posexplode(masks).alias("_mask", "_bits")).select(
         "node", "fingerprint", F.xxhash64("_mask", F.col("fingerprint").bitwiseAND(F.col("_bits"))).alias("key")
     )
-    cells = (
-        meeting_cells(keyed, "key", "node", per_cell)
-        .groupBy("cell")
-        .agg(F.collect_list(F.struct("node", "fingerprint")).alias("members"))
-        .select(F.col("members.node").alias("nodes"), F.col("members.fingerprint").alias("codes"))
-    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, lanes = [], 0
@@ -167,7 +161,12 @@ def near_links(codes: DataFrame, radius: int, per_cell: int = 1024) -> DataFrame
         if held:
             yield _links_of(held, radius)
 
-    return cells.mapInArrow(run, "a long, b long")
+    def link(cells: DataFrame) -> DataFrame:
+        members = cells.groupBy("cell").agg(F.collect_list(F.struct("node", "fingerprint")).alias("members"))
+        lists = members.select(F.col("members.node").alias("nodes"), F.col("members.fingerprint").alias("codes"))
+        return lists.mapInArrow(run, "a long, b long")
+
+    return components_through_keys(keyed, per_cell, link)
 
 
 def simhash_groups(
@@ -183,8 +182,8 @@ def simhash_groups(
     """
     marks = stored(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
     distinct = stored(marks.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "codes")
-    links = near_links(distinct.filter("node is not null"), radius)
-    groups = distinct.join(connected_components(links), "node", "left").select(
+    near = near_groups(distinct.filter("node is not null"), radius)
+    groups = distinct.join(near, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
     )
     return marks.join(groups, "fingerprint").select(

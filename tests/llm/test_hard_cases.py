@@ -8,8 +8,10 @@ import random
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from distrilake.llm import byte_bpe, fuzzy_lines, quality_rules
+from distrilake.llm import byte_bpe, fuzzy_lines, quality_rules, simhash
+from distrilake.llm.components import components_through_keys
 
 
 def test_long_unbroken_words_encode_like_the_library():
@@ -66,3 +68,36 @@ def test_near_equal_lines_group_like_brute_force(spark):
         found = {r.doc_id: r.keeper_doc for r in fuzzy_lines.fuzzy_line_groups(docs, per_cell=per_cell).collect()}
         assert all(group[keeper] == group[doc] for doc, keeper in found.items())
         assert sum(found[i] == found[j] for i, j in alike) >= 0.98 * len(alike) > 100
+
+
+def test_fingerprint_groups_equal_brute_force_in_small_cells(spark):
+    rng = random.Random(6)
+    codes = {0, 1, 3, 7, 15, 31, 1023}
+    for _ in range(12):
+        base = rng.getrandbits(64)
+        codes |= {base ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 4))) for _ in range(20)}
+    codes = sorted(codes)
+    near = [(i, j) for i, j in combinations(range(len(codes)), 2) if (codes[i] ^ codes[j]).bit_count() <= 4]
+    group = list(range(len(codes)))
+    for i, j in near:
+        low, high = sorted((group[i], group[j]))
+        group = [low if g == high else g for g in group]
+    signed = [(i, c - (1 << 64) if c >> 63 else c) for i, c in enumerate(codes)]
+    found = simhash.near_groups(spark.createDataFrame(signed, "node long, fingerprint long"), 4, per_cell=3).collect()
+    linked = {i for pair in near for i in pair}
+    assert {r.node: r.component for r in found} == {i: group[i] for i in linked}
+
+
+def test_a_hot_key_of_copies_is_compared_in_proportion_to_its_size(spark):
+    compared = []
+
+    def link(cells):
+        """All nodes are alike but for the first seven."""
+        compared.append(cells.count())
+        kind = F.when(F.col("node") < 7, F.col("node")).otherwise(-1)
+        return cells.groupBy("cell", kind).agg(F.min("node").alias("a"), F.collect_list("node").alias("all")).select("a", F.explode("all").alias("b"))
+
+    keyed = spark.range(3000).select(F.lit(1).cast("long").alias("key"), F.col("id").alias("node"))
+    found = {r.node: r.component for r in components_through_keys(keyed, 10, link).collect()}
+    assert found == {i: 7 for i in range(7, 3000)}
+    assert sum(compared) < 5 * 3000
