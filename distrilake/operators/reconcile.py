@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from distrilake.functions import name_block, name_key, normalize_code, tax_id_digits
+from distrilake.llm.common import stored
 from distrilake.operators.joins import key_counts
 from distrilake.sources.lake import ensure_checkpoint_dir
 
@@ -391,20 +396,87 @@ def receivables_by_executive(current: DataFrame, matches: DataFrame, loaded_sale
 # --- crosswalk suggestions --------------------------------------------------
 
 
-def suggest_products(exits: DataFrame, sales: DataFrame, days: Column, top: int = 3) -> DataFrame:
+#: Codes, and products, that one task compares at a time.
+SERIES_BLOCK = 8192
+
+
+def suggest_products(exits: DataFrame, sales: DataFrame, days: Column, top: int = 3, block: int = SERIES_BLOCK) -> DataFrame:
     """The products whose daily sales run most like a code's daily exits.
 
     ``exits`` (cod_inventario, fecha, units) and ``sales`` (producto, fecha,
     units) have one row per day with any; ``days`` is the number of all days.
-    The score is the correlation over all days.  Only products sold on a day
-    with exits are compared: others move against the code.
+    The score is the correlation over all days.
+
+    Every code is compared with every product, about ``block`` of each in one
+    task.  Only the best products of a code leave it, so what is stored grows
+    with the codes and products and not with their pairs.
     """
-    squares = lambda unit: (F.sum(unit).alias("s"), (days * F.sum(F.col(unit) * F.col(unit)) - F.sum(unit) * F.sum(unit)).alias("v"))
-    x = exits.groupBy("cod_inventario").agg(*squares("units"), F.count_if(F.col("units") > 0).alias("exit_days")).toDF("cod_inventario", "sx", "vx", "exit_days")
-    y = sales.groupBy("producto").agg(*squares("units")).toDF("producto", "sy", "vy")
-    both = exits.join(sales.withColumnRenamed("units", "sold"), "fecha").groupBy("cod_inventario", "producto").agg(F.sum(F.col("units") * F.col("sold")).alias("sxy"))
-    score = F.round((days * F.col("sxy") - F.col("sx") * F.col("sy")) / F.sqrt(F.col("vx")) / F.sqrt(F.col("vy")), 6)
-    scored = both.join(x, "cod_inventario").join(y, "producto").filter((F.col("vx") > 0) & (F.col("vy") > 0)).withColumn("score", score)
+    codes = stored(_series(exits, "cod_inventario").withColumn("days", days.cast("double")), "exits")
+    products = stored(_series(sales, "producto"), "sales")
+    code_blocks, product_blocks = (max(1, -(-side.count() // block)) for side in (codes, products))
+    own = lambda blocks: F.pmod(F.xxhash64("name"), F.lit(blocks)).cast("int")
+    each = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    left = codes.withColumn("a", own(code_blocks)).withColumn("b", each(product_blocks)).groupBy("a", "b")
+    right = products.withColumn("b", own(product_blocks)).withColumn("a", each(code_blocks)).groupBy("a", "b")
+    scored = left.cogroup(right).applyInArrow(
+        lambda x, y: best_products(x, y, top), "cod_inventario string, producto string, score double, exit_days long"
+    ).withColumn("score", F.round("score", 6))
     best = Window.partitionBy("cod_inventario").orderBy(F.desc("score"), "producto")
     ranked = scored.filter("score > 0").withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
     return ranked.select("cod_inventario", "rank", "producto", "score", "exit_days")
+
+
+def _series(daily: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, as ``name``, with the number of each day and its units."""
+    listed = daily.dropna().groupBy(F.col(key).alias("name")).agg(F.collect_list(F.struct(F.unix_date("fecha").alias("day"), "units")).alias("daily"))
+    return listed.select("name", F.col("daily.day").alias("day"), F.col("daily.units").alias("units"))
+
+
+def best_products(codes: pa.Table, products: pa.Table, top: int) -> pa.Table:
+    """For each code the ``top`` products by correlation, rounded to 6 decimals; ties go to the least product."""
+    codes, products = codes.combine_chunks(), products.sort_by("name").combine_chunks()
+    found = {"cod_inventario": [], "producto": [], "score": [], "exit_days": []}
+    if codes.num_rows and products.num_rows:
+        n = codes["days"][0].as_py()
+        (x_row, x_day, x), (y_row, y_day, y) = map(_entries, (codes, products))
+        spread = lambda row, unit, size: (total := np.bincount(row, unit, size), n * np.bincount(row, unit * unit, size) - total * total)
+        (sx, vx), (sy, vy) = spread(x_row, x, codes.num_rows), spread(y_row, y, products.num_rows)
+        shared = np.intersect1d(x_day, y_day)
+        sold = _by_day(y_row, y_day, y, products.num_rows, shared)[vy > 0]
+        left = _by_day(x_row, x_day, x, codes.num_rows, shared)
+        names, sy, vy = products["name"].filter(pa.array(vy > 0)), sy[vy > 0], vy[vy > 0]
+        exit_days = np.bincount(x_row, x > 0, codes.num_rows).astype(np.int64)
+        varied = np.flatnonzero(vx > 0)
+        for at in np.array_split(varied, -(-len(varied) // 512) or 1) if len(names) else ():
+            score = left[at] @ sold.T
+            score *= n
+            score -= np.outer(sx[at], sy)
+            score /= np.sqrt(vx[at])[:, None]
+            score /= np.sqrt(vy)
+            rounded = np.floor(score * 1e6 + 0.5)
+            rows = np.arange(len(at))
+            for _ in range(min(top, len(names)) if len(at) else 0):
+                best = rounded.argmax(1)
+                good = rounded[rows, best] > 0
+                found["cod_inventario"].append(codes["name"].take(pa.array(at[good])).to_pylist())
+                found["producto"].append(names.take(pa.array(best[good])).to_pylist())
+                found["score"].append(score[rows, best][good])
+                found["exit_days"].append(exit_days[at[good]])
+                rounded[rows, best] = -np.inf
+    types = (pa.string(), pa.string(), pa.float64(), pa.int64())
+    return pa.table({name: pa.array(chain.from_iterable(parts), kind) for (name, parts), kind in zip(found.items(), types)})
+
+
+def _entries(series: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, day and units of every entry in the lists of ``series``."""
+    day, units = (pa.concat_arrays(series[c].chunks) for c in ("day", "units"))
+    rows = np.repeat(np.arange(len(day)), day.value_lengths().to_numpy())
+    return rows, day.flatten().to_numpy(), units.flatten().to_numpy()
+
+
+def _by_day(row: np.ndarray, day: np.ndarray, units: np.ndarray, size: int, days: np.ndarray) -> np.ndarray:
+    """A matrix of ``size`` rows with one column for each of the sorted ``days``."""
+    table = np.zeros((size, len(days)))
+    known = np.isin(day, days)
+    table[row[known], np.searchsorted(days, day[known])] = units[known]
+    return table

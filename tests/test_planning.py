@@ -231,3 +231,22 @@ def test_products_are_suggested_by_correlation(spark):
         expected += [(f"I{i:02}", rank, f"P{p:02}", -score, int((x > 0).sum())) for rank, (score, p) in enumerate(scores[:3], 1) if score < 0]
     assert sorted(map(tuple, found)) == [pytest.approx(e) if isinstance(e, float) else e for e in expected]
     assert expected[0][2] == "P03" and expected[3][2] == "P08"
+
+
+def test_suggestions_do_not_depend_on_the_blocks_compared(spark):
+    rng = np.random.default_rng(5)
+    rows = lambda name, n: [(f"{name}{i:02}", day(d), float(u)) for i in range(n) for d, u in enumerate(rng.poisson(2, 30)) if u]
+    exits = spark.createDataFrame(rows("I", 20), "cod_inventario string, fecha date, units double")
+    sold = rows("P", 25)
+    # P90 to P92 sell like P03: equal scores go to the least product, also across blocks.
+    sold += [(f"P9{i}", d, u) for i in range(3) for p, d, u in sold if p == "P03"]
+    sales = spark.createDataFrame(sold, "producto string, fecha date, units double")
+    whole, cut = (sorted(map(tuple, reconcile.suggest_products(exits, sales, F.lit(30), block=b).collect())) for b in (100, 6))
+    assert whole == cut and len(whole) > 40
+
+
+def test_pairs_of_codes_and_products_are_not_shuffled(spark):
+    daily = lambda key, n: spark.range(n * 40).selectExpr(f"concat('{key}', id div 40) AS {key}", "date_add(DATE'2026-01-05', cast(id % 40 AS int)) AS fecha", "cast(hash(id) % 50 + 60 AS double) AS units")
+    found = reconcile.suggest_products(daily("cod_inventario", 300), daily("producto", 300), F.lit(40))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and found.count() == 900
