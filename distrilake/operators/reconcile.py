@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -397,7 +399,7 @@ def receivables_by_executive(current: DataFrame, matches: DataFrame, loaded_sale
 
 
 #: Codes, and products, that one task compares at a time.
-SERIES_BLOCK = 8192
+SERIES_BLOCK = 16384
 
 
 def suggest_products(exits: DataFrame, sales: DataFrame, days: Column, top: int = 3, block: int = SERIES_BLOCK) -> DataFrame:
@@ -408,8 +410,9 @@ def suggest_products(exits: DataFrame, sales: DataFrame, days: Column, top: int
     The score is the correlation over all days.
 
     Every code is compared with every product, about ``block`` of each in one
-    task.  Only the best products of a code leave it, so what is stored grows
-    with the codes and products and not with their pairs.
+    task.  A series travels to every block of the other side, so it is packed
+    tightly first.  Only the best products of a code leave a task, so what is
+    stored grows with the codes and products and not with their pairs.
     """
     codes = stored(_series(exits, "cod_inventario").withColumn("days", days.cast("double")), "exits")
     products = stored(_series(sales, "producto"), "sales")
@@ -427,9 +430,22 @@ def suggest_products(exits: DataFrame, sales: DataFrame, days: Column, top: int
 
 
 def _series(daily: DataFrame, key: str) -> DataFrame:
-    """One row per ``key``, as ``name``, with the number of each day and its units."""
-    listed = daily.dropna().groupBy(F.col(key).alias("name")).agg(F.collect_list(F.struct(F.unix_date("fecha").alias("day"), "units")).alias("daily"))
-    return listed.select("name", F.col("daily.day").alias("day"), F.col("daily.units").alias("units"))
+    """One row per ``key``, as ``name``, with its days and their units packed into ``series``."""
+    entry = F.struct(F.unix_date("fecha").alias("day"), F.col("units").cast("double").alias("units"))
+    listed = daily.dropna().groupBy(F.col(key).alias("name")).agg(F.array_sort(F.collect_list(entry)).alias("daily"))
+    return listed.select("name", "daily.day", "daily.units").mapInArrow(_pack, "name string, series binary")
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Steps between the days and then all units of each row, compressed."""
+    for batch in batches:
+        days, units = (batch[c].flatten().to_numpy() for c in ("day", "units"))
+        ends = np.cumsum(batch["day"].value_lengths().to_numpy())[:-1]
+        packed = [
+            zlib.compress(np.diff(d, prepend=0).astype("<i4").tobytes() + u.astype("<f8").tobytes(), 1)
+            for d, u in zip(np.split(days, ends), np.split(units, ends))
+        ] if batch.num_rows else []
+        yield pa.RecordBatch.from_arrays([batch["name"], pa.array(packed, pa.binary())], ["name", "series"])
 
 
 def best_products(codes: pa.Table, products: pa.Table, top: int) -> pa.Table:
@@ -468,10 +484,12 @@ def best_products(codes: pa.Table, products: pa.Table, top: int) -> pa.Table:
 
 
 def _entries(series: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, day and units of every entry in the lists of ``series``."""
-    day, units = (pa.concat_arrays(series[c].chunks) for c in ("day", "units"))
-    rows = np.repeat(np.arange(len(day)), day.value_lengths().to_numpy())
-    return rows, day.flatten().to_numpy(), units.flatten().to_numpy()
+    """Row, day and units of every entry in the packed ``series``."""
+    raw = [zlib.decompress(packed) for packed in series["series"].to_pylist()]
+    sizes = [len(r) // 12 for r in raw]
+    day = np.concatenate([np.cumsum(np.frombuffer(r, "<i4", n)) for r, n in zip(raw, sizes)])
+    units = np.concatenate([np.frombuffer(r, "<f8", n, 4 * n) for r, n in zip(raw, sizes)])
+    return np.repeat(np.arange(len(raw)), sizes), day, units
 
 
 def _by_day(row: np.ndarray, day: np.ndarray, units: np.ndarray, size: int, days: np.ndarray) -> np.ndarray:

@@ -86,10 +86,15 @@ def load_sales_rows(raw: DataFrame) -> DataFrame:
     """The sales table as one load of ``raw`` into an empty table gives it.
 
     Repeated rows need no step of their own: ``one_row_per_line`` keeps one of
-    them, so only the columns of the table are read and shuffled.
+    them, so only the columns of the table are read and shuffled.  No row lands
+    after its invoice's current version, so ``>=`` selects that version; with
+    the invoice as the only join key, ``one_row_per_line`` finds the rows where
+    the join has put them and does not shuffle them again.
     """
-    valid, _ = quarantine(current_version_rows(raw, invoice_versions_seen(raw)))
-    return one_row_per_line(type_loaded_sales(valid))
+    valid, _ = quarantine(raw)
+    latest = invoice_versions_seen(raw)
+    current = (F.col("id_factura") == F.col("invoice")) & (F.col("recibido") >= F.col("current"))
+    return one_row_per_line(type_loaded_sales(valid).join(latest, current, "left_semi"))
 
 
 # --- product and customer lookups -------------------------------------------

@@ -250,3 +250,9 @@ def test_pairs_of_codes_and_products_are_not_shuffled(spark):
     found = reconcile.suggest_products(daily("cod_inventario", 300), daily("producto", 300), F.lit(40))
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan and found.count() == 900
+
+
+def test_daily_series_are_packed_tightly(spark):
+    daily = spark.range(500).selectExpr("'I1' AS cod", "date_add(DATE'2025-01-01', cast(id AS int)) AS fecha", "cast(id % 7 AS double) AS units")
+    row = reconcile._series(daily, "cod").first()
+    assert len(row.series) < 500

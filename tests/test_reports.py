@@ -7,6 +7,7 @@ from decimal import Decimal as D
 import pytest
 
 from distrilake.operators import reconcile, reports
+from distrilake.operators.star import load_sales_rows
 from distrilake.plans import kpis, medallion, star
 from distrilake.plans import reconcile as reconcile_jobs
 from distrilake.plans import reports as jobs
@@ -270,3 +271,20 @@ def test_master_records_keep_every_customer_account_and_sale(spark, data_dir):
     for column, ids in (("customers", facts.customers.select("cliente")), ("accounts", facts.current_crm.select("crm_id"))):
         assert rows(records.selectExpr(f"explode({column})")) == rows(ids)
     assert spark.table("dw.clientes_unificados").count() == records.count()
+
+
+def shuffles(df) -> list[str]:
+    """What the plan of ``df`` shuffles by, if no side of a join is broadcast."""
+    before = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    df.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = df.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        df.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_sales_rows_are_shuffled_once(spark):
+    raw = spark.createDataFrame([], VENTAS_RAW)
+    # One for the rows and one for the greatest landing time of each invoice.
+    assert len(shuffles(load_sales_rows(raw))) == 2
