@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from distrilake.functions import to_double
+from distrilake.llm.common import stored
 from distrilake.operators.star import distinct_events, distinct_movements, latest_day
 
 # --- stock ------------------------------------------------------------------
@@ -136,11 +137,12 @@ def demand_forecast(sales: DataFrame) -> DataFrame:
     Demand is smoothed exponentially.  The smoothing share is the one whose
     forecasts, made at ``TRIALS`` points before the held-out weeks, missed all
     products' sales by least squares.  Sales are added up per product and week
-    first; what follows holds one short array per product.
+    and stored first, so they are read once; what follows holds one short
+    array per product.
     """
-    weekly = sales.filter(F.col("producto").isNotNull()).groupBy("producto", F.to_date(F.date_trunc("week", "fecha")).alias("week")).agg(
+    weekly = stored(sales.filter(F.col("producto").isNotNull()).groupBy("producto", F.to_date(F.date_trunc("week", "fecha")).alias("week")).agg(
         F.sum("cantidad").cast("double").alias("units"), F.max("fecha").alias("last")
-    )
+    ), "weekly")
     latest = weekly.agg(F.max("last")).first()[0]
     if latest is None:
         return weekly.select("producto", F.col("week").alias("week_start"), F.lit(None).cast("long").alias("units"), F.lit(0.0).alias("forecast"))

@@ -256,3 +256,9 @@ def test_daily_series_are_packed_tightly(spark):
     daily = spark.range(500).selectExpr("'I1' AS cod", "date_add(DATE'2025-01-01', cast(id AS int)) AS fecha", "cast(id % 7 AS double) AS units")
     row = reconcile._series(daily, "cod").first()
     assert len(row.series) < 500
+
+
+def test_forecast_reads_the_sales_once(spark, scratch):
+    spark.range(300).selectExpr("'P1' AS producto", "date_add(DATE'2025-01-06', cast(id AS int)) AS fecha", "cast(3 AS int) AS cantidad").write.parquet(f"{scratch}/sales")
+    found = planning.demand_forecast(spark.read.parquet(f"{scratch}/sales"))
+    assert found.count() == 8 and not [f for f in found.inputFiles() if scratch in f]
