@@ -80,9 +80,13 @@ def read_json(
     )
 
 
+#: Rows per CSV file: one whose notes may span lines is read by one task.
+CSV_FILE_ROWS = 500_000
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", **options) -> None:
-    """Replace a folder of CSV part files with a header."""
-    df.write.mode(mode).options(**{**CSV_EXACT, **options}).csv(path)
+    """Replace a folder of CSV part files with a header, each of at most ``CSV_FILE_ROWS`` rows."""
+    df.write.mode(mode).options(**{**CSV_EXACT, "maxRecordsPerFile": CSV_FILE_ROWS, **options}).csv(path)
 
 
 def write_csv_single(df: DataFrame, path: str, mode: str = "overwrite", **options) -> None:
@@ -91,7 +95,7 @@ def write_csv_single(df: DataFrame, path: str, mode: str = "overwrite", **option
     ``repartition(1)`` adds a shuffle, so the work before it keeps all its
     tasks; only the final file write runs in a single task.
     """
-    write_csv(df.repartition(1), path, mode=mode, **options)
+    write_csv(df.repartition(1), path, mode=mode, **{"maxRecordsPerFile": 0, **options})
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:

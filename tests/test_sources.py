@@ -1,11 +1,13 @@
 """Sources and sinks keep values exactly and report rows that do not fit."""
 
+import glob
 import os
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from distrilake.plans.ingest import publish_table
+from distrilake.sources import files
 from distrilake.sources.catalog import create_view
 from distrilake.sources.files import read_csv_strings, read_json, write_csv, write_csv_single, write_partitioned
 
@@ -100,3 +102,12 @@ def test_inventory_ranges_hold_each_id_once_and_spread(spark, scratch):
     sizes = sorted(tuple(r)[1:] for r in ranges.collect())
     assert sum(n for _, _, n in sizes) == 4000 and max(n for _, _, n in sizes) < 1500
     assert all(a[1] < b[0] for a, b in zip(sizes, sizes[1:]))
+
+
+def test_csv_files_stay_small_unless_one_is_wanted(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "CSV_FILE_ROWS", 10)
+    df = spark.range(35).coalesce(1)
+    files.write_csv(df, f"{scratch}/many")
+    files.write_csv_single(df, f"{scratch}/one")
+    parts = [len(glob.glob(f"{scratch}/{name}/part-*.csv")) for name in ("many", "one")]
+    assert parts == [4, 1] and files.read_csv_inferred(spark, f"{scratch}/many").count() == 35
