@@ -288,3 +288,8 @@ def test_sales_rows_are_shuffled_once(spark):
     raw = spark.createDataFrame([], VENTAS_RAW)
     # One for the rows and one for the greatest landing time of each invoice.
     assert len(shuffles(load_sales_rows(raw))) == 2
+
+
+def test_accounting_shuffles_whole_rows_once(spark):
+    raw = spark.createDataFrame([], VENTAS_RAW)
+    assert len([s for s in shuffles(reports.sales_row_accounting(raw)) if "observacion" in s]) == 1
