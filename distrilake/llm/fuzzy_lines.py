@@ -17,6 +17,8 @@ SHINGLE = 7
 #: Two lines of similarity 0.8 agree in one of 8 bands of 4 hashes with a
 #: chance of 98.5%, two of similarity 0.9 with 99.99%.
 BANDS, ROWS = 8, 4
+#: Lines hashed at a time: the hashes take several times the memory of their text.
+LINES_AT_ONCE = 500
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -94,8 +96,9 @@ def fuzzy_line_groups(
     kind = dict(lines.dtypes)["doc_id"]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            for start in range(0, whole.num_rows, LINES_AT_ONCE):
+                batch = whole.slice(start, LINES_AT_ONCE)
                 texts = batch.column(3).to_pylist()
                 long = [len(t) >= SHINGLE for t in texts]
                 keys = band_keys([t for t, has in zip(texts, long) if has]) if any(long) else np.empty(0, np.int64)
