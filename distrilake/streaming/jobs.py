@@ -60,21 +60,29 @@ def run_to_sink(df: DataFrame, sink: str, checkpoint: str, name: str) -> None:
         raise RuntimeError(f"stream {name} failed: {query.exception()}")
 
 
+#: Sales columns whose text cleaning changes, and the prefix under which silver keeps that text.
+CLEANED_COLUMNS = ("fecha", "producto", "cliente", "cantidad", "valor")
+RAW = "_raw_"
+
+
 def refresh_sales_incremental(
     spark: SparkSession, landing: str, silver: str, checkpoint: str, max_files: int | None = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """Clean newly arrived sales export files into the silver table.
 
-    Files may arrive in any order and however late.  Each appended row carries
-    the digest of its raw row, by which repeats are left out when the table is
-    read.  The sink's commit log and the checkpoint make restarts resume
+    Files may arrive in any order and however late.  Each appended row also
+    carries the raw text of the columns that cleaning changes, so that repeats
+    are left out when the table is read and rows that differed only in spelling
+    stay apart.  The sink's commit log and the checkpoint make restarts resume
     without loss or duplicates.
     """
     raw = read_arrivals(spark, landing, "ventas_raw", max_files)
-    marked = raw.withColumn(ROW_DIGEST, row_digest(raw.columns))
+    marked = raw.withColumns({f"{RAW}{c}": F.col(c) for c in CLEANED_COLUMNS})
     clean = drop_incomplete(normalize_sale_text(parse_dates(marked))).transform(cast_sale_numbers)
     run_to_sink(clean, silver, checkpoint, "refresh_sales_incremental")
-    return spark.read.parquet(silver).dropDuplicates([ROW_DIGEST]).drop(ROW_DIGEST)
+    rows = spark.read.parquet(silver)
+    # Rows that agree in all else have the same valor; as a key it would lose the sign of -0.0.
+    return rows.dropDuplicates([c for c in rows.columns if c != "valor"]).select(*raw.columns)
 
 
 def gps_stream_compliance(spark: SparkSession, landing: str, sink: str, checkpoint: str, max_files: int | None = MAX_FILES_PER_BATCH) -> DataFrame:

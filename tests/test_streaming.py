@@ -104,3 +104,20 @@ def test_rows_a_microsecond_apart_are_not_repeats(spark, scratch):
     spark.createDataFrame(rows, VENTAS_RAW).write.parquet(f"{scratch}/landing/0")
     assert jobs.refresh_sales_incremental(spark, f"{scratch}/landing", f"{scratch}/silver", f"{scratch}/cp").count() == 2
     assert [r.kept for r in jobs.sales_stream_by_file(spark, f"{scratch}/landing", f"{scratch}/files").collect()] == [2]
+
+
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def land_spellings(spark, scratch):
+    # Made-up sales lines: the first two are copies, the third differs only in spelling.
+    rows = [("FAC1", "1", "2026-01-04", p, "CLIENTE 1", "2", "-0.0", "V001", None, "a.csv", D(2026, 1, 5)) for p in ("PRD 1", "PRD 1", "prd 1")]
+    land(spark, rows, VENTAS_RAW, f"{scratch}/landing/0")
+
+
+def test_silver_leaves_repeats_out_without_sorting(spark, scratch):
+    land_spellings(spark, scratch)
+    silver = jobs.refresh_sales_incremental(spark, f"{scratch}/landing", f"{scratch}/silver", f"{scratch}/cp")
+    assert [(r.producto, str(r.valor)) for r in silver.collect()] == [("PRD 1", "-0.0")] * 2
+    assert "SortAggregate" not in plan(silver)
