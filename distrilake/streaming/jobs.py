@@ -29,12 +29,13 @@ def read_arrivals(spark: SparkSession, landing: str, feed: str, max_files: int |
     return reader.parquet(landing)
 
 
-ROW_DIGEST = "_row_digest"
-
-
 def row_digest(columns: list[str]) -> F.Column:
-    """SHA-256 of a row's values in full; NULL and empty text give different digests."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in columns])), 256)
+    """SHA-256 of a row's values in full; NULL and empty text give different digests.
+
+    Every value is preceded by its length, so no two rows give the same text.
+    """
+    texts = [F.col(c).cast("string") for c in columns]
+    return F.unhex(F.sha2(F.concat(*[F.coalesce(F.concat(F.length(t), F.lit(":"), t), F.lit("-")) for t in texts]), 256))
 
 
 def use_disk_state(spark: SparkSession) -> None:
@@ -143,20 +144,23 @@ def sales_stream_by_file(
     """Per export file: rows landed, rows kept by cleaning and distinct invoices.
 
     The stream appends one narrow row per arrival; repeats are left out when
-    the report is read, so files may arrive in any order.
+    the report is read, so files may arrive in any order.  Copies of a row share
+    their invoice, so they are told apart within it and only one narrow row per
+    invoice is counted for the file.
     """
     raw = read_arrivals(spark, landing, "ventas_raw", max_files)
-    cleaned = normalize_sale_text(parse_dates(raw.withColumn(ROW_DIGEST, row_digest(raw.columns))))
+    cleaned = normalize_sale_text(parse_dates(raw.withColumn("digest", row_digest(raw.columns))))
     marks = cleaned.select(
-        "archivo", F.btrim("id_factura", F.lit(" ")).alias("invoice"), ROW_DIGEST,
+        "archivo", F.btrim("id_factura", F.lit(" ")).alias("invoice"), "digest",
         (F.col("cliente").isNotNull() & F.col("fecha").isNotNull()).alias("complete"),
     )
     run_to_sink(marks, f"{root}/rows", f"{root}/_checkpoint", "sales_stream_by_file")
     rows = spark.read.schema(marks.schema).parquet(f"{root}/rows")
-    return rows.groupBy("archivo").agg(
-        F.count("*").alias("landed"),
-        F.count_distinct(F.when(F.col("complete"), F.col(ROW_DIGEST))).alias("kept"),
-        F.count_distinct("invoice").alias("invoices"),
+    invoices = rows.groupBy("archivo", "invoice").agg(
+        F.count("*").alias("landed"), F.count_distinct(F.when(F.col("complete"), F.col("digest"))).alias("kept")
+    )
+    return invoices.groupBy("archivo").agg(
+        F.sum("landed").alias("landed"), F.sum("kept").alias("kept"), F.count("invoice").alias("invoices")
     )
 
 

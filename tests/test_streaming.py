@@ -121,3 +121,10 @@ def test_silver_leaves_repeats_out_without_sorting(spark, scratch):
     silver = jobs.refresh_sales_incremental(spark, f"{scratch}/landing", f"{scratch}/silver", f"{scratch}/cp")
     assert [(r.producto, str(r.valor)) for r in silver.collect()] == [("PRD 1", "-0.0")] * 2
     assert "SortAggregate" not in plan(silver)
+
+
+def test_file_report_does_not_copy_rows_to_count(spark, scratch):
+    land_spellings(spark, scratch)
+    files = jobs.sales_stream_by_file(spark, f"{scratch}/landing", f"{scratch}/files")
+    assert [tuple(r) for r in files.collect()] == [("a.csv", 3, 2, 1)]
+    assert "Expand" not in plan(files)
