@@ -119,9 +119,14 @@ class Cycle:
         touched = {}
         for feed, rows in histories.items():
             match = reduce(Column.__and__, [target.key_of(k).eqNullSafe(F.col(f"_{k}")) for k in target.keys])
-            touched[feed] = rows.drop(LOAD_ID).join(keys.toDF(*[f"_{k}" for k in target.keys]), match, "left_semi")
+            # Kept for the build, so that it parses and rereads these rows alone and not the whole history.
+            touched[feed] = rows.drop(LOAD_ID).join(keys.toDF(*[f"_{k}" for k in target.keys]), match, "left_semi").persist()
         rebuilt = target.build(self.facts, touched).withColumn("rebuilt", F.lit(False))
-        append_load(self.spark, name, rebuilt.unionByName(keys.withColumn("rebuilt", F.lit(True)), allowMissingColumns=True))
+        try:
+            append_load(self.spark, name, rebuilt.unionByName(keys.withColumn("rebuilt", F.lit(True)), allowMissingColumns=True))
+        finally:
+            for rows in touched.values():
+                rows.unpersist()
 
         keys_list = ", ".join(target.keys)
         match = " AND ".join(f"f.{k} <=> latest.{k}" for k in target.keys)

@@ -1,5 +1,6 @@
 """Refresh, credit, stock, fleet, forecast and cube jobs on made-up rows worked out by hand, and against exact counts."""
 
+import dataclasses
 import datetime as dt
 import os
 import random
@@ -91,6 +92,21 @@ def test_refresh_takes_in_what_lands_between_cycles(spark, exports):
     stored_equals_full_build(spark, exports)  # the event of FAC9 landed before its invoice
 
 
+def test_refresh_finds_the_rows_of_named_keys_once(spark, exports, monkeypatch):
+    kept = []
+
+    def watched(target):
+        def build(facts, rows):
+            kept.append([r.storageLevel.useMemory for r in rows.values()])
+            return target.build(facts, rows)
+
+        return dataclasses.replace(target, build=build)
+
+    monkeypatch.setattr(refresh, "TARGETS", tuple(map(watched, refresh.TARGETS)))
+    assert all(r.status == "ok" for r in refresh.refresh_cycle(spark, exports, at(1)).collect())
+    assert sum(all(k) for k in kept) == len(refresh.TARGETS)
+
+
 def test_a_failing_source_leaves_the_others_refreshed(spark, exports):
     spark.range(3).write.mode("overwrite").parquet(f"{exports}/cuentas_crm.parquet")
     spark.createDataFrame([("x",)], "fecha string").write.mode("overwrite").parquet(f"{exports}/movimientos_inventario.parquet")
