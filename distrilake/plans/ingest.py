@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -196,12 +196,15 @@ def silver_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export silver sales as one CSV file with a header; read it back as text.
 
     Values are written in their canonical text form (dates yyyy-MM-dd), NULL
-    as an empty field.
+    as an empty field.  Unless a value spans lines, which the write finds out,
+    every line is a row and several tasks share the reading of the file.
     """
-    clean = clean_sales(read_feed(spark, folder, "ventas_raw"))
+    clean = as_text(clean_sales(read_feed(spark, folder, "ventas_raw")))
     path = Lake(spark).path("exports", "ventas_clean_csv")
-    write_csv_single(as_text(clean), path)
-    return read_csv_strings(spark, path)
+    breaks = Observation("csv_line_breaks")
+    spans_lines = F.concat_ws("", *clean.columns).rlike("[\r\n]")
+    write_csv_single(clean.observe(breaks, F.bool_or(spans_lines).alias("found")), path)
+    return read_csv_strings(spark, path, multiLine=breaks.get.get("found") is not False)
 
 
 def sales_feed_inferred(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ from distrilake.operators import kpis, reconcile, star
 from distrilake.operators.cleaning import clean_sales, dedup_rows, quarantine
 from distrilake.operators.joins import enrich_deliveries, join_counts
 from distrilake.plans import governance, ingest, medallion, quality
+from distrilake.plans.common import as_text
 from distrilake.plans.facts import Facts
 from distrilake.sources.catalog import append_load
 from distrilake.sources.feeds import VENTAS_RAW, read_feed
@@ -450,6 +451,27 @@ def test_single_csv_export(spark, data_dir):
     assert out.count() == clean_sales(read_feed(spark, os.path.join(data_dir, "sf0.001"), "ventas_raw")).count()
 
 
+@pytest.mark.parametrize("note, shared", [('dice "hola", ok', True), ("a\nb", False), ("a\rb", False)])
+def test_single_csv_export_is_read_by_several_tasks_unless_notes_span_lines(spark, scratch, note, shared):
+    # Made-up notes: one on a single line, two that span lines.
+    rows = [(*sale(f"FAC{i}", i)[:8], note if i == 7 else None, *sale(f"FAC{i}", i)[9:]) for i in range(1, 401)]
+    spark.createDataFrame(rows, VENTAS_RAW).write.parquet(f"{scratch}/ventas_raw.parquet")
+    split = "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(split, "8k")
+    try:
+        out = ingest.silver_csv_export(spark, scratch)
+        tasks, back = out.rdd.getNumPartitions(), sorted(map(tuple, out.collect()))
+    finally:
+        spark.conf.unset(split)
+    clean = as_text(clean_sales(read_feed(spark, scratch, "ventas_raw")))
+    assert (tasks > 1) == shared and back == sorted(map(tuple, clean.collect())) and len(back) == 400
+
+
+def test_empty_single_csv_export(spark, scratch):
+    spark.createDataFrame([], VENTAS_RAW).write.parquet(f"{scratch}/ventas_raw.parquet")
+    assert ingest.silver_csv_export(spark, scratch).collect() == []
+
+
 def test_bronze_copy_keeps_text_exactly(spark, scratch):
     rows = [sale("001", 1, fecha=" 2026-05-03 ", producto="", cliente="\t"), sale("1", 2, producto=None)]
     raw = spark.createDataFrame(rows, VENTAS_RAW)
